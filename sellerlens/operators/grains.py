@@ -59,3 +59,25 @@ def overall_only(agg: Column) -> Column:
     For statistics that cannot be merged across periods, such as percentiles.
     """
     return F.when(F.col("timeframe") == OVERALL, agg)
+
+
+def distinct_flag_counts(df: DataFrame, keys: Sequence[str], entity: str, total: str | None,
+                         flags: dict[str, Column]) -> DataFrame:
+    """Per group: distinct ``entity`` values, and how many of them meet each flag.
+
+    The rows are reduced to one per (group, entity) with the flags OR-ed, then
+    summed per group. That replaces many ``count(distinct case when ...)``
+    columns, which Spark would evaluate by expanding every row once per
+    distinct expression, with two linear aggregations; map-side partial
+    aggregation also absorbs an entity that holds a large share of rows.
+    """
+    present = df.where(F.col(entity).isNotNull())
+    if flags:
+        per_entity = present.groupBy(*keys, entity).agg(
+            *[F.max(F.coalesce(c, F.lit(False)).cast("int")).alias(n) for n, c in flags.items()])
+    else:
+        per_entity = present.select(*keys, entity).distinct()
+    aggs = [F.sum(n).cast("long").alias(n) for n in flags]
+    if total:
+        aggs.insert(0, F.count("*").alias(total))
+    return per_entity.groupBy(*keys).agg(*aggs)
