@@ -40,6 +40,27 @@ def spark():
     session.stop()
 
 
+def duck_views(tables_dir: str) -> duckdb.DuckDBPyConnection:
+    """An in-process DuckDB connection with every input table as a view under its own name."""
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')")
+    return con
+
+
+# The sample tables, and a small copy of them with NULLs, repeated rows and repeated keys.
+DATASETS = ("sf0.01", "odd")
+
+
+@pytest.fixture(scope="session", params=DATASETS)
+def dataset(request):
+    tables_dir = sample_dir(request.param)
+    con = duck_views(tables_dir)
+    yield tables_dir, con
+    con.close()
+
+
 @pytest.fixture(scope="session")
 def tables_dir():
     return sample_dir("sf0.01")
@@ -47,9 +68,6 @@ def tables_dir():
 
 @pytest.fixture(scope="session")
 def duck(tables_dir):
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')")
+    con = duck_views(tables_dir)
     yield con
     con.close()
