@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 from compare import assert_same_rows
 
-from sellerlens.plans import clicks, clicks_sql, executive, executive_sql, sellers
+from sellerlens.plans import clicks, clicks_sql, executive, executive_sql, registration, registration_sql, sellers
 
 CASES = {
     "ingest_event_clicks": (clicks.ingest_event_clicks_job, clicks_sql.INGEST_EVENT_CLICKS),
@@ -29,6 +29,15 @@ CASES = {
     "exec_velocity": (executive.velocity_job, executive_sql.EXEC_VELOCITY),
     "exec_support_contact_rate": (executive.support_contact_rate_job, executive_sql.EXEC_SUPPORT_CONTACT_RATE),
     "exec_cohort_trend": (executive.cohort_trend_job, executive_sql.EXEC_COHORT_TREND),
+    "reg_funnel": (registration.funnel_job, registration_sql.REG_FUNNEL),
+    "reg_approval_time": (registration.approval_time_job, registration_sql.REG_APPROVAL_TIME),
+    "reg_phase_timing": (registration.phase_timing_job, registration_sql.REG_PHASE_TIMING),
+    "reg_manual_review_rate": (registration.manual_review_rate_job, registration_sql.REG_MANUAL_REVIEW_RATE),
+    "reg_cohort_trend": (registration.cohort_trend_job, registration_sql.REG_COHORT_TREND),
+    "reg_seller_status": (registration.seller_status_job, registration_sql.REG_SELLER_STATUS),
+    "registration_funnel_rollup": (registration.funnel_rollup_plan, registration_sql.REGISTRATION_FUNNEL_ROLLUP),
+    "registration_rollup_rates": (registration.rollup_rates_job, registration_sql.REGISTRATION_ROLLUP_RATES),
+    "funnel_monotonicity_check": (registration.monotonicity_check_job, registration_sql.FUNNEL_MONOTONICITY_CHECK),
 }
 
 
