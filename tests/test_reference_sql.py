@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 from compare import assert_same_rows
 
-from sellerlens.plans import clicks, clicks_sql, executive, executive_sql, registration, registration_sql, sellers
+from sellerlens.plans import clicks, clicks_sql, executive, executive_sql, registration, registration_sql, sellers, store, store_sql
 
 CASES = {
     "ingest_event_clicks": (clicks.ingest_event_clicks_job, clicks_sql.INGEST_EVENT_CLICKS),
@@ -38,6 +38,15 @@ CASES = {
     "registration_funnel_rollup": (registration.funnel_rollup_plan, registration_sql.REGISTRATION_FUNNEL_ROLLUP),
     "registration_rollup_rates": (registration.rollup_rates_job, registration_sql.REGISTRATION_ROLLUP_RATES),
     "funnel_monotonicity_check": (registration.monotonicity_check_job, registration_sql.FUNNEL_MONOTONICITY_CHECK),
+    "published_events": (store.published_events_job, store_sql.PUBLISHED_EVENTS),
+    "event_completion_counts": (store.event_completion_counts_job, store_sql.EVENT_COMPLETION_COUNTS),
+    "event_completion_time": (store.event_completion_time_job, store_sql.EVENT_COMPLETION_TIME),
+    "listing_completion_counts": (store.listing_completion_counts_job, store_sql.LISTING_COMPLETION_COUNTS),
+    "listing_adoption": (store.listing_adoption_job, store_sql.LISTING_ADOPTION),
+    "listing_completion_time": (store.listing_completion_time_job, store_sql.LISTING_COMPLETION_TIME),
+    "completion_rate_facts": (store.completion_rate_facts_job, store_sql.COMPLETION_RATE_FACTS),
+    "completion_time_facts": (store.completion_time_facts_job, store_sql.COMPLETION_TIME_FACTS),
+    "seller_first_show_funnel": (store.seller_first_show_funnel_job, store_sql.SELLER_FIRST_SHOW_FUNNEL),
 }
 
 
