@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 from compare import assert_same_rows
 
-from sellerlens.plans import clicks, clicks_sql, executive, executive_sql, registration, registration_sql, sellers, store, store_sql
+from sellerlens.plans import analyses, analyses_sql, clicks, clicks_sql, executive, executive_sql, registration, registration_sql, sellers, store, store_sql
 
 CASES = {
     "ingest_event_clicks": (clicks.ingest_event_clicks_job, clicks_sql.INGEST_EVENT_CLICKS),
@@ -47,6 +47,15 @@ CASES = {
     "completion_rate_facts": (store.completion_rate_facts_job, store_sql.COMPLETION_RATE_FACTS),
     "completion_time_facts": (store.completion_time_facts_job, store_sql.COMPLETION_TIME_FACTS),
     "seller_first_show_funnel": (store.seller_first_show_funnel_job, store_sql.SELLER_FIRST_SHOW_FUNNEL),
+    "rate_by_day": (analyses.rate_by_day_job, analyses_sql.RATE_BY_DAY),
+    "rate_by_week": (analyses.rate_by_week_job, analyses_sql.RATE_BY_WEEK),
+    "rate_by_segment": (analyses.rate_by_segment_job, analyses_sql.RATE_BY_SEGMENT),
+    "rates_side_by_side": (analyses.rates_side_by_side_job, analyses_sql.RATES_SIDE_BY_SIDE),
+    "time_by_day": (analyses.time_by_day_job, analyses_sql.TIME_BY_DAY),
+    "time_by_express": (analyses.time_by_express_job, analyses_sql.TIME_BY_EXPRESS),
+    "time_by_segment": (analyses.time_by_segment_job, analyses_sql.TIME_BY_SEGMENT),
+    "adoption_by_event": (analyses.adoption_by_event_job, analyses_sql.ADOPTION_BY_EVENT),
+    "adoption_by_day": (analyses.adoption_by_day_job, analyses_sql.ADOPTION_BY_DAY),
 }
 
 
