@@ -51,7 +51,7 @@ def _q(q: float) -> str:
 TIME_BY_DAY = f"""
 WITH f AS ({COMPLETION_TIME_FACTS})
 SELECT dt, metric_name, count(*) AS total_rows, count(*) AS matched_rows,
-       {_q(0.5)} AS p50, {_q(0.75)} AS p75, {_q(0.9)} AS p90, round(avg(gap_minutes), 2) AS mean_minutes
+       {_q(0.5)} AS p50, {_q(0.75)} AS p75, {_q(0.9)} AS p90, round(avg(gap_minutes)::DECIMAL(38,12), 2)::DOUBLE AS mean_minutes
 FROM f WHERE gap_minutes IS NOT NULL GROUP BY ALL"""
 
 TIME_BY_EXPRESS = f"""

@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 from compare import assert_same_rows
 
-from sellerlens.plans import analyses, analyses_sql, clicks, clicks_sql, executive, executive_sql, registration, registration_sql, sellers, store, store_sql
+from sellerlens.plans import analyses, analyses_sql, clicks, clicks_sql, executive, executive_sql, registration, registration_sql, sellers, setup, setup_sql, store, store_sql
 
 CASES = {
     "ingest_event_clicks": (clicks.ingest_event_clicks_job, clicks_sql.INGEST_EVENT_CLICKS),
@@ -56,6 +56,25 @@ CASES = {
     "time_by_segment": (analyses.time_by_segment_job, analyses_sql.TIME_BY_SEGMENT),
     "adoption_by_event": (analyses.adoption_by_event_job, analyses_sql.ADOPTION_BY_EVENT),
     "adoption_by_day": (analyses.adoption_by_day_job, analyses_sql.ADOPTION_BY_DAY),
+    "setup_success": (setup.setup_success_job, setup_sql.SETUP_SUCCESS),
+    "setup_funnel": (setup.setup_funnel_job, setup_sql.SETUP_FUNNEL),
+    "event_completion_daily": (setup.event_completion_daily_job, setup_sql.EVENT_COMPLETION_DAILY),
+    "cta_entry_points": (setup.cta_entry_points_job, setup_sql.CTA_ENTRY_POINTS),
+    "listing_completion_daily": (setup.listing_completion_daily_job, setup_sql.LISTING_COMPLETION_DAILY),
+    "express_adoption_daily": (setup.express_adoption_daily_job, setup_sql.EXPRESS_ADOPTION_DAILY),
+    "listings_per_event": (setup.listings_per_event_job, setup_sql.LISTINGS_PER_EVENT),
+    "import_paths": (setup.import_paths_job, setup_sql.IMPORT_PATHS),
+    "recommendation_quality": (setup.recommendation_quality_job, setup_sql.RECOMMENDATION_QUALITY),
+    "event_error_rate": (setup.event_error_rate_job, setup_sql.EVENT_ERROR_RATE),
+    "error_codes": (setup.error_codes_job, setup_sql.ERROR_CODES),
+    "draft_to_publish": (setup.draft_to_publish_job, setup_sql.DRAFT_TO_PUBLISH),
+    "edits_before_publish": (setup.edits_before_publish_job, setup_sql.EDITS_BEFORE_PUBLISH),
+    "listing_row_edits": (setup.listing_row_edits_job, setup_sql.LISTING_ROW_EDITS),
+    "event_time_daily": (setup.event_time_daily_job, setup_sql.EVENT_TIME_DAILY),
+    "listing_time_daily": (setup.listing_time_daily_job, setup_sql.LISTING_TIME_DAILY),
+    "attribution_match_rate": (setup.attribution_match_rate_job, setup_sql.ATTRIBUTION_MATCH_RATE),
+    "entry_to_cta": (setup.entry_to_cta_job, setup_sql.ENTRY_TO_CTA),
+    "impression_to_cta": (setup.impression_to_cta_job, setup_sql.IMPRESSION_TO_CTA),
 }
 
 
