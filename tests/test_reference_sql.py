@@ -9,7 +9,29 @@ from __future__ import annotations
 import pytest
 from compare import assert_same_rows
 
-from sellerlens.plans import analyses, analyses_sql, clicks, clicks_sql, executive, executive_sql, registration, registration_sql, sellers, setup, setup_sql, store, store_sql
+from sellerlens.plans import (
+    analyses,
+    analyses_sql,
+    clicks,
+    clicks_sql,
+    executive,
+    executive_sql,
+    registration,
+    registration_sql,
+    rollups,
+    rollups_sql,
+    sellers,
+    sellers_sql,
+    serving,
+    setup,
+    setup_sql,
+    shipment,
+    shipment_sql,
+    shows,
+    shows_sql,
+    store,
+    store_sql,
+)
 
 CASES = {
     "ingest_event_clicks": (clicks.ingest_event_clicks_job, clicks_sql.INGEST_EVENT_CLICKS),
@@ -75,6 +97,16 @@ CASES = {
     "attribution_match_rate": (setup.attribution_match_rate_job, setup_sql.ATTRIBUTION_MATCH_RATE),
     "entry_to_cta": (setup.entry_to_cta_job, setup_sql.ENTRY_TO_CTA),
     "impression_to_cta": (setup.impression_to_cta_job, setup_sql.IMPRESSION_TO_CTA),
+    "show_gmv_per_hour": (shows.gmv_per_hour_job, shows_sql.SHOW_GMV_PER_HOUR),
+    "show_viewers": (shows.viewers_job, shows_sql.SHOW_VIEWERS),
+    "show_chat_adoption": (shows.chat_adoption_job, shows_sql.SHOW_CHAT_ADOPTION),
+    "show_tool_adoption": (shows.tool_adoption_job, shows_sql.SHOW_TOOL_ADOPTION),
+    "kpi_trend_feed": (serving.kpi_trend_feed_job, shows_sql.KPI_TREND_FEED),
+    "shipment_metrics_long": (shipment.shipment_plan, shipment_sql.SHIPMENT_METRICS_LONG),
+    "shipment_rates": (shipment.shipment_rates_job, shipment_sql.SHIPMENT_RATES),
+    "retail_calendar": (sellers.retail_calendar_job, sellers_sql.RETAIL_CALENDAR),
+    "current_retail_weeks": (sellers.current_retail_weeks_job, sellers_sql.CURRENT_RETAIL_WEEKS),
+    "activation_funnel_rollup": (rollups.activation_funnel_rollup_job, rollups_sql.ACTIVATION_FUNNEL_ROLLUP),
 }
 
 
