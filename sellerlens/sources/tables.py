@@ -17,7 +17,7 @@ from sellerlens.sources.schemas import SCHEMAS
 
 
 def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read one table with its declared schema and check required columns."""
+    """Read one table with its declared schema (columns the files lack read as NULL)."""
     schema = SCHEMAS[name]
     return spark.read.schema(schema).parquet(path)
 
