@@ -98,6 +98,8 @@ def last_before(outcomes: DataFrame, clicks: DataFrame, by: str, ts: str, click_
        bucket, not per click, so a seller with a third of all clicks still
        spreads its rows over many (key, bucket) partitions in step 1.
 
+    Both steps read the output of the step-1 window, which is already
+    partitioned by (key, bucket), so the clicks are computed and shuffled once.
     The answer is the later of the two. NULL keys never match; one click may
     serve many outcomes. Returns ``outcomes`` with ``out`` added.
     """
@@ -106,25 +108,22 @@ def last_before(outcomes: DataFrame, clicks: DataFrame, by: str, ts: str, click_
     c = (clicks.where(F.col(by).isNotNull() & F.col(click_ts).isNotNull())
          .select(F.col(by).alias(by), F.col(click_ts).alias("__cts"))
          .withColumn("__b", F.date_trunc(unit, F.col("__cts"))))
+    cts_type = c.schema["__cts"].dataType
     # Step 1: same bucket.
     o_keys = o.where(F.col(by).isNotNull()).select(by, "__b", F.col(ts).alias("__t")).distinct()
-    stacked = (o_keys.select(by, "__b", "__t", F.lit(0).alias("__side"), F.lit(None).cast(c.schema["__cts"].dataType).alias("__cts"))
+    stacked = (o_keys.select(by, "__b", "__t", F.lit(0).alias("__side"), F.lit(None).cast(cts_type).alias("__cts"))
                .unionByName(c.select(by, "__b", F.col("__cts").alias("__t"), F.lit(1).alias("__side"), "__cts")))
     w = (Window.partitionBy(by, "__b").orderBy("__t", "__side")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    same = (stacked.withColumn("__same", F.max("__cts").over(w))
-            .where(F.col("__side") == 0).select(by, "__b", "__t", "__same"))
-    # Step 2: earlier buckets, one row per (key, bucket).
-    per_bucket = c.groupBy(by, "__b").agg(F.max("__cts").alias("__bmax"))
-    buckets = (o_keys.select(by, "__b").distinct().withColumn("__bmax", F.lit(None).cast(c.schema["__cts"].dataType))
-               .withColumn("__side", F.lit(0))
-               .unionByName(per_bucket.withColumn("__side", F.lit(1))))
-    wb = (Window.partitionBy(by).orderBy("__b", "__side")
-          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    prior = (buckets.withColumn("__prior", F.max(F.when(F.col("__side") == 1, F.col("__bmax"))).over(wb))
-             .where(F.col("__side") == 0).select(by, "__b", "__prior"))
-    # A click bucket equal to the outcome's sorts after it, so __prior covers
-    # strictly earlier buckets only.
+    marked = stacked.withColumn("__same", F.max("__cts").over(w))
+    same = marked.where(F.col("__side") == 0).select(by, "__b", "__t", "__same")
+    # Step 2: earlier buckets, one row per (key, bucket); a bucket's own clicks
+    # are excluded by the frame ending at the previous bucket.
+    buckets = marked.groupBy(by, "__b").agg(F.max("__cts").alias("__bmax"),
+                                            F.max(F.col("__side") == 0).alias("__has_outcome"))
+    wb = Window.partitionBy(by).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
+    prior = (buckets.withColumn("__prior", F.max("__bmax").over(wb))
+             .where(F.col("__has_outcome")).select(by, "__b", "__prior"))
     matched = (same.join(prior, [by, "__b"], "left")
                .select(F.col(by).alias("__k"), F.col("__b").alias("__mb"), F.col("__t").alias("__mt"),
                        F.greatest("__same", "__prior").alias(out)))

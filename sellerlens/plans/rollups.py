@@ -172,6 +172,14 @@ def activation_funnel_rollup_job(spark, tables_dir, as_of=None, since=None, targ
 
 
 def setup_rollup_rates_job(spark, tables_dir, as_of=None, since=None, timeframe: str = "Overall", **dims):
-    """Setup rates from the three rollups, each from its own table."""
-    r = _Rollups(spark, tables_dir, as_of, since)
-    return setup_rates(r.event(), r.listing(), r.activation(), timeframe, **dims)
+    """Setup rates from the three rollups, each from its own table.
+
+    The rollup tables are refreshed first and the rates read them back, as a
+    dashboard reads the published tables: each rollup is computed once, and
+    the seven rate parts scan small written tables instead of re-deriving the
+    store from the click log.
+    """
+    event = event_metrics_rollup_job(spark, tables_dir, as_of, since)
+    listing = listing_metrics_rollup_job(spark, tables_dir, as_of, since)
+    activation = activation_funnel_rollup_job(spark, tables_dir, as_of, since)
+    return setup_rates(event, listing, activation, timeframe, **dims)
