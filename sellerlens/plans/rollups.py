@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from sellerlens.config import DIMS
 from sellerlens.functions.ratios import count_where, quantile, ratio, round_half_up
 from sellerlens.operators.filters import fill_dims, slice_by
-from sellerlens.operators.grains import distinct_flag_counts, label_grains, overall_only
+from sellerlens.operators.grains import label_grains, overall_only
 from sellerlens.operators.joins import align, seller_lookup, with_dims
 from sellerlens.plans.store import Store
 from sellerlens.session import storage_root
@@ -46,15 +46,23 @@ def event_rollup(rate_facts: DataFrame, time_facts: DataFrame, cal: DataFrame, s
     rf = _prepare(rate_facts, "dt", cal, since)
     ev = F.col("metric_name") == "event_completion"
     ls = F.col("metric_name") == "listing_completion"
-    sums = rf.groupBy(*KEYS).agg(
-        F.sum(F.when(ev, F.col("numerator")).otherwise(0)).cast("long").alias("published_events"),
-        F.sum(F.when(ev, F.col("denominator")).otherwise(0)).cast("long").alias("cta_clicks"),
-        F.sum(F.when(ls, F.col("numerator")).otherwise(0)).cast("long").alias("listings_completed"),
-        F.sum(F.when(ls, F.col("denominator")).otherwise(0)).cast("long").alias("listings_started"))
-    sellers = distinct_flag_counts(rf, list(KEYS), "seller_id", None, {
-        "seller_setup_started": ev & (F.col("denominator") > 0),
-        "seller_setup_success": ev & (F.col("numerator") > 0)})
-    rate = sums.join(sellers, list(KEYS), "left").fillna(0, subset=["seller_setup_started", "seller_setup_success"])
+    components = {
+        "published_events": F.when(ev, F.col("numerator")).otherwise(0),
+        "cta_clicks": F.when(ev, F.col("denominator")).otherwise(0),
+        "listings_completed": F.when(ls, F.col("numerator")).otherwise(0),
+        "listings_started": F.when(ls, F.col("denominator")).otherwise(0),
+    }
+    flags = {"seller_setup_started": ev & (F.col("denominator") > 0),
+             "seller_setup_success": ev & (F.col("numerator") > 0)}
+    # One pass over the facts: per (key, seller) partial sums and flags, then
+    # per key the sums and the number of (non-NULL) sellers with each flag.
+    per_seller = rf.groupBy(*KEYS, "seller_id").agg(
+        *[F.sum(v).alias(k) for k, v in components.items()],
+        *[F.max(F.coalesce(v, F.lit(False)).cast("int")).alias(k) for k, v in flags.items()])
+    known = F.col("seller_id").isNotNull()
+    rate = per_seller.groupBy(*KEYS).agg(
+        *[F.sum(k).cast("long").alias(k) for k in components],
+        *[F.coalesce(F.sum(F.when(known, F.col(k))), F.lit(0)).cast("long").alias(k) for k in flags])
     tf = time_facts.where((F.col("metric_name") == "event_completion_time") & (F.col("gap_minutes") >= 0))
     times = _prepare(tf, "dt", cal, since).groupBy(*KEYS).agg(
         F.count("*").alias("event_time_total_rows"), F.count("gap_minutes").alias("event_time_matched_rows"),
@@ -69,10 +77,11 @@ def listing_rollup(adoption: DataFrame, time_facts: DataFrame, cal: DataFrame, s
     with listings (0 when absent), and from non-negative listing gaps: row counts, and
     mean and Overall p50/p75/p90 for express and for standard listings."""
     ad = _prepare(adoption, "dt", cal, since)
-    sums = ad.groupBy(*KEYS).agg(*[F.sum(c).cast("long").alias(c) for c in
-                                   ("total_listings", "express_listings", "case_break_listings")])
-    shows = distinct_flag_counts(ad, list(KEYS), "event_id", "event_count", {})
-    left = sums.join(shows, list(KEYS), "left")
+    counts = ("total_listings", "express_listings", "case_break_listings")
+    # One pass: per (key, show) partial sums, then per key the sums and the shows.
+    per_show = ad.groupBy(*KEYS, "event_id").agg(*[F.sum(c).alias(c) for c in counts])
+    left = per_show.groupBy(*KEYS).agg(*[F.sum(c).cast("long").alias(c) for c in counts],
+                                       F.count("event_id").alias("event_count"))
     tf = time_facts.where((F.col("metric_name") == "listing_completion_time") & (F.col("gap_minutes") >= 0))
     x = F.col("is_express") == 1
     times = _prepare(tf, "dt", cal, since).groupBy(*KEYS).agg(
