@@ -90,3 +90,148 @@ SELECT event_dt, strftime(event_dt, '%b-%d') AS day_label, shows, sellers, gmv::
        {_pct('viewers', 'shows', 2, '1.0')} AS viewers_per_show, {_pct('qv', 'viewers', 2)} AS quality_pct,
        {_pct('wv', 'wn', 2, '1.0')} AS watch_secs
 FROM a ORDER BY event_dt"""
+
+
+def _r(expr: str, places: int) -> str:
+    return f"round(({expr})::DECIMAL(38,12), {places})::DOUBLE"
+
+
+SHOW_INVENTORY = f"""
+WITH a AS (
+    SELECT count(DISTINCT live_event_id) AS n_streams, sum(total_items_listed) AS total_items_listed,
+           sum(total_items_pinned) AS pinned, sum(total_auction_items) AS total_auction_items,
+           sum(total_bin_items) AS total_bin_items, sum(items_sold_during) AS sold,
+           sum(auction_items_sold) AS auction_sold, avg(total_items_listed) AS avg_listed,
+           avg(pct_items_purchasable) AS purch, avg(pct_items_visible) AS vis
+    FROM {DAY}
+)
+SELECT n_streams, total_items_listed, {_r('avg_listed', 1)} AS avg_items_listed_per_stream,
+       {_pct('pinned', 'total_items_listed')} AS pin_rate_pct, total_auction_items, total_bin_items,
+       {_pct('total_auction_items', 'total_items_listed')} AS pct_auction_items,
+       {_pct('total_bin_items', 'total_items_listed')} AS pct_bin_items,
+       {_pct('sold', 'total_items_listed')} AS sell_through_rate_all_pct,
+       {_pct('auction_sold', 'total_auction_items')} AS auction_sell_through_rate_pct,
+       {_pct('sold - auction_sold', 'total_bin_items')} AS bin_sell_through_rate_pct,
+       {_r('purch', 1)} AS avg_pct_items_purchasable, {_r('vis', 1)} AS avg_pct_items_visible
+FROM a"""
+
+SHOW_FEATURED_SPLIT = f"""
+WITH a AS (
+    SELECT count(DISTINCT live_event_id) AS n_streams, sum(total_items_listed) AS listed,
+           sum(total_items_pinned) AS pinned, sum(total_items_not_pinned) AS not_pinned,
+           sum(bin_items_pinned) AS bin_pinned, sum(auction_items_pinned) AS auc_pinned,
+           sum(pinned_items_sold_during) AS pinned_sold, sum(featured_bin_items_sold) AS f_bin_sold,
+           sum(featured_auction_items_sold) AS f_auc_sold, sum(total_bin_items) AS bin_items,
+           sum(total_auction_items) AS auc_items, sum(items_sold_during) AS sold,
+           sum(auction_items_sold) AS auc_sold
+    FROM {DAY}
+)
+SELECT n_streams, pinned AS featured_items_total, {_pct('pinned', 'listed')} AS featured_share_pct,
+       bin_pinned AS featured_bin_count, auc_pinned AS featured_auction_count,
+       {_pct('bin_pinned', 'pinned')} AS featured_bin_share_pct,
+       {_pct('auc_pinned', 'pinned')} AS featured_auction_share_pct,
+       {_pct('pinned_sold', 'pinned')} AS featured_str_pct,
+       {_pct('f_bin_sold', 'bin_pinned')} AS featured_bin_str_pct,
+       {_pct('f_auc_sold', 'auc_pinned')} AS featured_auction_str_pct,
+       not_pinned AS non_featured_items_total, {_pct('not_pinned', 'listed')} AS non_featured_share_pct,
+       bin_items - bin_pinned AS non_featured_bin_count, auc_items - auc_pinned AS non_featured_auction_count,
+       {_pct('bin_items - bin_pinned', 'not_pinned')} AS non_featured_bin_share_pct,
+       {_pct('auc_items - auc_pinned', 'not_pinned')} AS non_featured_auction_share_pct,
+       {_pct('sold - pinned_sold', 'not_pinned')} AS non_featured_str_pct,
+       {_pct('sold - auc_sold - f_bin_sold', 'bin_items - bin_pinned')} AS non_featured_bin_str_pct,
+       {_pct('auc_sold - f_auc_sold', 'auc_items - auc_pinned')} AS non_featured_auction_str_pct
+FROM a"""
+
+SHOW_BIDDING = f"""
+WITH a AS (
+    SELECT count(DISTINCT live_event_id) AS n_streams,
+           count(DISTINCT live_event_id) FILTER (WHERE total_auction_items > 0) AS n_streams_with_auctions,
+           count(DISTINCT live_event_id) FILTER (WHERE total_bids > 0) AS n_streams_with_bids,
+           sum(total_auction_items) AS total_auction_items, sum(auction_items_pinned) AS auc_pinned,
+           sum(total_bids) AS total_bids, sum(unique_bidders) AS bidders,
+           sum(auction_items_with_bids) AS with_bids, sum(auction_items_sold) AS auc_sold,
+           avg(total_bids) FILTER (WHERE total_bids > 0) AS bids_w,
+           sum(avg_starting_bid_amt * auction_items_with_bids) AS start_w,
+           sum(avg_final_bid_amt * auction_items_with_bids) AS final_w
+    FROM {DAY}
+)
+SELECT n_streams, n_streams_with_auctions, n_streams_with_bids, total_auction_items,
+       auc_pinned AS total_auction_items_pinned, total_bids, {_r('bids_w', 1)} AS avg_bids_per_stream_w_bids,
+       {_pct('total_bids', 'with_bids', 1, '1.0')} AS avg_bids_per_auction_item,
+       bidders AS total_unique_bidders, with_bids AS total_auction_items_w_bids,
+       auc_sold AS total_auction_items_sold,
+       {_pct('start_w', 'with_bids', 2, '1.0')} AS avg_starting_bid_amt,
+       {_pct('final_w', 'with_bids', 2, '1.0')} AS avg_final_bid_amt,
+       {_pct('final_w - start_w', 'start_w')} AS avg_bid_price_realization_pct,
+       {_pct('auc_sold', 'total_auction_items')} AS auction_sell_through_rate_pct
+FROM a"""
+
+SHOW_GUARDRAILS = f"""
+WITH a AS (
+    SELECT count(DISTINCT live_event_id) AS n_streams,
+           count(*) FILTER (WHERE stream_proxy_fired = 1) AS n_streams_proxy_fired,
+           count(*) FILTER (WHERE stream_proxy_fired = 0) AS n_streams_proxy_not_fired,
+           count(DISTINCT live_event_id) FILTER (WHERE total_items_pinned = 0) AS n_streams_zero_pins,
+           count(DISTINCT live_event_id) FILTER (WHERE items_sold_during = 0) AS n_streams_zero_sales,
+           sum(add_listing_in_stream_count) AS added, avg(add_listing_in_stream_count) AS avg_add,
+           quantile_disc(add_listing_in_stream_count, 0.9) AS p90_listings_added,
+           sum(auction_reset_count) AS resets, avg(auction_reset_count) AS avg_reset,
+           sum(users_muted_global) AS muted, avg(users_muted_global) AS avg_muted
+    FROM {DAY}
+)
+SELECT n_streams, n_streams_proxy_fired, n_streams_proxy_not_fired,
+       {_pct('n_streams_proxy_not_fired', 'n_streams')} AS stream_proxy_failure_rate_pct,
+       n_streams_zero_pins, {_pct('n_streams_zero_pins', 'n_streams')} AS pct_streams_zero_pins,
+       n_streams_zero_sales, {_pct('n_streams_zero_sales', 'n_streams')} AS pct_streams_zero_sales,
+       added AS total_listings_added_in_stream, {_r('avg_add', 2)} AS avg_listings_added_per_stream,
+       p90_listings_added, resets AS total_auction_resets, {_r('avg_reset', 2)} AS avg_auction_resets_per_stream,
+       muted AS total_users_muted, {_r('avg_muted', 2)} AS avg_users_muted_per_stream
+FROM a"""
+
+SHOW_DETAIL = f"""
+SELECT event_dt AS stream_date, live_event_id, seller_id, vertical AS category, vertical_group, seller_country,
+       start_ts AS stream_start_time, end_ts AS stream_end_time,
+       {_r('event_duration_mins', 0)} AS stream_duration_mins, gmv_during::DECIMAL(38,2) AS gmv_during,
+       {_r('gmv_per_streaming_hour', 2)} AS gmv_per_hr, total_items_listed, total_items_pinned,
+       bin_items_pinned, auction_items_pinned, {_r('sell_through_rate_all_pct', 1)} AS str_all_pct,
+       {_pct('CASE WHEN total_items_pinned > 0 THEN pinned_items_sold_during END', 'total_items_pinned')}
+           AS featured_str_pct,
+       {_r('avg_pin_duration_proxy_mins', 1)} AS avg_pin_duration_proxy_mins,
+       total_unique_viewers, quality_viewers, {_r('quality_viewer_rate_pct', 1)} AS quality_viewer_rate_pct,
+       {_r('avg_watch_duration_secs', 0)} AS avg_watch_secs, total_bids, unique_bidders,
+       {_r('avg_bid_price_realization_pct', 1)} AS bid_price_realization_pct, chats_sent_global,
+       stream_proxy_fired, add_listing_in_stream_count, auction_reset_count,
+       users_muted_global AS users_muted_day_total
+FROM {DAY}
+ORDER BY gmv_during DESC NULLS LAST, live_event_id"""
+
+_ANY_TOOL_USED = "(quiz_start_count > 0 OR poll_start_count > 0 OR notice_toggle_count > 0)"
+
+SHOW_DAILY_TREND = f"""
+WITH a AS (
+    SELECT event_dt AS stream_date, count(DISTINCT live_event_id) AS n_streams,
+           count(DISTINCT seller_id) AS n_streaming_sellers, sum(gmv_during) AS gmv,
+           sum(event_duration_mins) AS mins, quantile_disc(event_duration_mins, 0.5) AS p50_dur,
+           avg(total_items_listed) AS avg_listed, avg(total_items_pinned) AS avg_pinned,
+           sum(total_items_pinned) AS pinned, sum(total_items_listed) AS listed, sum(items_sold_during) AS sold,
+           avg(total_unique_viewers) AS avg_viewers, sum(quality_viewers) AS qv,
+           sum(total_unique_viewers) AS tv, avg(avg_watch_duration_secs) AS watch,
+           count(DISTINCT seller_id) FILTER (WHERE {_ANY_TOOL_USED}) AS tool_sellers,
+           count(*) FILTER (WHERE stream_proxy_fired = 0) AS n_activation_failures,
+           count(DISTINCT live_event_id) FILTER (WHERE total_items_pinned = 0) AS n_streams_zero_pins,
+           sum(add_listing_in_stream_count) AS total_listings_added_instream,
+           sum(auction_reset_count) AS total_auction_resets
+    FROM show_metrics
+    WHERE event_dt BETWEEN ({AS_OF} - INTERVAL 32 DAY)::DATE AND ({AS_OF} - INTERVAL 2 DAY)::DATE
+    GROUP BY event_dt
+)
+SELECT stream_date, n_streams, n_streaming_sellers, gmv::DECIMAL(38,2) AS total_gmv_during,
+       {_pct('gmv', 'mins', 2, '60.0')} AS gmv_per_streaming_hour,
+       {_pct('gmv', 'n_streams', 2, '1.0')} AS avg_gmv_per_stream,
+       {_r('p50_dur', 1)} AS p50_duration_mins, {_r('avg_listed', 1)} AS avg_items_listed,
+       {_r('avg_pinned', 1)} AS avg_items_pinned, {_pct('pinned', 'listed')} AS pin_rate_pct,
+       {_pct('sold', 'listed')} AS sell_through_rate_pct, {_r('avg_viewers', 0)} AS avg_viewers_per_stream,
+       {_pct('qv', 'tv')} AS quality_viewer_rate_pct, {_r('watch', 0)} AS avg_watch_duration_secs,
+       {_pct('tool_sellers', 'n_streaming_sellers')} AS pct_sellers_any_tool,
+       n_activation_failures, n_streams_zero_pins, total_listings_added_instream, total_auction_resets
+FROM a ORDER BY stream_date"""

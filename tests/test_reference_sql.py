@@ -101,6 +101,12 @@ CASES = {
     "show_viewers": (shows.viewers_job, shows_sql.SHOW_VIEWERS),
     "show_chat_adoption": (shows.chat_adoption_job, shows_sql.SHOW_CHAT_ADOPTION),
     "show_tool_adoption": (shows.tool_adoption_job, shows_sql.SHOW_TOOL_ADOPTION),
+    "show_inventory": (shows.inventory_job, shows_sql.SHOW_INVENTORY),
+    "show_featured_split": (shows.featured_split_job, shows_sql.SHOW_FEATURED_SPLIT),
+    "show_bidding": (shows.bidding_job, shows_sql.SHOW_BIDDING),
+    "show_guardrails": (shows.guardrails_job, shows_sql.SHOW_GUARDRAILS),
+    "show_detail": (shows.detail_job, shows_sql.SHOW_DETAIL),
+    "show_daily_trend": (shows.daily_trend_job, shows_sql.SHOW_DAILY_TREND),
     "kpi_trend_feed": (serving.kpi_trend_feed_job, shows_sql.KPI_TREND_FEED),
     "shipment_metrics_long": (shipment.shipment_plan, shipment_sql.SHIPMENT_METRICS_LONG),
     "shipment_rates": (shipment.shipment_rates_job, shipment_sql.SHIPMENT_RATES),
