@@ -235,3 +235,96 @@ SELECT stream_date, n_streams, n_streaming_sellers, gmv::DECIMAL(38,2) AS total_
        {_pct('tool_sellers', 'n_streaming_sellers')} AS pct_sellers_any_tool,
        n_activation_failures, n_streams_zero_pins, total_listings_added_instream, total_auction_resets
 FROM a ORDER BY stream_date"""
+
+
+def _show_grains() -> str:
+    from sellerlens.plans.registration_sql import SELLER_LOOKUP, dims_unknown, grains
+    facts = f"""(SELECT m.*, {dims_unknown('d')}
+    FROM show_metrics m LEFT JOIN {SELLER_LOOKUP} d ON d.sid = m.seller_id)"""
+    return grains(facts, "event_dt")
+
+
+_DIM_KEYS = "timeframe, label, geography, launch_phase, category, gmv_tier, onboarding_method, seller_background"
+
+
+def _overall(expr: str) -> str:
+    return f"CASE WHEN timeframe = 'Overall' THEN {expr} END"
+
+
+# The show rollup stated per grain: every grain's rows are listed separately
+# (UNION ALL) and grouped by plain SQL, with distinct shows and sellers counted
+# directly.
+SHOW_METRICS_ROLLUP = f"""
+SELECT {_DIM_KEYS},
+       count(DISTINCT live_event_id) AS n_streams, count(DISTINCT seller_id) AS n_streaming_sellers,
+       sum(gmv_during) AS total_gmv_during, sum(items_sold_during) AS total_items_sold_during,
+       sum(event_duration_mins) AS total_streaming_mins, sum(total_items_listed) AS total_items_listed,
+       sum(total_items_pinned) AS total_items_pinned, sum(total_items_not_pinned) AS total_items_not_pinned,
+       sum(total_bin_items) AS total_bin_items, sum(total_auction_items) AS total_auction_items,
+       sum(bin_items_pinned) AS bin_items_pinned, sum(auction_items_pinned) AS auction_items_pinned,
+       sum(auction_items_sold) AS auction_items_sold, sum(pinned_items_sold_during) AS pinned_items_sold_during,
+       sum(featured_auction_items_sold) AS featured_auction_items_sold,
+       sum(featured_bin_items_sold) AS featured_bin_items_sold,
+       sum(auction_items_with_bids) AS auction_items_with_bids, sum(total_bids) AS total_bids,
+       sum(unique_bidders) AS total_unique_bidders, sum(total_unique_viewers) AS total_unique_viewers,
+       sum(quality_viewers) AS total_quality_viewers, sum(bounced_viewers) AS total_bounced_viewers,
+       sum(engaged_viewers) AS total_engaged_viewers, sum(quiz_start_count) AS total_quiz_starts,
+       sum(poll_start_count) AS total_poll_starts, sum(notice_toggle_count) AS total_notice_toggles,
+       sum(stream_proxy_fired) AS n_streams_proxy_fired,
+       sum(add_listing_in_stream_count) AS total_listings_added_in_stream,
+       sum(auction_reset_count) AS total_auction_resets, sum(users_muted_global) AS total_users_muted,
+       count(DISTINCT live_event_id) FILTER (WHERE total_auction_items > 0) AS n_streams_with_auctions,
+       count(DISTINCT live_event_id) FILTER (WHERE total_bids > 0) AS n_streams_with_bids,
+       count(DISTINCT live_event_id) FILTER (WHERE total_items_pinned = 0) AS n_streams_zero_pins,
+       count(DISTINCT live_event_id) FILTER (WHERE items_sold_during = 0) AS n_streams_zero_sales,
+       count(DISTINCT seller_id) FILTER (WHERE chats_sent_global > 0) AS n_sellers_sent_chats,
+       count(DISTINCT seller_id) FILTER (WHERE chats_pinned_global > 0) AS n_sellers_pinned_chats,
+       count(DISTINCT seller_id) FILTER (WHERE chats_bookmarked_global > 0) AS n_sellers_bookmarked_chats,
+       count(DISTINCT seller_id) FILTER (WHERE preset_chats_saved_global > 0) AS n_sellers_saved_presets,
+       count(DISTINCT seller_id) FILTER (WHERE quiz_start_count > 0) AS n_sellers_quiz,
+       count(DISTINCT seller_id) FILTER (WHERE poll_start_count > 0) AS n_sellers_poll,
+       count(DISTINCT seller_id) FILTER (WHERE notice_toggle_count > 0) AS n_sellers_notice,
+       count(DISTINCT seller_id) FILTER (WHERE {_ANY_TOOL_USED}) AS n_sellers_any_tool,
+       {_r('avg(avg_starting_bid_amt)', 2)} AS avg_starting_bid_amt,
+       {_r('avg(avg_final_bid_amt)', 2)} AS avg_final_bid_amt,
+       {_r('avg(avg_bid_price_realization_pct)', 2)} AS avg_bid_price_realization_pct,
+       {_r('avg(avg_pin_duration_proxy_mins)', 2)} AS avg_pin_duration_proxy_mins,
+       {_r('avg(pct_items_purchasable)', 2)} AS avg_pct_items_purchasable,
+       {_r('avg(pct_items_visible)', 2)} AS avg_pct_items_visible,
+       {_r('avg(avg_watch_duration_secs)', 2)} AS avg_watch_duration_secs,
+       {_r('avg(avg_time_in_stream_mins)', 2)} AS avg_time_in_stream_mins,
+       {_overall('quantile_disc(total_unique_viewers, 0.5)')} AS p50_viewers_per_stream,
+       {_overall('quantile_disc(total_unique_viewers, 0.9)')} AS p90_viewers_per_stream,
+       {_overall('quantile_disc(event_duration_mins, 0.5)')} AS p50_duration_mins,
+       {_overall('quantile_disc(event_duration_mins, 0.9)')} AS p90_duration_mins
+FROM {_show_grains()}
+GROUP BY {_DIM_KEYS}"""
+
+
+def _rollup_rate(num: str, den: str) -> str:
+    return _pct(num, den, 2)
+
+
+# Rates of the Overall grain by label, from the rollup above.
+SHOW_ROLLUP_RATES = f"""
+WITH a AS (
+    SELECT timeframe, label, sum(total_gmv_during) AS gmv, sum(total_streaming_mins) AS mins,
+           sum(total_items_pinned) AS pinned, sum(total_items_listed) AS listed,
+           sum(total_items_sold_during) AS sold, sum(auction_items_sold) AS auc_sold,
+           sum(total_auction_items) AS auc_items, sum(pinned_items_sold_during) AS pinned_sold,
+           sum(total_quality_viewers) AS qv, sum(total_bounced_viewers) AS bv, sum(total_unique_viewers) AS tv,
+           sum(n_sellers_sent_chats) AS chat_sellers, sum(n_sellers_any_tool) AS tool_sellers,
+           sum(n_streaming_sellers) AS sellers, sum(n_streams) AS streams, sum(n_streams_proxy_fired) AS fired
+    FROM ({SHOW_METRICS_ROLLUP}) r
+    WHERE timeframe = 'Overall'
+    GROUP BY timeframe, label
+)
+SELECT timeframe, label, {_pct('gmv', 'mins', 2, '60.0')} AS gmv_per_hour,
+       {_rollup_rate('pinned', 'listed')} AS pin_rate_pct, {_rollup_rate('sold', 'listed')} AS str_all_pct,
+       {_rollup_rate('CASE WHEN auc_items >= 5 THEN auc_sold END', 'auc_items')} AS auction_str_pct,
+       {_rollup_rate('pinned_sold', 'pinned')} AS featured_str_pct,
+       {_rollup_rate('qv', 'tv')} AS quality_viewer_rate_pct, {_rollup_rate('bv', 'tv')} AS bounce_rate_pct,
+       {_rollup_rate('chat_sellers', 'sellers')} AS pct_sellers_sent_chats,
+       {_rollup_rate('tool_sellers', 'sellers')} AS pct_sellers_any_tool,
+       {_rollup_rate('streams - fired', 'streams')} AS stream_proxy_failure_rate_pct
+FROM a"""
