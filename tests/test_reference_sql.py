@@ -114,6 +114,9 @@ CASES = {
     "shipment_rates": (shipment.shipment_rates_job, shipment_sql.SHIPMENT_RATES),
     "retail_calendar": (sellers.retail_calendar_job, sellers_sql.RETAIL_CALENDAR),
     "current_retail_weeks": (sellers.current_retail_weeks_job, sellers_sql.CURRENT_RETAIL_WEEKS),
+    "event_metrics_rollup": (rollups.event_metrics_rollup_job, rollups_sql.EVENT_METRICS_ROLLUP),
+    "listing_metrics_rollup": (rollups.listing_metrics_rollup_job, rollups_sql.LISTING_METRICS_ROLLUP),
+    "setup_rollup_rates": (rollups.setup_rollup_rates_job, rollups_sql.SETUP_ROLLUP_RATES),
     "activation_funnel_rollup": (rollups.activation_funnel_rollup_job, rollups_sql.ACTIVATION_FUNNEL_ROLLUP),
 }
 
