@@ -328,3 +328,94 @@ SELECT timeframe, label, {_pct('gmv', 'mins', 2, '60.0')} AS gmv_per_hour,
        {_rollup_rate('tool_sellers', 'sellers')} AS pct_sellers_any_tool,
        {_rollup_rate('streams - fired', 'streams')} AS stream_proxy_failure_rate_pct
 FROM a"""
+
+
+def _feed_periods() -> str:
+    from sellerlens.plans.registration_sql import SELLER_LOOKUP, dims_unknown
+    facts = f"""(SELECT m.*, {dims_unknown('d')}
+    FROM show_metrics m LEFT JOIN {SELLER_LOOKUP} d ON d.sid = m.seller_id)"""
+    last = f"(SELECT c.cal_dt AS last, c.week_start, c.week_name FROM calendar_day c WHERE c.cal_dt = ({AS_OF} - INTERVAL 2 DAY)::DATE)"
+    return f"""(
+    SELECT 'Overall' AS timeframe, 'Overall' AS label, f.* FROM {facts} f, {last} p WHERE f.event_dt <= p.last
+    UNION ALL
+    SELECT 'Monthly', strftime(p.last, '%Y%m'), f.* FROM {facts} f, {last} p
+    WHERE f.event_dt BETWEEN date_trunc('month', p.last)::DATE AND p.last
+    UNION ALL
+    SELECT 'Weekly', p.week_name, f.* FROM {facts} f, {last} p WHERE f.event_dt BETWEEN p.week_start AND p.last
+    UNION ALL
+    SELECT 'Daily', strftime(p.last, '%Y-%m-%d'), f.* FROM {facts} f, {last} p WHERE f.event_dt = p.last
+)"""
+
+
+def _late(expr: str) -> str:
+    return f"CASE WHEN timeframe <> 'Daily' THEN {expr} END"
+
+
+# The component feed stated per period: all time, month to date, the retail
+# week to date and the latest day, each ending two days before the current day.
+KPI_COMPONENT_FEED = f"""
+SELECT {_DIM_KEYS},
+       count(DISTINCT live_event_id) AS streams, count(DISTINCT seller_id) AS sellers,
+       sum(gmv_during) AS gmv, sum(items_sold_during) AS items_sold, sum(event_duration_mins) / 60 AS hrs,
+       sum(total_items_listed) AS total_items, sum(total_auction_items) AS auction_items,
+       sum(total_bin_items) AS bin_items, sum(total_items_pinned) AS pinned, sum(auction_items_sold) AS auction_sold,
+       sum(pinned_items_sold_during) AS pinned_sold, sum(total_unique_viewers) AS total_viewers,
+       sum(quality_viewers) AS quality_viewers, sum(bounced_viewers) AS bounced_viewers,
+       sum(avg_watch_duration_secs * total_unique_viewers) AS watch_vw,
+       {_late('count(DISTINCT seller_id) FILTER (WHERE chats_sent_global > 0)')} AS s_chat,
+       {_late('count(DISTINCT seller_id) FILTER (WHERE chats_pinned_global > 0)')} AS s_chatpin,
+       {_late('count(DISTINCT seller_id) FILTER (WHERE notice_toggle_count > 0)')} AS s_notice,
+       {_late(f'count(DISTINCT seller_id) FILTER (WHERE {_ANY_TOOL_USED})')} AS s_anytool,
+       count(DISTINCT live_event_id) FILTER (WHERE items_sold_during = 0) AS zero_sale,
+       {_late('sum(add_listing_in_stream_count)')} AS sum_instream,
+       {_late('sum(auction_reset_count)')} AS sum_resets, {_late('sum(users_muted_global)')} AS sum_muted,
+       sum(total_bids) AS total_bids, sum(unique_bidders) AS bidders, sum(auction_items_with_bids) AS items_w_bids,
+       count(DISTINCT live_event_id) FILTER (WHERE total_bids > 0) AS streams_w_bids,
+       sum(avg_bid_price_realization_pct * auction_items_with_bids) AS bid_real_w
+FROM {_feed_periods()}
+GROUP BY {_DIM_KEYS}"""
+
+
+def _tile(num: str, den: str, scale: str = "1.0") -> str:
+    return _pct(num, den, 2, scale)
+
+
+# Dashboard tiles of the all-time slice, from the summed feed rows.
+KPI_TILES = f"""
+WITH a AS (
+    SELECT timeframe, label, sum(streams) AS streams, sum(sellers) AS sellers, sum(gmv) AS gmv,
+           sum(items_sold) AS items_sold, sum(hrs) AS hrs, sum(total_items) AS total_items,
+           sum(auction_items) AS auction_items, sum(bin_items) AS bin_items, sum(auction_sold) AS auction_sold,
+           sum(total_viewers) AS total_viewers, sum(quality_viewers) AS quality_viewers,
+           sum(bounced_viewers) AS bounced_viewers, sum(watch_vw) AS watch_vw, sum(s_chat) AS s_chat,
+           sum(s_chatpin) AS s_chatpin, sum(s_notice) AS s_notice, sum(s_anytool) AS s_anytool,
+           sum(zero_sale) AS zero_sale, sum(sum_instream) AS sum_instream, sum(sum_resets) AS sum_resets,
+           sum(sum_muted) AS sum_muted, sum(total_bids) AS total_bids, sum(bidders) AS bidders,
+           sum(items_w_bids) AS items_w_bids, sum(streams_w_bids) AS streams_w_bids, sum(bid_real_w) AS bid_real_w
+    FROM ({KPI_COMPONENT_FEED}) f
+    WHERE timeframe = 'Overall'
+    GROUP BY timeframe, label
+)
+SELECT timeframe, label, {_tile('gmv', 'hrs')} AS gmv_per_hr, gmv::DOUBLE AS gmv, streams, sellers, items_sold, hrs,
+       {_tile('total_items', 'streams')} AS avg_items, {_tile('items_sold', 'total_items', '100.0')} AS str_pct,
+       {_tile('auction_items', 'streams')} AS avg_auction_items,
+       {_tile('auction_items', 'total_items', '100.0')} AS auction_mix_pct,
+       {_tile('auction_sold', 'auction_items', '100.0')} AS auction_str_pct,
+       {_tile('bin_items', 'streams')} AS avg_bin_items,
+       {_tile('items_sold - auction_sold', 'bin_items', '100.0')} AS bin_str_pct,
+       {_tile('streams_w_bids', 'streams', '100.0')} AS pct_streams_w_bids, bidders, total_bids,
+       {_tile('total_bids', 'items_w_bids')} AS avg_bids_per_item,
+       {_tile('total_bids', 'streams_w_bids')} AS avg_bids_per_bidding_stream,
+       {_tile('bid_real_w', 'items_w_bids')} AS bid_realization_pct,
+       {_tile('total_viewers', 'streams')} AS avg_viewers,
+       {_tile('quality_viewers', 'total_viewers', '100.0')} AS quality_viewer_pct,
+       {_tile('bounced_viewers', 'total_viewers', '100.0')} AS bounce_pct,
+       {_tile('watch_vw', 'total_viewers')} AS watch_secs,
+       {_tile('s_chat', 'sellers', '100.0')} AS pct_sellers_chat,
+       {_tile('s_chatpin', 'sellers', '100.0')} AS pct_sellers_chat_pin,
+       {_tile('s_notice', 'sellers', '100.0')} AS pct_sellers_notice,
+       {_tile('s_anytool', 'sellers', '100.0')} AS pct_sellers_any_tool,
+       {_tile('zero_sale', 'streams', '100.0')} AS zero_sale_pct,
+       {_tile('sum_instream', 'streams')} AS avg_instream_listings, {_tile('sum_resets', 'streams')} AS avg_resets,
+       {_tile('sum_muted', 'streams')} AS avg_muted
+FROM a"""

@@ -109,6 +109,8 @@ CASES = {
     "show_daily_trend": (shows.daily_trend_job, shows_sql.SHOW_DAILY_TREND),
     "show_metrics_rollup": (shows.show_rollup_plan, shows_sql.SHOW_METRICS_ROLLUP),
     "show_rollup_rates": (shows.rollup_rates_job, shows_sql.SHOW_ROLLUP_RATES),
+    "kpi_component_feed": (serving.kpi_component_feed_job, shows_sql.KPI_COMPONENT_FEED),
+    "kpi_tiles": (serving.kpi_tiles_job, shows_sql.KPI_TILES),
     "kpi_trend_feed": (serving.kpi_trend_feed_job, shows_sql.KPI_TREND_FEED),
     "shipment_metrics_long": (shipment.shipment_plan, shipment_sql.SHIPMENT_METRICS_LONG),
     "shipment_rates": (shipment.shipment_rates_job, shipment_sql.SHIPMENT_RATES),
