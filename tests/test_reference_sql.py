@@ -14,6 +14,8 @@ from sellerlens.plans import (
     analyses_sql,
     clicks,
     clicks_sql,
+    demand,
+    demand_sql,
     executive,
     executive_sql,
     registration,
@@ -111,6 +113,7 @@ CASES = {
     "show_rollup_rates": (shows.rollup_rates_job, shows_sql.SHOW_ROLLUP_RATES),
     "kpi_component_feed": (serving.kpi_component_feed_job, shows_sql.KPI_COMPONENT_FEED),
     "kpi_tiles": (serving.kpi_tiles_job, shows_sql.KPI_TILES),
+    "demand_funnel_rollup": (demand.demand_funnel_rollup_job, demand_sql.DEMAND_FUNNEL_ROLLUP),
     "kpi_trend_feed": (serving.kpi_trend_feed_job, shows_sql.KPI_TREND_FEED),
     "shipment_metrics_long": (shipment.shipment_plan, shipment_sql.SHIPMENT_METRICS_LONG),
     "shipment_rates": (shipment.shipment_rates_job, shipment_sql.SHIPMENT_RATES),
