@@ -419,3 +419,30 @@ SELECT timeframe, label, {_tile('gmv', 'hrs')} AS gmv_per_hr, gmv::DOUBLE AS gmv
        {_tile('sum_instream', 'streams')} AS avg_instream_listings, {_tile('sum_resets', 'streams')} AS avg_resets,
        {_tile('sum_muted', 'streams')} AS avg_muted
 FROM a"""
+
+
+def _regrain(grain: str, where: str) -> str:
+    from sellerlens.plans.registration_sql import SELLER_LOOKUP
+    return f"""
+SELECT '{grain}' AS grain, COALESCE(d.geography, 'Unknown') AS geography,
+       sum(gmv_during) AS gmv, sum(items_sold_during) AS items_sold, sum(event_duration_mins) AS mins,
+       sum(quality_viewers) AS quality_viewers, sum(total_items_listed) AS total_items,
+       sum(total_unique_viewers) AS total_viewers,
+       {_pct('sum(gmv_during)', 'sum(event_duration_mins)', 2, '60.0')} AS gmv_per_hour,
+       {_pct('sum(items_sold_during)', 'sum(total_items_listed)', 2)} AS str_pct,
+       {_pct('sum(quality_viewers)', 'sum(total_unique_viewers)', 2)} AS quality_viewer_pct
+FROM show_metrics m LEFT JOIN {SELLER_LOOKUP} d ON d.sid = m.seller_id, {_LAST_DAY} p
+WHERE {where}
+GROUP BY 2"""
+
+
+_LAST_DAY = f"(SELECT cal_dt AS last, week_start FROM calendar_day WHERE cal_dt = ({AS_OF} - INTERVAL 2 DAY)::DATE)"
+
+# Show components by geography summed over all time, the latest day, the last
+# complete retail week and month to date (each ending two days back), then divided.
+REGRAIN_COMPONENTS = " UNION ALL ".join([
+    _regrain("all", "m.event_dt <= p.last"),
+    _regrain("day", "m.event_dt = p.last"),
+    _regrain("week", "m.event_dt BETWEEN p.week_start - 7 AND p.week_start - 1"),
+    _regrain("mtd", "m.event_dt BETWEEN date_trunc('month', p.last)::DATE AND p.last"),
+])

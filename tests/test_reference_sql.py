@@ -114,6 +114,7 @@ CASES = {
     "kpi_component_feed": (serving.kpi_component_feed_job, shows_sql.KPI_COMPONENT_FEED),
     "kpi_tiles": (serving.kpi_tiles_job, shows_sql.KPI_TILES),
     "demand_funnel_rollup": (demand.demand_funnel_rollup_job, demand_sql.DEMAND_FUNNEL_ROLLUP),
+    "regrain_components": (serving.regrain_components_job, shows_sql.REGRAIN_COMPONENTS),
     "kpi_trend_feed": (serving.kpi_trend_feed_job, shows_sql.KPI_TREND_FEED),
     "shipment_metrics_long": (shipment.shipment_plan, shipment_sql.SHIPMENT_METRICS_LONG),
     "shipment_rates": (shipment.shipment_rates_job, shipment_sql.SHIPMENT_RATES),
