@@ -178,3 +178,69 @@ x AS (
 ENTRY_TO_CTA = _same_day("Studio Entry", "entrants")
 
 IMPRESSION_TO_CTA = _same_day("Shows Page Impression", "viewers")
+
+
+def _pct(num: str, den: str, places: int = 1) -> str:
+    return (f"CASE WHEN ({den}) = 0 OR ({den}) IS NULL THEN NULL "
+            f"ELSE round((100.0 * ({num}) / ({den}))::DECIMAL(38,12), {places})::DOUBLE END")
+
+
+def _unknown(alias: str) -> str:
+    return ", ".join(f"COALESCE({alias}.{c.strip()}, 'Unknown') AS {c.strip()}" for c in DIMS.split(","))
+
+
+_LAST_WEEK = "(SELECT week_start - 7 FROM calendar_day WHERE day_age = 0)"
+_IN_LAST_WEEK = f"BETWEEN {_LAST_WEEK} AND {_LAST_WEEK} + 6"
+
+# The scorecard of the last complete retail week: the activation funnel of
+# sellers activated that week, and show and listing completion of that week,
+# grouped separately by the seller dimensions and lined up on them.
+SETUP_SCORECARD = f"""
+WITH act AS (
+    SELECT DISTINCT seller_id FROM seller_snapshot
+    WHERE report_dt = (SELECT max(report_dt) FROM seller_snapshot) AND is_test_user = 0
+      AND activated_studio = 1 AND studio_activated_ts IS NOT NULL
+      AND studio_activated_ts::DATE {_IN_LAST_WEEK}
+),
+lookup AS (
+    SELECT * EXCLUDE (rn) FROM (
+        SELECT *, TRY_CAST(trim(seller_id) AS BIGINT) AS sid,
+               row_number() OVER (PARTITION BY TRY_CAST(trim(seller_id) AS BIGINT)
+                                  ORDER BY starts_with(trim(seller_id), '0'), trim(seller_id)) AS rn
+        FROM seller_dim WHERE regexp_matches(trim(seller_id), '^[0-9]+$')
+    ) WHERE rn = 1
+),
+funnel AS (
+    SELECT {DIMS}, count(*) AS setup_started, count(f.seller_id) AS event_created,
+           count(*) FILTER (WHERE f.has_listing = 1) AS listing_ready,
+           count(*) FILTER (WHERE f.streamed_14d = 1) AS streamed_14d
+    FROM (SELECT a.seller_id, {_unknown('d')} FROM act a LEFT JOIN lookup d ON d.sid = a.seller_id) s
+    LEFT JOIN ({SELLER_FIRST_SHOW_FUNNEL}) f ON f.seller_id = s.seller_id
+    GROUP BY {DIMS}
+),
+ec AS (
+    SELECT {_unknown('r')}, sum(numerator) AS published_events, sum(denominator) AS cta_clicks
+    FROM ({COMPLETION_RATE_FACTS}) r
+    WHERE metric_name = 'event_completion' AND dt {_IN_LAST_WEEK}
+    GROUP BY ALL
+),
+la AS (
+    SELECT {_unknown('x')}, sum(total_listings) AS total_listings, sum(express_listings) AS express_listings
+    FROM ({LISTING_ADOPTION}) x
+    WHERE dt {_IN_LAST_WEEK}
+    GROUP BY ALL
+)
+SELECT {', '.join('f.' + c.strip() for c in DIMS.split(','))}, f.setup_started, f.listing_ready AS first_show_ready,
+       {_pct('f.listing_ready', 'f.setup_started')} AS setup_success_rate_pct,
+       {_pct('f.event_created', 'f.setup_started')} AS event_creation_rate_pct,
+       {_pct('f.listing_ready', 'f.setup_started')} AS listing_readiness_rate_pct,
+       {_pct('f.listing_ready', 'f.setup_started')} AS first_show_ready_rate_pct,
+       {_pct('f.streamed_14d', 'f.setup_started')} AS fourteen_day_first_show_rate_pct,
+       {_pct('ec.published_events', 'ec.cta_clicks')} AS event_completion_rate_pct,
+       {_pct('ec.cta_clicks - ec.published_events', 'ec.cta_clicks')} AS event_abandonment_rate_pct,
+       {_pct('la.express_listings', 'la.total_listings')} AS express_listing_adoption_pct,
+       la.total_listings::BIGINT AS total_listings, la.express_listings::BIGINT AS express_listings,
+       ec.cta_clicks::BIGINT AS cta_clicks, ec.published_events::BIGINT AS published_events
+FROM funnel f
+LEFT JOIN ec USING ({DIMS})
+LEFT JOIN la USING ({DIMS})"""

@@ -97,6 +97,7 @@ CASES = {
     "event_time_daily": (setup.event_time_daily_job, setup_sql.EVENT_TIME_DAILY),
     "listing_time_daily": (setup.listing_time_daily_job, setup_sql.LISTING_TIME_DAILY),
     "attribution_match_rate": (setup.attribution_match_rate_job, setup_sql.ATTRIBUTION_MATCH_RATE),
+    "setup_scorecard": (setup.setup_scorecard_job, setup_sql.SETUP_SCORECARD),
     "entry_to_cta": (setup.entry_to_cta_job, setup_sql.ENTRY_TO_CTA),
     "impression_to_cta": (setup.impression_to_cta_job, setup_sql.IMPRESSION_TO_CTA),
     "show_gmv_per_hour": (shows.gmv_per_hour_job, shows_sql.SHOW_GMV_PER_HOUR),
