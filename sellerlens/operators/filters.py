@@ -64,25 +64,40 @@ def in_ages(df: DataFrame, date_col: str, cal: DataFrame, unit: str, lo: int, hi
     return df.join(F.broadcast(days), F.col(date_col) == F.col("__d"), "left_semi")
 
 
-def in_period(df: DataFrame, date_col: str, grain: str, as_of: date,
-              start: date | None = None, end: date | None = None, lag: int = 0) -> DataFrame:
-    """Apply a period choice: ``all``, ``day`` (as_of - lag), ``week`` (the last complete
-    retail week), ``mtd`` (month to date up to as_of - lag) or ``range`` (start..end)."""
+def period_bounds(grain: str, as_of: date, start: date | None = None, end: date | None = None,
+                  lag: int = 0) -> tuple[date | None, date]:
+    """First day (None when open) and last day of a period choice: ``all``, ``day``
+    (as_of - lag), ``week`` (the last complete retail week), ``mtd`` (month to date up
+    to as_of - lag) or ``range`` (start..end)."""
     last = as_of - timedelta(days=lag)
     if grain == "all":
-        return df.where(F.col(date_col) <= F.lit(last))
+        return None, last
     if grain == "day":
-        return on_day(df, date_col, last)
+        return last, last
     if grain == "week":
         ws = retail_period(last)["week_start"] - timedelta(days=7)
-        return df.where(F.col(date_col).between(F.lit(ws), F.lit(ws + timedelta(days=6))))
+        return ws, ws + timedelta(days=6)
     if grain == "mtd":
-        return df.where(F.col(date_col).between(F.lit(last.replace(day=1)), F.lit(last)))
+        return last.replace(day=1), last
     if grain == "range":
-        return df.where(F.col(date_col).between(F.lit(start), F.lit(end)))
+        return start, end
     raise ValueError(f"unknown period {grain!r}")
 
 
+def period_condition(date_col: str, grain: str, as_of: date, start: date | None = None,
+                     end: date | None = None, lag: int = 0) -> Column:
+    """The date test of a period choice, with literal bounds (see ``period_bounds``)."""
+    lo, hi = period_bounds(grain, as_of, start, end, lag)
+    d = F.col(date_col)
+    return d <= F.lit(hi) if lo is None else d.between(F.lit(lo), F.lit(hi))
+
+
+def in_period(df: DataFrame, date_col: str, grain: str, as_of: date,
+              start: date | None = None, end: date | None = None, lag: int = 0) -> DataFrame:
+    """Apply a period choice (see ``period_bounds``)."""
+    return df.where(period_condition(date_col, grain, as_of, start, end, lag))
+
+
 def slice_by(df: DataFrame, **values) -> DataFrame:
     """Equality filter on any columns; an omitted column means all its values.
 

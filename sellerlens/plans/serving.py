@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from sellerlens.config import DAILY, DIMS, MONTHLY, OVERALL, WEEKLY
 from sellerlens.functions.ratios import pct, ratio
-from sellerlens.operators.filters import in_period, slice_by, trailing
+from sellerlens.operators.filters import in_period, period_condition, slice_by, trailing
 from sellerlens.operators.grains import distinct_flag_counts
 from sellerlens.operators.joins import seller_lookup, with_dims
 from sellerlens.plans.common import context
@@ -181,6 +181,21 @@ def regrain(daily: DataFrame, grain: str, as_of: date, by: Sequence[str] = (), l
                     *[pct(n, d, 2, scale=s).alias(name) for name, n, d, s in rates])
 
 
+def regrain_periods(daily: DataFrame, grains: Sequence[str], as_of: date, by: Sequence[str] = (), lag: int = 0,
+                    rates=REGRAIN_RATES) -> DataFrame:
+    """``regrain`` for several periods in one pass.
+
+    Each daily row is tagged with every period it falls in and one
+    aggregation by (period, ``by``) sums the components, so the daily input is
+    read and shuffled once whatever the number of periods; nothing is cached.
+    """
+    tags = [F.when(period_condition("dt", g, as_of, lag=lag), F.lit(g)) for g in grains]
+    tagged = daily.withColumn("grain", F.explode(F.filter(F.array(*tags), lambda x: x.isNotNull())))
+    parts = sorted({p for _, n, d, _ in rates for p in (n, d)})
+    a = tagged.groupBy("grain", *by).agg(*[F.sum(p).alias(p) for p in parts])
+    return a.select("grain", *by, *parts, *[pct(n, d, 2, scale=s).alias(name) for name, n, d, s in rates])
+
+
 # Job forms --------------------------------------------------------------------
 
 def component_feed_plan(spark: SparkSession, tables_dir: str, as_of: date | None = None) -> DataFrame:
@@ -213,9 +228,5 @@ def regrain_components_job(spark: SparkSession, tables_dir: str, as_of: date | N
     """Daily components re-aggregated to all time, the latest day, the last complete retail
     week and month to date, with the rates recomputed at each grain."""
     t, cfg = context(spark, tables_dir, as_of)
-    daily = daily_components(t.show_metrics, seller_lookup(t.seller_dim, DIMS)).cache()
-    out = None
-    for grain in ("all", "day", "week", "mtd"):
-        g = regrain(daily, grain, cfg.as_of, by, lag=cfg.lag_days)
-        out = g if out is None else out.unionByName(g)
-    return out
+    daily = daily_components(t.show_metrics, seller_lookup(t.seller_dim, DIMS))
+    return regrain_periods(daily, ("all", "day", "week", "mtd"), cfg.as_of, by, lag=cfg.lag_days)
