@@ -84,7 +84,7 @@ def resolve_user(clicks: DataFrame, sessions: DataFrame) -> DataFrame:
 
 
 def last_before(outcomes: DataFrame, clicks: DataFrame, by: str, ts: str, click_ts: str,
-                out: str = "last_click_ts", bucket: str = "hour") -> DataFrame:
+                out: str = "last_click_ts", bucket: str = "minute") -> DataFrame:
     """For each outcome, the latest click of the same ``by`` strictly before ``ts``.
 
     An as-of join done in two bounded steps instead of a quadratic
@@ -98,12 +98,15 @@ def last_before(outcomes: DataFrame, clicks: DataFrame, by: str, ts: str, click_
        bucket, not per click, so a seller with a third of all clicks still
        spreads its rows over many (key, bucket) partitions in step 1.
 
+    Minute buckets keep step 1's sorts small even for such a seller, while
+    step 2 holds at most one row per minute of the covered time span.
+
     Both steps read the output of the step-1 window, which is already
     partitioned by (key, bucket), so the clicks are computed and shuffled once.
     The answer is the later of the two. NULL keys never match; one click may
     serve many outcomes. Returns ``outcomes`` with ``out`` added.
     """
-    unit = {"hour": "hour", "day": "day"}[bucket]
+    unit = {"minute": "minute", "hour": "hour", "day": "day"}[bucket]
     o = outcomes.withColumn("__b", F.date_trunc(unit, F.col(ts)))
     c = (clicks.where(F.col(by).isNotNull() & F.col(click_ts).isNotNull())
          .select(F.col(by).alias(by), F.col(click_ts).alias("__cts"))
