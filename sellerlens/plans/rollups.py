@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from sellerlens.config import DIMS
 from sellerlens.functions.ratios import count_where, quantile, ratio, round_half_up
 from sellerlens.operators.filters import fill_dims, slice_by
-from sellerlens.operators.grains import label_grains, overall_only
+from sellerlens.operators.grains import GRAINS, label_grains, overall_only
 from sellerlens.operators.joins import align, seller_lookup, with_dims
 from sellerlens.plans.store import Store
 from sellerlens.session import storage_root
@@ -28,9 +28,10 @@ from sellerlens.sources.snapshot import snapshot_latest
 KEYS = ("timeframe", "label", *DIMS)
 
 
-def _prepare(df: DataFrame, date_col: str, cal: DataFrame, since: date | None, dims=DIMS) -> DataFrame:
+def _prepare(df: DataFrame, date_col: str, cal: DataFrame, since: date | None, dims=DIMS,
+             grains: Sequence[str] = GRAINS) -> DataFrame:
     f = df if since is None else df.where(F.col(date_col) >= F.lit(since))
-    return label_grains(fill_dims(f, dims), date_col, cal)
+    return label_grains(fill_dims(f, dims), date_col, cal, grains)
 
 
 def _gap_stats(df: DataFrame, prefix: str, cond=None) -> list:
@@ -39,11 +40,12 @@ def _gap_stats(df: DataFrame, prefix: str, cond=None) -> list:
             *[overall_only(quantile(g, q)).alias(f"{prefix}_p{int(q * 100)}") for q in (0.5, 0.75, 0.9)]]
 
 
-def event_rollup(rate_facts: DataFrame, time_facts: DataFrame, cal: DataFrame, since: date | None = None) -> DataFrame:
+def event_rollup(rate_facts: DataFrame, time_facts: DataFrame, cal: DataFrame, since: date | None = None,
+                 grains: Sequence[str] = GRAINS) -> DataFrame:
     """Show-setup measures at four grains: shows published, create clicks, sellers who
     started and who succeeded, listings started and completed (all 0 when absent), and
     from non-negative show gaps: row counts, mean and Overall p50/p75/p90."""
-    rf = _prepare(rate_facts, "dt", cal, since)
+    rf = _prepare(rate_facts, "dt", cal, since, grains=grains)
     ev = F.col("metric_name") == "event_completion"
     ls = F.col("metric_name") == "listing_completion"
     components = {
@@ -64,7 +66,7 @@ def event_rollup(rate_facts: DataFrame, time_facts: DataFrame, cal: DataFrame, s
         *[F.sum(k).cast("long").alias(k) for k in components],
         *[F.coalesce(F.sum(F.when(known, F.col(k))), F.lit(0)).cast("long").alias(k) for k in flags])
     tf = time_facts.where((F.col("metric_name") == "event_completion_time") & (F.col("gap_minutes") >= 0))
-    times = _prepare(tf, "dt", cal, since).groupBy(*KEYS).agg(
+    times = _prepare(tf, "dt", cal, since, grains=grains).groupBy(*KEYS).agg(
         F.count("*").alias("event_time_total_rows"), F.count("gap_minutes").alias("event_time_matched_rows"),
         *_gap_stats(tf, "event_completion"))
     zero = ["published_events", "cta_clicks", "seller_setup_started", "seller_setup_success",
@@ -72,11 +74,12 @@ def event_rollup(rate_facts: DataFrame, time_facts: DataFrame, cal: DataFrame, s
     return align(rate, times, list(KEYS), "full", zero=zero)
 
 
-def listing_rollup(adoption: DataFrame, time_facts: DataFrame, cal: DataFrame, since: date | None = None) -> DataFrame:
+def listing_rollup(adoption: DataFrame, time_facts: DataFrame, cal: DataFrame, since: date | None = None,
+                   grains: Sequence[str] = GRAINS) -> DataFrame:
     """Listing measures at four grains: total, express and case-break listings and shows
     with listings (0 when absent), and from non-negative listing gaps: row counts, and
     mean and Overall p50/p75/p90 for express and for standard listings."""
-    ad = _prepare(adoption, "dt", cal, since)
+    ad = _prepare(adoption, "dt", cal, since, grains=grains)
     counts = ("total_listings", "express_listings", "case_break_listings")
     # One pass: per (key, show) partial sums, then per key the sums and the shows.
     per_show = ad.groupBy(*KEYS, "event_id").agg(*[F.sum(c).alias(c) for c in counts])
@@ -84,7 +87,7 @@ def listing_rollup(adoption: DataFrame, time_facts: DataFrame, cal: DataFrame, s
                                        F.count("event_id").alias("event_count"))
     tf = time_facts.where((F.col("metric_name") == "listing_completion_time") & (F.col("gap_minutes") >= 0))
     x = F.col("is_express") == 1
-    times = _prepare(tf, "dt", cal, since).groupBy(*KEYS).agg(
+    times = _prepare(tf, "dt", cal, since, grains=grains).groupBy(*KEYS).agg(
         F.count("*").alias("listing_time_total_rows"), F.count("gap_minutes").alias("listing_time_matched_rows"),
         *_gap_stats(tf, "express_listing", x), *_gap_stats(tf, "standard_listing", ~x))
     zero = ["total_listings", "express_listings", "case_break_listings", "event_count"]
@@ -92,7 +95,8 @@ def listing_rollup(adoption: DataFrame, time_facts: DataFrame, cal: DataFrame, s
 
 
 def activation_rollup(latest: DataFrame, first_show: DataFrame, lookup: DataFrame, cal: DataFrame,
-                      since: date | None = None, dims: Sequence[str] = DIMS) -> DataFrame:
+                      since: date | None = None, dims: Sequence[str] = DIMS,
+                      grains: Sequence[str] = GRAINS) -> DataFrame:
     """By activation cohort grain and seller dimensions: sellers activated, published,
     with a listing, show-ready (the same test as listing) and streamed within 14 days.
 
@@ -105,7 +109,7 @@ def activation_rollup(latest: DataFrame, first_show: DataFrame, lookup: DataFram
         base = base.where(F.col("activated_dt") >= F.lit(since))
     fs = first_show.select("seller_id", F.lit(1).alias("pub"), "has_listing", "streamed_14d")
     d = with_dims(base.join(fs, "seller_id", "left"), lookup, attrs=dims, unknown="Unknown")
-    out = label_grains(d, "activated_dt", cal).groupBy("timeframe", "label", *dims).agg(
+    out = label_grains(d, "activated_dt", cal, grains).groupBy("timeframe", "label", *dims).agg(
         F.count("*").alias("activated"), F.count("pub").alias("published"),
         count_where(F.col("has_listing") == 1).alias("with_listing"),
         count_where(F.col("has_listing") == 1).alias("show_ready"),
@@ -119,44 +123,45 @@ def setup_rates(event_table: DataFrame, listing_table: DataFrame, activation_tab
 
     The three tables have different populations and dates, so each is sliced
     and summed on its own and the results are stacked as (source, metric) rows.
+    Each table is aggregated once for all of its rates, so it is read (or
+    computed) once.
     """
-    def part(df, metric, num, den):
+    def parts(df, metrics):
+        cols = sorted({c for _, n, d in metrics for c in (n, d)})
         s = slice_by(df.where(F.col("timeframe") == timeframe), **dims)
-        a = s.groupBy("timeframe", *by).agg(F.sum(num).cast("double").alias("numerator"),
-                                            F.sum(den).cast("double").alias("denominator"))
-        return a.select("timeframe", *by, F.lit(metric).alias("metric_name"), "numerator", "denominator",
-                        ratio("numerator", "denominator").alias("rate"))
-
-    parts = [part(event_table, "event_completion_rate", "published_events", "cta_clicks"),
-             part(event_table, "listing_completion_rate", "listings_completed", "listings_started"),
-             part(listing_table, "listings_per_show", "total_listings", "event_count"),
-             part(listing_table, "express_listing_share", "express_listings", "total_listings"),
-             part(activation_table, "activation_to_published", "published", "activated"),
-             part(activation_table, "activation_to_listing", "with_listing", "activated"),
-             part(activation_table, "activation_to_streamed_14d", "streamed_14d", "activated")]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        a = s.groupBy("timeframe", *by).agg(*[F.sum(c).cast("double").alias(c) for c in cols])
+        rows = F.array(*[F.struct(F.lit(m).alias("metric_name"), F.col(n).alias("numerator"),
+                                  F.col(d).alias("denominator")) for m, n, d in metrics])
+        long = a.select("timeframe", *by, F.inline(rows))
+        return long.withColumn("rate", ratio("numerator", "denominator"))
+
+    out = parts(event_table, [("event_completion_rate", "published_events", "cta_clicks"),
+                              ("listing_completion_rate", "listings_completed", "listings_started")])
+    out = out.unionByName(parts(listing_table, [("listings_per_show", "total_listings", "event_count"),
+                                                ("express_listing_share", "express_listings", "total_listings")]))
+    return out.unionByName(parts(activation_table, [("activation_to_published", "published", "activated"),
+                                                    ("activation_to_listing", "with_listing", "activated"),
+                                                    ("activation_to_streamed_14d", "streamed_14d", "activated")]))
 
 
 # Job forms --------------------------------------------------------------------
 
 class _Rollups:
-    def __init__(self, spark, tables_dir, as_of, since):
+    def __init__(self, spark, tables_dir, as_of, since, grains: Sequence[str] = GRAINS):
         self.s = Store(spark, tables_dir, as_of)
         self.cal = calendar(self.s.t, self.s.cfg.as_of)
         self.since = since
+        self.grains = grains
 
     def event(self):
-        return event_rollup(self.s.rate_facts(), self.s.time_facts(), self.cal, self.since)
+        return event_rollup(self.s.rate_facts(), self.s.time_facts(), self.cal, self.since, self.grains)
 
     def listing(self):
-        return listing_rollup(self.s.adoption(), self.s.time_facts(), self.cal, self.since)
+        return listing_rollup(self.s.adoption(), self.s.time_facts(), self.cal, self.since, self.grains)
 
     def activation(self):
         return activation_rollup(snapshot_latest(self.s.t.seller_snapshot), self.s.first_show(),
-                                 seller_lookup(self.s.t.seller_dim, DIMS), self.cal, self.since)
+                                 seller_lookup(self.s.t.seller_dim, DIMS), self.cal, self.since, grains=self.grains)
 
 
 def _refresh(spark, df, name, target):
@@ -181,14 +186,11 @@ def activation_funnel_rollup_job(spark, tables_dir, as_of=None, since=None, targ
 
 
 def setup_rollup_rates_job(spark, tables_dir, as_of=None, since=None, timeframe: str = "Overall", **dims):
-    """Setup rates from the three rollups, each from its own table.
+    """Setup rates of one grain, each from its own rollup.
 
-    The rollup tables are refreshed first and the rates read them back, as a
-    dashboard reads the published tables: each rollup is computed once, and
-    the seven rate parts scan small written tables instead of re-deriving the
-    store from the click log.
+    The three rollups are built as plans for the requested grain only (a
+    rate never needs the other grains) and each is aggregated once for all of
+    its rates; nothing is written.
     """
-    event = event_metrics_rollup_job(spark, tables_dir, as_of, since)
-    listing = listing_metrics_rollup_job(spark, tables_dir, as_of, since)
-    activation = activation_funnel_rollup_job(spark, tables_dir, as_of, since)
-    return setup_rates(event, listing, activation, timeframe, **dims)
+    r = _Rollups(spark, tables_dir, as_of, since, grains=(timeframe,))
+    return setup_rates(r.event(), r.listing(), r.activation(), timeframe, **dims)
