@@ -40,11 +40,10 @@ def _gap_stats(df: DataFrame, prefix: str, cond=None) -> list:
             *[overall_only(quantile(g, q)).alias(f"{prefix}_p{int(q * 100)}") for q in (0.5, 0.75, 0.9)]]
 
 
-def event_rollup(rate_facts: DataFrame, time_facts: DataFrame, cal: DataFrame, since: date | None = None,
-                 grains: Sequence[str] = GRAINS) -> DataFrame:
-    """Show-setup measures at four grains: shows published, create clicks, sellers who
-    started and who succeeded, listings started and completed (all 0 when absent), and
-    from non-negative show gaps: row counts, mean and Overall p50/p75/p90."""
+def event_counts_rollup(rate_facts: DataFrame, cal: DataFrame, since: date | None = None,
+                        grains: Sequence[str] = GRAINS) -> DataFrame:
+    """The count part of the show-setup table: shows published, create clicks, sellers who
+    started and who succeeded, listings started and completed."""
     rf = _prepare(rate_facts, "dt", cal, since, grains=grains)
     ev = F.col("metric_name") == "event_completion"
     ls = F.col("metric_name") == "listing_completion"
@@ -62,9 +61,16 @@ def event_rollup(rate_facts: DataFrame, time_facts: DataFrame, cal: DataFrame, s
         *[F.sum(v).alias(k) for k, v in components.items()],
         *[F.max(F.coalesce(v, F.lit(False)).cast("int")).alias(k) for k, v in flags.items()])
     known = F.col("seller_id").isNotNull()
-    rate = per_seller.groupBy(*KEYS).agg(
+    return per_seller.groupBy(*KEYS).agg(
         *[F.sum(k).cast("long").alias(k) for k in components],
         *[F.coalesce(F.sum(F.when(known, F.col(k))), F.lit(0)).cast("long").alias(k) for k in flags])
+
+
+def event_rollup(rate_facts: DataFrame, time_facts: DataFrame, cal: DataFrame, since: date | None = None,
+                 grains: Sequence[str] = GRAINS) -> DataFrame:
+    """Show-setup measures at four grains: the counts of ``event_counts_rollup`` (0 when
+    absent), and from non-negative show gaps: row counts, mean and Overall p50/p75/p90."""
+    rate = event_counts_rollup(rate_facts, cal, since, grains)
     tf = time_facts.where((F.col("metric_name") == "event_completion_time") & (F.col("gap_minutes") >= 0))
     times = _prepare(tf, "dt", cal, since, grains=grains).groupBy(*KEYS).agg(
         F.count("*").alias("event_time_total_rows"), F.count("gap_minutes").alias("event_time_matched_rows"),
@@ -74,17 +80,24 @@ def event_rollup(rate_facts: DataFrame, time_facts: DataFrame, cal: DataFrame, s
     return align(rate, times, list(KEYS), "full", zero=zero)
 
 
-def listing_rollup(adoption: DataFrame, time_facts: DataFrame, cal: DataFrame, since: date | None = None,
-                   grains: Sequence[str] = GRAINS) -> DataFrame:
-    """Listing measures at four grains: total, express and case-break listings and shows
-    with listings (0 when absent), and from non-negative listing gaps: row counts, and
-    mean and Overall p50/p75/p90 for express and for standard listings."""
+def listing_counts_rollup(adoption: DataFrame, cal: DataFrame, since: date | None = None,
+                          grains: Sequence[str] = GRAINS) -> DataFrame:
+    """The count part of the listing table: total, express and case-break listings and
+    shows with listings."""
     ad = _prepare(adoption, "dt", cal, since, grains=grains)
     counts = ("total_listings", "express_listings", "case_break_listings")
     # One pass: per (key, show) partial sums, then per key the sums and the shows.
     per_show = ad.groupBy(*KEYS, "event_id").agg(*[F.sum(c).alias(c) for c in counts])
-    left = per_show.groupBy(*KEYS).agg(*[F.sum(c).cast("long").alias(c) for c in counts],
+    return per_show.groupBy(*KEYS).agg(*[F.sum(c).cast("long").alias(c) for c in counts],
                                        F.count("event_id").alias("event_count"))
+
+
+def listing_rollup(adoption: DataFrame, time_facts: DataFrame, cal: DataFrame, since: date | None = None,
+                   grains: Sequence[str] = GRAINS) -> DataFrame:
+    """Listing measures at four grains: the counts of ``listing_counts_rollup`` (0 when
+    absent), and from non-negative listing gaps: row counts, and mean and Overall
+    p50/p75/p90 for express and for standard listings."""
+    left = listing_counts_rollup(adoption, cal, since, grains)
     tf = time_facts.where((F.col("metric_name") == "listing_completion_time") & (F.col("gap_minutes") >= 0))
     x = F.col("is_express") == 1
     times = _prepare(tf, "dt", cal, since, grains=grains).groupBy(*KEYS).agg(
@@ -188,9 +201,14 @@ def activation_funnel_rollup_job(spark, tables_dir, as_of=None, since=None, targ
 def setup_rollup_rates_job(spark, tables_dir, as_of=None, since=None, timeframe: str = "Overall", **dims):
     """Setup rates of one grain, each from its own rollup.
 
-    The three rollups are built as plans for the requested grain only (a
-    rate never needs the other grains) and each is aggregated once for all of
-    its rates; nothing is written.
+    The rollups are built as plans for the requested grain only (a rate never
+    needs the other grains), and each is aggregated once for all of its rates;
+    nothing is written. The rates read only the count parts of the show-setup
+    and listing tables: every key of their timing parts also has counts (both
+    come from the same shows and items, the timings from a subset), so the
+    timing facts and their as-of joins are not needed.
     """
     r = _Rollups(spark, tables_dir, as_of, since, grains=(timeframe,))
-    return setup_rates(r.event(), r.listing(), r.activation(), timeframe, **dims)
+    event = event_counts_rollup(r.s.rate_facts(), r.cal, since, r.grains)
+    listing = listing_counts_rollup(r.s.adoption(), r.cal, since, r.grains)
+    return setup_rates(event, listing, r.activation(), timeframe, **dims)
