@@ -53,6 +53,12 @@ def rollup_grains(df: DataFrame, date_col: str, cal: DataFrame, dims: Sequence[s
     return labelled.groupBy("timeframe", "label", *dims).agg(*measures)
 
 
+def grains_for(timeframe: str) -> tuple[str, ...]:
+    """The grains a report of one timeframe needs: that grain alone when it is one of
+    the four (a rate of one grain never needs the others), else all of them."""
+    return (timeframe,) if timeframe in GRAINS else tuple(GRAINS)
+
+
 def overall_only(agg: Column) -> Column:
     """An aggregate that is emitted at the Overall grain only (NULL elsewhere).
 

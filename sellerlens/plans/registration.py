@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from sellerlens.config import DIMS
 from sellerlens.functions.ratios import count_where, pct, quantile, ratio
 from sellerlens.operators.filters import slice_by
-from sellerlens.operators.grains import rollup_grains
+from sellerlens.operators.grains import GRAINS, grains_for, rollup_grains
 from sellerlens.operators.joins import seller_lookup, with_dims
 from sellerlens.plans.common import context
 from sellerlens.session import storage_root
@@ -129,7 +129,8 @@ def seller_status(snap: DataFrame) -> DataFrame:
 FUNNEL_STEPS = ("accounts", "activated", "first_event", "first_listing", "first_broadcast")
 
 
-def funnel_rollup(latest: DataFrame, lookup: DataFrame, cal: DataFrame, dims: Sequence[str] = DIMS) -> DataFrame:
+def funnel_rollup(latest: DataFrame, lookup: DataFrame, cal: DataFrame, dims: Sequence[str] = DIMS,
+                  grains: Sequence[str] = GRAINS) -> DataFrame:
     """By account-creation cohort grain and seller dimensions: the registration funnel.
 
     ``latest`` is the newest snapshot, one row per seller. Steps after
@@ -150,7 +151,7 @@ def funnel_rollup(latest: DataFrame, lookup: DataFrame, cal: DataFrame, dims: Se
         count_where(act & _nn("first_listing_created_ts")).alias("first_listing"),
         count_where(act & (F.col("n_first_show") == 1)).alias("first_broadcast"),
     ]
-    out = rollup_grains(base, "cohort_dt", cal, dims, measures)
+    out = rollup_grains(base, "cohort_dt", cal, dims, measures, grains)
     return out.withColumns({"shipping_policy": F.lit(0).cast("long"), "tutorial": F.lit(0).cast("long")})
 
 
@@ -206,11 +207,12 @@ def manual_review_rate_job(spark: SparkSession, tables_dir: str, programs: Seque
     return manual_review_rate(TableSet(spark, tables_dir).seller_applications, programs)
 
 
-def funnel_rollup_plan(spark: SparkSession, tables_dir: str, as_of: date | None = None) -> DataFrame:
+def funnel_rollup_plan(spark: SparkSession, tables_dir: str, as_of: date | None = None,
+                       grains: Sequence[str] = GRAINS) -> DataFrame:
     """The funnel rollup as a lazy plan over the input tables (no write)."""
     t, cfg = context(spark, tables_dir, as_of)
     latest = snapshot_latest(t.seller_snapshot).dropDuplicates(["seller_id"])
-    return funnel_rollup(latest, seller_lookup(t.seller_dim, DIMS), calendar(t, cfg.as_of))
+    return funnel_rollup(latest, seller_lookup(t.seller_dim, DIMS), calendar(t, cfg.as_of), grains=grains)
 
 
 def funnel_rollup_job(spark: SparkSession, tables_dir: str, as_of: date | None = None,
@@ -222,7 +224,8 @@ def funnel_rollup_job(spark: SparkSession, tables_dir: str, as_of: date | None =
 
 def rollup_rates_job(spark: SparkSession, tables_dir: str, as_of: date | None = None,
                      timeframe: str = "Overall", **dims) -> DataFrame:
-    return rollup_rates(funnel_rollup_plan(spark, tables_dir, as_of), timeframe, **dims)
+    """Funnel fractions of one timeframe; only that grain of the rollup is built."""
+    return rollup_rates(funnel_rollup_plan(spark, tables_dir, as_of, grains_for(timeframe)), timeframe, **dims)
 
 
 def monotonicity_check_job(spark: SparkSession, tables_dir: str, as_of: date | None = None) -> DataFrame:

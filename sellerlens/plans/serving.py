@@ -76,9 +76,10 @@ def _label_periods(shows: DataFrame, periods: dict) -> DataFrame:
 
 
 def component_feed(shows: DataFrame, lookup: DataFrame, as_of: date, lag: int = 2,
-                   dims: Sequence[str] = DIMS) -> DataFrame:
-    """Twenty-eight additive components per (timeframe, label, seller dimensions)."""
-    periods = feed_periods(as_of, lag)
+                   dims: Sequence[str] = DIMS, timeframes: Sequence[str] | None = None) -> DataFrame:
+    """Twenty-eight additive components per (timeframe, label, seller dimensions),
+    for all four periods or only the ``timeframes`` given."""
+    periods = {tf: p for tf, p in feed_periods(as_of, lag).items() if timeframes is None or tf in timeframes}
     s = shows.where(F.col("event_dt") <= F.lit(as_of - timedelta(days=lag)))
     base = _label_periods(with_dims(s, lookup, attrs=dims, unknown="Unknown"), periods)
     keys = ["timeframe", "label", *dims]
@@ -198,9 +199,11 @@ def regrain_periods(daily: DataFrame, grains: Sequence[str], as_of: date, by: Se
 
 # Job forms --------------------------------------------------------------------
 
-def component_feed_plan(spark: SparkSession, tables_dir: str, as_of: date | None = None) -> DataFrame:
+def component_feed_plan(spark: SparkSession, tables_dir: str, as_of: date | None = None,
+                        timeframes: Sequence[str] | None = None) -> DataFrame:
     t, cfg = context(spark, tables_dir, as_of)
-    return component_feed(t.show_metrics, seller_lookup(t.seller_dim, DIMS), cfg.as_of, cfg.lag_days)
+    return component_feed(t.show_metrics, seller_lookup(t.seller_dim, DIMS), cfg.as_of, cfg.lag_days,
+                          timeframes=timeframes)
 
 
 def kpi_component_feed_job(spark: SparkSession, tables_dir: str, as_of: date | None = None,
@@ -212,7 +215,8 @@ def kpi_component_feed_job(spark: SparkSession, tables_dir: str, as_of: date | N
 
 def kpi_tiles_job(spark: SparkSession, tables_dir: str, as_of: date | None = None, timeframe: str = OVERALL,
                   **dims) -> DataFrame:
-    return kpi_tiles(component_feed_plan(spark, tables_dir, as_of), timeframe, **dims)
+    """The KPI tiles of one timeframe; only that period of the feed is built."""
+    return kpi_tiles(component_feed_plan(spark, tables_dir, as_of, timeframes=(timeframe,)), timeframe, **dims)
 
 
 def kpi_trend_feed_job(spark: SparkSession, tables_dir: str, as_of: date | None = None,

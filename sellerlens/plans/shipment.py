@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from sellerlens.config import DIMS
 from sellerlens.functions.ratios import ratio
 from sellerlens.operators.filters import slice_by
-from sellerlens.operators.grains import label_grains
+from sellerlens.operators.grains import GRAINS, grains_for, label_grains
 from sellerlens.operators.joins import seller_lookup, with_dims
 from sellerlens.operators.reshape import lengthen
 from sellerlens.plans.common import context
@@ -39,7 +39,8 @@ SHIPMENT_METRICS = (
 )
 
 
-def shipment_long(latest: DataFrame, lookup: DataFrame, cal: DataFrame, dims: Sequence[str] = DIMS) -> DataFrame:
+def shipment_long(latest: DataFrame, lookup: DataFrame, cal: DataFrame, dims: Sequence[str] = DIMS,
+                  grains: Sequence[str] = GRAINS) -> DataFrame:
     """One row per seller, grain and metric with its numerator and denominator (doubles).
 
     One unpivot and one grain explode over the snapshot: no union of per-metric
@@ -49,7 +50,7 @@ def shipment_long(latest: DataFrame, lookup: DataFrame, cal: DataFrame, dims: Se
                      attrs=dims, unknown="Unknown")
     pairs = {m: (F.col(n), F.col(d)) for m, n, d in SHIPMENT_METRICS}
     long = lengthen(base, ["seller_id", "cohort_dt", *dims], pairs)
-    grained = label_grains(long, "cohort_dt", cal)
+    grained = label_grains(long, "cohort_dt", cal, grains)
     return grained.select("seller_id", "timeframe", "label", "metric_name", "numerator", "denominator", *dims)
 
 
@@ -61,10 +62,11 @@ def shipment_rates(long: DataFrame, timeframe: str = "Overall", **dims) -> DataF
     return a.withColumn("rate", ratio("numerator", "denominator"))
 
 
-def shipment_plan(spark: SparkSession, tables_dir: str, as_of: date | None = None) -> DataFrame:
+def shipment_plan(spark: SparkSession, tables_dir: str, as_of: date | None = None,
+                  grains: Sequence[str] = GRAINS) -> DataFrame:
     t, cfg = context(spark, tables_dir, as_of)
     latest = snapshot_latest(t.seller_snapshot).dropDuplicates(["seller_id"])
-    return shipment_long(latest, seller_lookup(t.seller_dim, DIMS), calendar(t, cfg.as_of))
+    return shipment_long(latest, seller_lookup(t.seller_dim, DIMS), calendar(t, cfg.as_of), grains=grains)
 
 
 def shipment_metrics_long_job(spark: SparkSession, tables_dir: str, as_of: date | None = None,
@@ -77,4 +79,4 @@ def shipment_metrics_long_job(spark: SparkSession, tables_dir: str, as_of: date
 def shipment_rates_job(spark: SparkSession, tables_dir: str, as_of: date | None = None,
                        timeframe: str = "Overall", **dims) -> DataFrame:
     """The seven shipment rates for one timeframe and any dimension slice."""
-    return shipment_rates(shipment_plan(spark, tables_dir, as_of), timeframe, **dims)
+    return shipment_rates(shipment_plan(spark, tables_dir, as_of, grains_for(timeframe)), timeframe, **dims)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from sellerlens.config import DIMS
 from sellerlens.functions.ratios import count_where, distinct_where, pct, quantile, round_half_up
 from sellerlens.operators.filters import on_day, slice_by, trailing
-from sellerlens.operators.grains import distinct_flag_counts, label_grains, overall_only
+from sellerlens.operators.grains import GRAINS, distinct_flag_counts, grains_for, label_grains, overall_only
 from sellerlens.operators.joins import seller_lookup, with_dims
 from sellerlens.plans.common import context
 
@@ -361,7 +361,7 @@ def rollup_order() -> list[str]:
 
 
 def show_rollup(shows: DataFrame, lookup: DataFrame, cal: DataFrame, since: date | None = None,
-                dims: Sequence[str] = DIMS) -> DataFrame:
+                dims: Sequence[str] = DIMS, grains: Sequence[str] = GRAINS) -> DataFrame:
     """Fifty-four show measures by (timeframe, label, seller dimensions) at all four grains.
 
     Sums and means come from one aggregation of the grain-labelled rows; the
@@ -371,7 +371,7 @@ def show_rollup(shows: DataFrame, lookup: DataFrame, cal: DataFrame, since: date
     """
     s = shows if since is None else shows.where(F.col("event_dt") >= F.lit(since))
     base = with_dims(s, lookup, attrs=dims, unknown="Unknown")
-    labelled = label_grains(base, "event_dt", cal)
+    labelled = label_grains(base, "event_dt", cal, grains)
     keys = ["timeframe", "label", *dims]
     main = labelled.groupBy(*keys).agg(
         *[F.sum(c).alias(n) for n, c in SHOW_SUMS.items()],
@@ -440,10 +440,11 @@ def daily_trend_job(spark: SparkSession, tables_dir: str, as_of: date | None = N
 
 
 def show_rollup_plan(spark: SparkSession, tables_dir: str, as_of: date | None = None,
-                     since: date | None = None) -> DataFrame:
+                     since: date | None = None, grains: Sequence[str] = GRAINS) -> DataFrame:
     from sellerlens.sources.calendar import calendar
     t, cfg = context(spark, tables_dir, as_of)
-    return show_rollup(t.show_metrics, seller_lookup(t.seller_dim, DIMS), calendar(t, cfg.as_of), since)
+    return show_rollup(t.show_metrics, seller_lookup(t.seller_dim, DIMS), calendar(t, cfg.as_of), since,
+                       grains=grains)
 
 
 def show_rollup_job(spark: SparkSession, tables_dir: str, as_of: date | None = None, since: date | None = None,
@@ -457,7 +458,8 @@ def show_rollup_job(spark: SparkSession, tables_dir: str, as_of: date | None = N
 
 def rollup_rates_job(spark: SparkSession, tables_dir: str, as_of: date | None = None,
                      timeframe: str = "Overall", **dims) -> DataFrame:
-    return rollup_rates(show_rollup_plan(spark, tables_dir, as_of), timeframe, **dims)
+    """Ten show rates of one timeframe; only that grain of the rollup is built."""
+    return rollup_rates(show_rollup_plan(spark, tables_dir, as_of, grains=grains_for(timeframe)), timeframe, **dims)
 
 
 def trend_window(as_of: date, lag: int = 2, back: int = 32) -> tuple[date, date]:

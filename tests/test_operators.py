@@ -136,3 +136,20 @@ def test_regrain_periods_equals_one_pass_per_period(spark):
     assert sorted(map(tuple, got.collect()), key=key) == sorted(map(tuple, want.select(*got.columns).collect()),
                                                                  key=key)
     assert period_bounds("week", as_of, lag=2) == (date(2026, 3, 8), date(2026, 3, 14))
+
+
+def test_rates_of_one_grain_equal_rates_of_the_full_tables(spark, tables_dir):
+    from sellerlens.plans import registration, serving, shipment, shows
+
+    def rows(df):
+        return sorted(map(tuple, df.collect()), key=lambda r: tuple((v is None, str(v)) for v in r))
+
+    for tf in ("Weekly", "Monthly"):
+        full = shows.rollup_rates(shows.show_rollup_plan(spark, tables_dir), tf)
+        assert rows(shows.rollup_rates_job(spark, tables_dir, timeframe=tf)) == rows(full)
+        full = registration.rollup_rates(registration.funnel_rollup_plan(spark, tables_dir), tf)
+        assert rows(registration.rollup_rates_job(spark, tables_dir, timeframe=tf)) == rows(full)
+        full = shipment.shipment_rates(shipment.shipment_plan(spark, tables_dir), tf)
+        assert rows(shipment.shipment_rates_job(spark, tables_dir, timeframe=tf)) == rows(full)
+        full = serving.kpi_tiles(serving.component_feed_plan(spark, tables_dir), tf)
+        assert rows(serving.kpi_tiles_job(spark, tables_dir, timeframe=tf)) == rows(full)
