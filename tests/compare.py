@@ -51,7 +51,7 @@ def assert_same_rows(spark_df, con, sql, columns=None, tol=1e-6, ordered=False):
     columns = list(columns or spark_df.columns)
     got = rows_of_spark(spark_df, columns)
     want = rows_of_duck(con, sql, columns)
-    assert len(got) == len(want), f"row count {len(got)} != oracle {len(want)}"
+    assert len(got) == len(want), f"row count {len(got)} != SQL {len(want)}"
     if not ordered:
         got, want = sorted(got, key=_key), sorted(want, key=_key)
     for i, (g, w) in enumerate(zip(got, want)):
