@@ -31,8 +31,13 @@ BANDS, ROWS = 32, 5
 REGISTERS = BANDS * ROWS
 # Base and rate of the registers' logarithmic scale: values spread over some 25,000 steps of 0.1 %.
 BASE, RATE = 1.001, 20.0
-# A pair is dropped unseen only if its registers are e^20 times likelier at another similarity.
-DOUBT = 20.0
+# A pair is dropped unseen only if its registers are e^10 times likelier at another similarity.
+DOUBT = 10.0
+# The lowest bits of 128 registers differ in about 10 places at a similarity of 0.85, and in over
+# 30 with a probability below one in ten million; unrelated sets differ in about 64.
+CHECK_BITS, MOST_DIFFERENT = 128, 30
+# How often each set is compared with its likeliest partner in another component before all others.
+BEST_FIRST = 1
 
 _FACTORS = np.random.default_rng(7).integers(0, 2**31, (2, REGISTERS), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
@@ -70,12 +75,14 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     least[i] = np.minimum.reduceat(value, starts)
             minima = -np.log1p(-(least + 0.5) / 2.0**32) / RATE
             registers = np.clip(np.floor(1 - np.log(minima) / np.log(BASE)), 0, 65535).astype("<u2").T
+            low = np.zeros((len(texts), CHECK_BITS // 64), np.int64)
+            low[some] = np.ascontiguousarray(np.packbits((registers[:, :CHECK_BITS] & 1).astype(bool), axis=1)).view(np.int64)
             packed = np.full(len(texts), None, object)
             packed[some] = [row.tobytes() for row in registers]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").slice(texts.first, len(texts)), pa.array(count.astype(np.int64)),
-                 pa.array(sums[0].view(np.int64)), pa.array(sums[1].view(np.int64)), pa.array(packed, pa.binary())],
-                names=["doc_id", "n_shingles", "sum1", "sum2", "registers"])
+                 pa.array(sums[0].view(np.int64)), pa.array(sums[1].view(np.int64)), pa.array(low[:, 0]), pa.array(low[:, 1]), pa.array(packed, pa.binary())],
+                names=["doc_id", "n_shingles", "sum1", "sum2", "bits1", "bits2", "registers"])
 
 
 def _log_likelihood(j: np.ndarray, more: np.ndarray, less: np.ndarray, u: np.ndarray) -> np.ndarray:
@@ -138,7 +145,7 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, similar_pct: int) -> DataFrame
                 same = 100 * common >= similar_pct * (sizes[0] + sizes[1] - common)
                 yield pa.RecordBatch.from_arrays([part.column("a"), part.column("b")], names=["a", "b"]).filter(pa.array(same))
 
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    needed = pairs.select(F.col("a").alias("doc_id")).distinct().union(pairs.select("b").distinct()).distinct()
     texts = stored(docs.select("doc_id", "text").join(needed, "doc_id", "left_semi"))
     for side in "ab":
         pairs = pairs.join(texts.select(F.col("doc_id").alias(side), F.col("text").alias(f"text_{side}")), side)
@@ -165,7 +172,7 @@ def _linked_sets(sets: DataFrame, docs: DataFrame, similar_pct: int) -> DataFram
     """
     bands = F.explode(F.array(*[F.xxhash64(F.substring("registers", 2 * ROWS * i + 1, 2 * ROWS), F.lit(i)) for i in range(BANDS)]))
     open_buckets = stored(sets.select("id", bands.alias("bucket")))
-    links, labels, hubs = None, None, 0
+    links, labels, seen, hubs = None, None, None, 0
     while True:
         # A member's place in its bucket, from 0 to the bucket's size, in an order that needs no sorting.
         counts = open_buckets.groupBy("bucket").agg(F.count("*").alias("members"), F.min("id").alias("first"))
@@ -177,16 +184,29 @@ def _linked_sets(sets: DataFrame, docs: DataFrame, similar_pct: int) -> DataFram
                 F.pmod(F.xxhash64("id", F.lit("place")), F.lit(1 << 30)) / (1 << 30) * F.col("members"))
             placed = placed.withColumn("spot", spot)
             chosen = placed.where((F.col("spot") >= hubs - 1) & (F.col("spot") < 2 * hubs - 1))
-            chosen = chosen.select("bucket", F.col("id").alias("a"), F.col("label").alias("label_a"), F.col("spot").alias("spot_a"))
+            chosen = chosen.select("bucket", F.col("id").alias("a"), F.col("label").alias("label_a"), F.col("spot").alias("spot_a"),
+                                   F.col("bits1").alias("bits1_a"), F.col("bits2").alias("bits2_a"))
+            different = sum(F.bit_count(F.col(c).bitwiseXOR(F.col(f"{c}_a"))) for c in ("bits1", "bits2"))
             pairs = placed.join(chosen, "bucket").where("label <> label_a and (spot > spot_a or (spot = spot_a and id > a))")
+            pairs = pairs.where(different <= MOST_DIFFERENT)
             pairs = pairs.select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b"))
-        pairs = stored(_likely(pairs.distinct(), sets, similar_pct))
+        # Two sets can share several buckets, whose hubs take turns at different times.
+        pairs = stored(pairs.distinct() if seen is None else pairs.distinct().join(seen, ["a", "b"], "left_anti"))
+        seen = pairs if seen is None else seen.unionByName(pairs)
+        pairs = stored(_likely(pairs, sets, similar_pct))
         # The likeliest partner of each set usually connects it; only pairs still apart then need their texts compared.
-        best = pairs.groupBy("b").agg(F.max_by("a", "similarity").alias("a")).select("a", "b")
-        for chosen in (best, pairs.select("a", "b").join(best, ["a", "b"], "left_anti")):
-            apart = stored(_labelled(chosen, labels, "a", "b").where("label_a <> label_b").select("a", "b"))
-            if not apart.isEmpty():
-                found = stored(_confirmed(apart, docs, similar_pct))
+        for attempt in range(BEST_FIRST + 1):
+            apart = _labelled(pairs, labels, "a", "b").where("label_a <> label_b").select("a", "b", "similarity")
+            pairs = stored(apart)
+            if pairs.isEmpty():
+                break
+            if attempt < BEST_FIRST:
+                chosen = stored(pairs.groupBy("b").agg(F.max_by("a", "similarity").alias("a")).select("a", "b"))
+                pairs = pairs.join(chosen, ["a", "b"], "left_anti")
+            else:
+                chosen = pairs.select("a", "b")
+            found = stored(_confirmed(chosen, docs, similar_pct))
+            if not found.isEmpty():
                 links = found if links is None else links.unionByName(found)
                 labels = connected_components(links)
         largest = counts.agg(F.max("members")).first()[0] or 0
@@ -196,7 +216,8 @@ def _linked_sets(sets: DataFrame, docs: DataFrame, similar_pct: int) -> DataFram
         # Only buckets that still span several components need more hubs.
         labelled = _labelled(open_buckets.select("id", "bucket"), labels, "id").withColumnRenamed("label_id", "label")
         spread = labelled.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high")
-        open_buckets = stored(labelled.join(spread.select("bucket"), "bucket", "left_semi"))
+        open_buckets = stored(labelled.join(spread.select("bucket"), "bucket", "left_semi")
+                              .join(sets.select("id", "bits1", "bits2"), "id"))
         if open_buckets.isEmpty():
             return labels
 
@@ -210,9 +231,10 @@ def near_duplicates(docs: DataFrame, similar_pct: int = SIMILAR_PCT) -> DataFram
     has no shingles and is linked with nothing.
     """
     sketches = stored(docs.select("doc_id", "text").mapInArrow(
-        _sketch, "doc_id long, n_shingles long, sum1 long, sum2 long, registers binary"))
+        _sketch, "doc_id long, n_shingles long, sum1 long, sum2 long, bits1 long, bits2 long, registers binary"))
     same = ["n_shingles", "sum1", "sum2"]
-    sets = stored(sketches.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("id"), F.max("registers").alias("registers")))
+    sets = stored(sketches.where("n_shingles > 0").groupBy(*same).agg(
+        F.min("doc_id").alias("id"), *[F.max(c).alias(c) for c in ("bits1", "bits2", "registers")]))
     labels = _linked_sets(sets, docs, similar_pct)
     groups = _labelled(sets.select(*same, "id"), labels, "id").select(*same, "label_id")
     found = sketches.select("doc_id", *same).join(groups, same, "left")
