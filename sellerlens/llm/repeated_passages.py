@@ -148,7 +148,8 @@ def repeated_word_removal(docs: DataFrame) -> DataFrame:
         yield from packer.flush()
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packer = _Packer(parts, np.uint64)
+        # Far fewer windows than in the first pass: fewer parts give each document fewer rows of results.
+        packer = _Packer(-(-parts // 4), np.uint64)
         for batch in batches:
             ids = batch.column("doc_id").to_numpy()
             for texts in text_chunks(batch.column("text")):
