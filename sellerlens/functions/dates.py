@@ -74,3 +74,15 @@ def elapsed(start, end, unit: str = "seconds", digits: int | None = 2) -> Column
 
 def lit_date(d: date) -> Column:
     return F.lit(d).cast("date")
+
+
+def period_start(ts, grain: str) -> Column:
+    """First day of the ``day``, retail ``week`` (from Sunday) or ``month`` that holds a timestamp."""
+    day = F.to_date(ts)
+    if grain == "day":
+        return day
+    if grain == "week":
+        return F.date_sub(day, F.dayofweek(day) - 1)
+    if grain == "month":
+        return F.trunc(day, "month")
+    raise ValueError(f"unknown grain {grain!r}")

@@ -67,7 +67,7 @@ def in_ages(df: DataFrame, date_col: str, cal: DataFrame, unit: str, lo: int, hi
 def period_bounds(grain: str, as_of: date, start: date | None = None, end: date | None = None,
                   lag: int = 0) -> tuple[date | None, date]:
     """First day (None when open) and last day of a period choice: ``all``, ``day``
-    (as_of - lag), ``week`` (the last complete retail week), ``mtd`` (month to date up
+    (as_of - lag), ``week`` (the latest retail week whose Saturday is not after as_of - lag), ``mtd`` (month to date up
     to as_of - lag) or ``range`` (start..end)."""
     last = as_of - timedelta(days=lag)
     if grain == "all":
@@ -75,7 +75,7 @@ def period_bounds(grain: str, as_of: date, start: date | None = None, end: date
     if grain == "day":
         return last, last
     if grain == "week":
-        ws = retail_period(last)["week_start"] - timedelta(days=7)
+        ws = retail_period(last - timedelta(days=6))["week_start"]
         return ws, ws + timedelta(days=6)
     if grain == "mtd":
         return last.replace(day=1), last

@@ -26,16 +26,18 @@ def label_grains(df: DataFrame, date_col: str, cal: DataFrame,
                  grains: Sequence[str] = GRAINS, complete_weeks_only: bool = True) -> DataFrame:
     """Repeat each row once per grain with its ``timeframe`` and ``label``, without aggregating.
 
-    Dates outside the calendar drop out. No Weekly copy is made for a row of
-    an incomplete (current or future) week when ``complete_weeks_only``.
+    Only the Weekly label needs the calendar, so a date outside it still has its
+    day, month and overall copies. No Weekly copy is made for a row of an
+    incomplete (current or future) week when ``complete_weeks_only``. Rows
+    without a date drop out.
     """
-    tagged = with_calendar(df, cal, date_col, ["retail_year", "retail_week", "week_age", "month_id"],
-                           how="inner")
-    weekly_ok = F.col("week_age") < 0 if complete_weeks_only else F.lit(True)
+    tagged = with_calendar(df.where(F.col(date_col).isNotNull()), cal, date_col,
+                           ["retail_year", "retail_week", "week_age"], how="left")
+    weekly_ok = F.col("week_age") < 0 if complete_weeks_only else F.col("week_age").isNotNull()
     options = {
         DAILY: (F.lit(True), day_label(date_col)),
         WEEKLY: (weekly_ok, week_label("retail_year", "retail_week")),
-        MONTHLY: (F.lit(True), F.col("month_id").cast("string")),
+        MONTHLY: (F.lit(True), F.date_format(date_col, "yyyyMM")),
         OVERALL: (F.lit(True), F.lit(OVERALL)),
     }
     entries = [F.when(options[g][0], F.struct(F.lit(g).alias("timeframe"), options[g][1].alias("label")))
@@ -43,7 +45,7 @@ def label_grains(df: DataFrame, date_col: str, cal: DataFrame,
     out = tagged.withColumn("__grain", F.explode(F.filter(F.array(*entries), lambda x: x.isNotNull())))
     return (out.withColumn("timeframe", F.col("__grain.timeframe"))
             .withColumn("label", F.col("__grain.label"))
-            .drop("__grain", "retail_year", "retail_week", "week_age", "month_id"))
+            .drop("__grain", "retail_year", "retail_week", "week_age"))
 
 
 def rollup_grains(df: DataFrame, date_col: str, cal: DataFrame, dims: Sequence[str],

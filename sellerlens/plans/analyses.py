@@ -90,12 +90,12 @@ def adoption_by_day(adoption: DataFrame) -> DataFrame:
 
 # Job forms --------------------------------------------------------------------
 
-def rate_by_day_job(spark: SparkSession, tables_dir: str, as_of: date | None = None) -> DataFrame:
-    return rate_by_day(Store(spark, tables_dir, as_of).rate_facts())
+def rate_by_day_job(spark: SparkSession, tables_dir: str, as_of: date | None = None, stored=None) -> DataFrame:
+    return rate_by_day(Store(spark, tables_dir, as_of, stored=stored).rate_facts())
 
 
-def rate_by_week_job(spark, tables_dir, as_of=None):
-    return rate_by_week(Store(spark, tables_dir, as_of).rate_facts())
+def rate_by_week_job(spark, tables_dir, as_of=None, stored=None):
+    return rate_by_week(Store(spark, tables_dir, as_of, stored=stored).rate_facts())
 
 
 def rate_by_segment_job(spark, tables_dir, as_of=None):
@@ -108,12 +108,12 @@ def rates_side_by_side_job(spark, tables_dir, as_of=None):
     return rates_side_by_side(s.rate_facts(), s.cfg.as_of)
 
 
-def time_by_day_job(spark, tables_dir, as_of=None):
-    return time_by(Store(spark, tables_dir, as_of).time_facts(), ["dt", "metric_name"])
+def time_by_day_job(spark, tables_dir, as_of=None, stored=None):
+    return time_by(Store(spark, tables_dir, as_of, stored=stored).time_facts(), ["dt", "metric_name"])
 
 
-def time_by_express_job(spark, tables_dir, as_of=None):
-    return time_by(Store(spark, tables_dir, as_of).time_facts(), ["dt", "is_express"], qs=(0.5, 0.9),
+def time_by_express_job(spark, tables_dir, as_of=None, stored=None):
+    return time_by(Store(spark, tables_dir, as_of, stored=stored).time_facts(), ["dt", "is_express"], qs=(0.5, 0.9),
                    metric="listing_completion_time", counts=("n",), mean=False)
 
 

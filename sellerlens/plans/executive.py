@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sellerlens.functions.dates import days_between
+from sellerlens.functions.dates import days_between, period_start
 from sellerlens.functions.ratios import count_where, pct, quantile
 from sellerlens.plans.common import context
 from sellerlens.sources.snapshot import snapshot_on
@@ -93,12 +93,12 @@ def support_contact_rate(snap: DataFrame) -> DataFrame:
     return agg.select("total_sellers", "contacted", pct("contacted", "total_sellers", 1).alias("contact_pct"))
 
 
-def cohort_trend(snap: DataFrame) -> DataFrame:
-    """Per account-creation day: cohort size, outcome rates, GMV per hour and repeat rate.
+def cohort_trend(snap: DataFrame, grain: str = "day") -> DataFrame:
+    """Per account-creation ``grain`` (day, week or month, dated by its first day): cohort size, outcome rates, GMV per hour and repeat rate.
 
     GMV per hour here covers every cohort row, streamed or not.
     """
-    g = snap.groupBy(F.to_date("account_created_ts").alias("cohort_dt")).agg(
+    g = snap.groupBy(period_start("account_created_ts", grain).alias("cohort_dt")).agg(
         F.count("*").alias("cohort_size"),
         *[count_where(_is1(c)).alias(k) for k, c in OUTCOMES.items()],
         F.sum("total_gmv").alias("gmv"), F.sum("total_streaming_min").alias("mins"),

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sellerlens.config import DIMS
+from sellerlens.functions.dates import period_start
 from sellerlens.functions.ratios import count_where, pct, quantile, ratio
 from sellerlens.operators.filters import slice_by
 from sellerlens.operators.grains import GRAINS, grains_for, rollup_grains
@@ -68,12 +69,14 @@ PHASES = (
 
 
 def phase_timing(snap: DataFrame) -> DataFrame:
-    """Median and p90 of each registration phase, one row per phase."""
+    """Median and p90 of each registration phase, one row per phase, also when the snapshot is empty."""
+    aggs = []
+    for p, _, c, div in PHASES:
+        v = F.col(c) / F.lit(div)
+        aggs += [F.count(v).alias(f"{p}_n"), quantile(v, 0.5).alias(f"{p}_p50"), quantile(v, 0.9).alias(f"{p}_p90")]
     rows = F.array(*[F.struct(F.lit(p).alias("phase"), F.lit(u).alias("unit"),
-                              (F.col(c) / F.lit(div)).alias("v")) for p, u, c, div in PHASES])
-    long = snap.select(F.inline(rows))
-    a = long.groupBy("phase", "unit").agg(F.count("v").alias("n"), quantile("v", 0.5).alias("p50"),
-                                          quantile("v", 0.9).alias("p90"))
+                              *[F.col(f"{p}_{k}").alias(k) for k in ("n", "p50", "p90")]) for p, u, _, _ in PHASES])
+    a = snap.agg(*aggs).select(F.inline(rows))
     return a.select("phase", "unit", "n", pct("p50", F.lit(1), 1, scale=1).alias("p50"),
                     pct("p90", F.lit(1), 1, scale=1).alias("p90"))
 
@@ -96,10 +99,11 @@ def manual_review_rate(applications: DataFrame, programs: Sequence[str] = ("LIVE
     return out.select("program", "applicants", "manual", pct("manual", "applicants", 1).alias("manual_review_pct"))
 
 
-def cohort_trend(snap: DataFrame) -> DataFrame:
-    """Per application-submission day: submitted, activated, rate and median timings."""
+def cohort_trend(snap: DataFrame, grain: str = "day") -> DataFrame:
+    """Per application-submission ``grain`` (day, week or month, dated by its first day):
+    submitted, activated, rate and median timings."""
     s = snap.where(_nn("streaming_app_submitted_ts"))
-    a = s.groupBy(F.to_date("streaming_app_submitted_ts").alias("submit_dt")).agg(
+    a = s.groupBy(period_start("streaming_app_submitted_ts", grain).alias("submit_dt")).agg(
         F.count("*").alias("submitted"), count_where(F.col("activated_studio") == 1).alias("activated"),
         quantile("minutes_submitted_to_activated", 0.5).alias("m1"),
         quantile(F.col("minutes_activated_to_first_show") / 1440, 0.5).alias("m2"))

@@ -42,16 +42,16 @@ def grains(source: str, date_col: str) -> str:
     """
     return f"""(
     SELECT 'Daily' AS timeframe, strftime(s.{date_col}, '%Y-%m-%d') AS label, s.*
-    FROM {source} s JOIN calendar_day c ON c.cal_dt = s.{date_col}
+    FROM {source} s WHERE s.{date_col} IS NOT NULL
     UNION ALL
     SELECT 'Weekly', c.week_name, s.*
     FROM {source} s JOIN calendar_day c ON c.cal_dt = s.{date_col} WHERE c.week_age < 0
     UNION ALL
-    SELECT 'Monthly', c.month_id::VARCHAR, s.*
-    FROM {source} s JOIN calendar_day c ON c.cal_dt = s.{date_col}
+    SELECT 'Monthly', strftime(s.{date_col}, '%Y%m'), s.*
+    FROM {source} s WHERE s.{date_col} IS NOT NULL
     UNION ALL
     SELECT 'Overall', 'Overall', s.*
-    FROM {source} s JOIN calendar_day c ON c.cal_dt = s.{date_col}
+    FROM {source} s WHERE s.{date_col} IS NOT NULL
 )"""
 
 

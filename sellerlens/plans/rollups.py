@@ -160,8 +160,8 @@ def setup_rates(event_table: DataFrame, listing_table: DataFrame, activation_tab
 # Job forms --------------------------------------------------------------------
 
 class _Rollups:
-    def __init__(self, spark, tables_dir, as_of, since, grains: Sequence[str] = GRAINS):
-        self.s = Store(spark, tables_dir, as_of)
+    def __init__(self, spark, tables_dir, as_of, since, grains: Sequence[str] = GRAINS, week_ages=None, stored=None):
+        self.s = Store(spark, tables_dir, as_of, week_ages, stored)
         self.cal = calendar(self.s.t, self.s.cfg.as_of)
         self.since = since
         self.grains = grains
@@ -182,14 +182,15 @@ def _refresh(spark, df, name, target):
 
 
 def event_metrics_rollup_job(spark: SparkSession, tables_dir: str, as_of: date | None = None,
-                             since: date | None = None, target: str | None = None) -> DataFrame:
-    """Full refresh of the show-setup rollup; returns it read back."""
-    return _refresh(spark, _Rollups(spark, tables_dir, as_of, since).event(), "event_metrics_rollup", target)
+                             since: date | None = None, target: str | None = None,
+                             week_ages: Sequence[int] | None = None, stored: str | None = None) -> DataFrame:
+    """Full refresh of the show-setup rollup; returns it read back. See ``Store`` for the last two parameters."""
+    return _refresh(spark, _Rollups(spark, tables_dir, as_of, since, week_ages=week_ages, stored=stored).event(), "event_metrics_rollup", target)
 
 
-def listing_metrics_rollup_job(spark, tables_dir, as_of=None, since=None, target=None):
-    """Full refresh of the listing rollup; returns it read back."""
-    return _refresh(spark, _Rollups(spark, tables_dir, as_of, since).listing(), "listing_metrics_rollup", target)
+def listing_metrics_rollup_job(spark, tables_dir, as_of=None, since=None, target=None, week_ages=None, stored=None):
+    """Full refresh of the listing rollup; returns it read back. See ``Store`` for the last two parameters."""
+    return _refresh(spark, _Rollups(spark, tables_dir, as_of, since, week_ages=week_ages, stored=stored).listing(), "listing_metrics_rollup", target)
 
 
 def activation_funnel_rollup_job(spark, tables_dir, as_of=None, since=None, target=None):

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from sellerlens.config import DAILY, DIMS, MONTHLY, OVERALL, WEEKLY
 from sellerlens.functions.ratios import pct, ratio
-from sellerlens.operators.filters import in_period, period_condition, slice_by, trailing
+from sellerlens.operators.filters import in_period, period_bounds, period_condition, slice_by, trailing
 from sellerlens.operators.grains import distinct_flag_counts
 from sellerlens.operators.joins import seller_lookup, with_dims
 from sellerlens.plans.common import context
@@ -54,13 +54,17 @@ FEED_COLUMNS = ("streams", "sellers", "gmv", "items_sold", "hrs", "total_items",
 
 
 def feed_periods(as_of: date, lag: int = 2) -> dict[str, tuple[date | None, date, str]]:
-    """The four feed periods: (first day or None, last day, label), ending at ``as_of - lag``."""
+    """The four feed periods: (first day or None, last day, label), ending at ``as_of - lag``.
+
+    The week is the latest complete one, as in ``period_bounds``.
+    """
     last = as_of - timedelta(days=lag)
-    p = retail_period(last)
+    week = period_bounds("week", as_of, lag=lag)
+    p = retail_period(week[0])
     return {
         OVERALL: (None, last, OVERALL),
         MONTHLY: (last.replace(day=1), last, last.strftime("%Y%m")),
-        WEEKLY: (p["week_start"], last, f"{p['retail_year']}RW{p['retail_week']:02d}"),
+        WEEKLY: (*week, f"{p['retail_year']}RW{p['retail_week']:02d}"),
         DAILY: (last, last, last.isoformat()),
     }
 

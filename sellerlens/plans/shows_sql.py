@@ -335,13 +335,15 @@ def _feed_periods() -> str:
     facts = f"""(SELECT m.*, {dims_unknown('d')}
     FROM show_metrics m LEFT JOIN {SELLER_LOOKUP} d ON d.sid = m.seller_id)"""
     last = f"(SELECT c.cal_dt AS last, c.week_start, c.week_name FROM calendar_day c WHERE c.cal_dt = ({AS_OF} - INTERVAL 2 DAY)::DATE)"
+    # The latest week whose Saturday is not after the last day holds the day six days earlier.
+    week = f"(SELECT c.week_start, c.week_end, c.week_name FROM calendar_day c WHERE c.cal_dt = ({AS_OF} - INTERVAL 8 DAY)::DATE)"
     return f"""(
     SELECT 'Overall' AS timeframe, 'Overall' AS label, f.* FROM {facts} f, {last} p WHERE f.event_dt <= p.last
     UNION ALL
     SELECT 'Monthly', strftime(p.last, '%Y%m'), f.* FROM {facts} f, {last} p
     WHERE f.event_dt BETWEEN date_trunc('month', p.last)::DATE AND p.last
     UNION ALL
-    SELECT 'Weekly', p.week_name, f.* FROM {facts} f, {last} p WHERE f.event_dt BETWEEN p.week_start AND p.last
+    SELECT 'Weekly', p.week_name, f.* FROM {facts} f, {week} p WHERE f.event_dt BETWEEN p.week_start AND p.week_end
     UNION ALL
     SELECT 'Daily', strftime(p.last, '%Y-%m-%d'), f.* FROM {facts} f, {last} p WHERE f.event_dt = p.last
 )"""
@@ -436,13 +438,14 @@ WHERE {where}
 GROUP BY 2"""
 
 
-_LAST_DAY = f"(SELECT cal_dt AS last, week_start FROM calendar_day WHERE cal_dt = ({AS_OF} - INTERVAL 2 DAY)::DATE)"
+_LAST_DAY = f"""(SELECT d.cal_dt AS last, w.week_start, w.week_end FROM calendar_day d, calendar_day w
+WHERE d.cal_dt = ({AS_OF} - INTERVAL 2 DAY)::DATE AND w.cal_dt = d.cal_dt - 6)"""
 
 # Show components by geography summed over all time, the latest day, the last
 # complete retail week and month to date (each ending two days back), then divided.
 REGRAIN_COMPONENTS = " UNION ALL ".join([
     _regrain("all", "m.event_dt <= p.last"),
     _regrain("day", "m.event_dt = p.last"),
-    _regrain("week", "m.event_dt BETWEEN p.week_start - 7 AND p.week_start - 1"),
+    _regrain("week", "m.event_dt BETWEEN p.week_start AND p.week_end"),
     _regrain("mtd", "m.event_dt BETWEEN date_trunc('month', p.last)::DATE AND p.last"),
 ])

@@ -8,6 +8,8 @@ the analyses and the multi-grain rollups.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +27,7 @@ from sellerlens.plans import clicks as K
 from sellerlens.plans.common import context
 from sellerlens.session import storage_root
 from sellerlens.sources.sinks import full_refresh
-from sellerlens.sources.snapshot import snapshot_latest
+from sellerlens.sources.snapshot import snapshot_newest
 from sellerlens.sources.tables import TableSet
 
 
@@ -186,9 +188,21 @@ def first_show_funnel(published: DataFrame, event_listings: DataFrame, items: Da
 class Store:
     """The metric store's inputs and intermediate tables for one run, built lazily."""
 
-    def __init__(self, spark: SparkSession, tables_dir: str, as_of: date | None = None):
+    def __init__(self, spark: SparkSession, tables_dir: str, as_of: date | None = None,
+                 week_ages: Sequence[int] | None = None, stored: str | None = None):
+        """``week_ages`` widens the window of retail weeks (default: this week and the last).
+
+        With ``stored``, the folder that the daily loads and refreshes write to,
+        click and fact tables are read from there instead of built from raw clicks.
+        """
         self.t, self.cfg = context(spark, tables_dir, as_of)
+        if week_ages is not None:
+            self.cfg = replace(self.cfg, week_ages=tuple(week_ages))
         self.spark = spark
+        self.stored = stored
+
+    def _read(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(f"{self.stored}/{name}")
 
     @property
     def published(self) -> DataFrame:
@@ -199,6 +213,8 @@ class Store:
         return seller_lookup(self.t.seller_dim, ATTRS)
 
     def clicks(self, kind: str) -> DataFrame:
+        if self.stored:
+            return self._read(f"ingest_{kind}_clicks").withColumn("session_dt", F.col("dt"))
         return K.label_clicks(self.t.clickstream, self.t.sessions, kind, self.cfg.site_id)
 
     def event_counts(self) -> DataFrame:
@@ -218,19 +234,57 @@ class Store:
                                        self.clicks("listing"), self.cfg)
 
     def rate_facts(self) -> DataFrame:
+        if self.stored:
+            return self._read("completion_rate_facts")
         return completion_rate_facts(self.event_counts(), self.listing_counts(), self.lookup)
 
     def time_facts(self) -> DataFrame:
+        if self.stored:
+            return self._read("completion_time_facts")
         return completion_time_facts(self.event_time(), self.listing_time(), self.lookup)
 
     def first_show(self) -> DataFrame:
         return first_show_funnel(self.published, self.t.event_listings, self.t.listing_items,
-                                 self.t.show_activity, snapshot_latest(self.t.seller_snapshot), self.cfg)
+                                 self.t.show_activity, snapshot_newest(self.t.seller_snapshot), self.cfg)
 
     def target(self, name: str) -> str:
         return f"{storage_root(self.spark)}/{name}"
 
 
+# Wide enough for any click history: twenty years of retail weeks.
+ALL_WEEKS = tuple(range(-1040, 1))
+
+
+def backfill_store_job(spark: SparkSession, tables_dir: str, as_of: date | None = None,
+                       target: str | None = None) -> DataFrame:
+    """Load all click history into the stored tables and build the setup facts from them.
+
+    Writes the three click tables (by day, up to ``as_of - 2``), the published
+    shows and the three fact tables over all weeks into the folder ``target``,
+    which ``Store`` and the reports take as ``stored``. Each table is replaced, so
+    a second run leaves the same tables. Returns rows and distinct sellers per
+    table and day.
+    """
+    store = Store(spark, tables_dir, as_of, ALL_WEEKS)
+    target = target or f"{storage_root(spark)}/setup_store"
+    written = {}
+    for kind in ("event", "listing", "nav"):
+        clicks = store.clicks(kind).where(F.col("dt") <= F.lit(store.cfg.load_day)).select(*K.TABLE_COLUMNS[kind])
+        table = full_refresh(clicks, f"{target}/ingest_{kind}_clicks", partition_by="dt")
+        written[f"{kind}_clicks"] = table.select("dt", F.col("user_id").alias("seller"))
+    store.stored = target
+    facts = {
+        "published_events": store.published.withColumn("dt", F.col("creation_dt")),
+        "completion_rate_facts": completion_rate_facts(store.event_counts(), store.listing_counts(), store.lookup),
+        "listing_adoption": listing_adoption(store.published, store.t.event_listings, store.t.listing_items, store.lookup, store.cfg),
+        "completion_time_facts": completion_time_facts(store.event_time(), store.listing_time(), store.lookup),
+    }
+    for name, rows in facts.items():
+        written[name] = full_refresh(rows, f"{target}/{name}").select("dt", F.col("seller_id").alias("seller"))
+    return stack_tagged("table_name", written).groupBy("table_name", "dt").agg(
+        F.count("*").alias("row_count"), F.count_distinct("seller").alias("sellers"))
+
+
 def published_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Published production shows that are not deleted."""
     return published_events(TableSet(spark, tables_dir).live_events)

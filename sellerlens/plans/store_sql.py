@@ -160,7 +160,7 @@ shows AS (
 ),
 act AS (
     SELECT DISTINCT seller_id, studio_activated_ts AS activated_ts FROM seller_snapshot
-    WHERE report_dt = (SELECT max(report_dt) FROM seller_snapshot) AND is_test_user = 0
+    WHERE report_dt = (SELECT max(report_dt) FROM seller_snapshot)
 )
 SELECT s.seller_id, s.first_publish_ts, CASE WHEN l.seller_id IS NULL THEN 0 ELSE 1 END AS has_listing,
        l.first_listing_ts, sh.first_show_dt, a.activated_ts,

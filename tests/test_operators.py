@@ -70,7 +70,8 @@ def test_label_grains_tags_each_row_once_per_grain(spark):
         # Rows of the current (open) retail week get no weekly copy.
         (1, "Daily", "2026-03-17"), (1, "Monthly", "202603"), (1, "Overall", "Overall"),
         (2, "Daily", "2026-03-17"), (2, "Monthly", "202603"), (2, "Overall", "Overall"),
-        # A date outside the calendar drops out.
+        # A date outside the calendar has no retail week, but its day and month.
+        (3, "Daily", "2025-12-31"), (3, "Monthly", "202512"), (3, "Overall", "Overall"),
     ]
     assert got == want
 
@@ -153,3 +154,65 @@ def test_rates_of_one_grain_equal_rates_of_the_full_tables(spark, tables_dir):
         assert rows(shipment.shipment_rates_job(spark, tables_dir, timeframe=tf)) == rows(full)
         full = serving.kpi_tiles(serving.component_feed_plan(spark, tables_dir), tf)
         assert rows(serving.kpi_tiles_job(spark, tables_dir, timeframe=tf)) == rows(full)
+
+
+def test_last_complete_week_ends_on_the_last_landed_saturday():
+    # 2026-01-31 is a Saturday: its week has landed in full two days later.
+    assert period_bounds("week", date(2026, 2, 2), lag=2) == (date(2026, 1, 25), date(2026, 1, 31))
+    assert period_bounds("week", date(2026, 2, 6), lag=2) == (date(2026, 1, 25), date(2026, 1, 31))
+    assert period_bounds("week", date(2026, 2, 1), lag=2) == (date(2026, 1, 18), date(2026, 1, 24))
+
+
+def test_percentages_are_rounded_once(spark):
+    from sellerlens.functions.ratios import pct, ratio
+    rows = [("123499999", "1000000000", 12.3), ("-1235", "10000", -12.4), ("1", "0", None), ("0", "7", 0.0),
+            ("999999999999999.99", "1999999999999999.98", 50.0), (None, "3", None), ("5", "-1000", -0.5)]
+    df = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "i int, n string, d string, want double")
+    df = df.withColumns({c: F.col(c).cast("decimal(20,2)") for c in "nd"})
+    assert df.where(~pct("n", "d", 1).eqNullSafe(F.col("want"))).collect() == []
+    assert df.where("i = 0").select(ratio("n", "d", 2)).first()[0] == 0.12
+
+
+def test_phase_timing_has_every_phase_without_a_snapshot(spark, tables_dir):
+    from sellerlens.plans.registration import PHASES, phase_timing_job
+    got = phase_timing_job(spark, tables_dir, as_of=date(2020, 1, 1)).collect()
+    assert sorted((r.phase, r.n, r.p50) for r in got) == sorted((p, 0, None) for p, *_ in PHASES)
+
+
+def test_cohorts_by_week_and_month_hold_the_same_sellers(spark, tables_dir):
+    from sellerlens.plans import executive
+    from sellerlens.sources.snapshot import snapshot_latest
+    from sellerlens.sources.tables import TableSet
+    snap = snapshot_latest(TableSet(spark, tables_dir).seller_snapshot)
+    sizes = {g: [tuple(r) for r in executive.cohort_trend(snap, g).select("cohort_dt", "cohort_size").collect()]
+             for g in ("day", "week", "month")}
+    assert len({sum(n for _, n in rows) for rows in sizes.values()}) == 1
+    assert all(d.isoweekday() == 7 for d, _ in sizes["week"]) and all(d.day == 1 for d, _ in sizes["month"])
+
+
+def test_a_reload_keeps_other_days_and_can_be_repeated(spark, tables_dir, tmp_path):
+    from sellerlens.plans.clicks import ingest_job
+    target = str(tmp_path / "clicks")
+    loads = [ingest_job(spark, tables_dir, "event", day, target).count()
+             for day in (date(2026, 1, 20), date(2026, 1, 21), date(2026, 1, 20))]
+    assert loads[0] == loads[2] > 0
+    assert spark.read.parquet(target).count() == loads[0] + loads[1]
+
+
+def test_reports_from_stored_tables_equal_those_from_raw_clicks(spark, tables_dir, tmp_path):
+    from sellerlens.plans import analyses, rollups, store
+    stored, as_of = str(tmp_path / "store"), date(2026, 2, 2)
+    counts = sorted(map(tuple, store.backfill_store_job(spark, tables_dir, as_of, stored).collect()), key=str)
+    again = sorted(map(tuple, store.backfill_store_job(spark, tables_dir, as_of, stored).collect()), key=str)
+    assert counts == again and len({r[0] for r in counts}) == 7
+    # Late clicks are in the raw log before they are loaded, so compare days that both know.
+    old = F.col("dt") < F.lit(date(2026, 1, 31))
+    ages = store.ALL_WEEKS
+    raw = analyses.rate_by_day(store.Store(spark, tables_dir, as_of, ages).rate_facts()).where(old)
+    from_store = analyses.rate_by_day_job(spark, tables_dir, as_of, stored=stored)
+    assert "clickstream" not in from_store._jdf.queryExecution().toString()
+    assert sorted(map(tuple, raw.collect()), key=str) == sorted(map(tuple, from_store.where(old).collect()), key=str)
+    wide = rollups.event_metrics_rollup_job(spark, tables_dir, as_of, target=str(tmp_path / "wide"), stored=stored)
+    narrow = rollups.event_metrics_rollup_job(spark, tables_dir, as_of, target=str(tmp_path / "narrow"))
+    total = [t.where("timeframe = 'Overall'").agg(F.sum("published_events")).first()[0] for t in (wide, narrow)]
+    assert total[0] > total[1]
