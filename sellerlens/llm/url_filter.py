@@ -62,7 +62,8 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
         spread = F.col("prior") * (1 - F.col("prior"))
         excess, room = counts.where("n > 0").agg(
             F.sum(F.pow(F.col("x") - F.col("n") * F.col("prior"), 2) / F.col("n") - spread), F.sum((F.col("n") - 1) * spread)).first()
-        alike = min(max((excess or 0) / room, 0.001), 0.9) if room else 0.5
+        # The level above counts for at least two pages, so that a single one never settles a host.
+        alike = min(max((excess or 0) / room, 0.001), 1 / 3) if room else 1 / 3
         strength = 1 / alike - 1
         a, b = F.col("prior") * strength + F.col("x"), (1 - F.col("prior")) * strength + F.col("n") - F.col("x")
         deviation = F.sqrt(a * b / (F.pow(a + b, 2) * (a + b + 1)))
