@@ -23,7 +23,7 @@ from sellerlens.llm.storage import stored
 NEIGHBOURS = 20
 # Centroids are fitted on at most this many vectors; every vector is indexed.
 SAMPLE = 16_384
-LIST_SIZE = 1024
+LIST_SIZE = 4096
 # At most 1,024 centroids, which every task holds with their graph.
 MOST_LISTS = 1024
 GRAPH_DEGREE = 12
