@@ -38,6 +38,9 @@ DOUBT = 10.0
 CHECK_BITS, MOST_DIFFERENT = 128, 30
 # How often each set is compared with its likeliest partner in another component before all others.
 BEST_FIRST = 1
+# Buckets of up to this many sets are compared as pairs, larger ones slice against slice.
+SMALL_BUCKET = 8
+SLICE_SETS, SLICE_BYTES = 512, 8 << 20
 
 _FACTORS = np.random.default_rng(7).integers(0, 2**31, (2, REGISTERS), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
@@ -80,9 +83,9 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             packed = np.full(len(texts), None, object)
             packed[some] = [row.tobytes() for row in registers]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").slice(texts.first, len(texts)), pa.array(count.astype(np.int64)),
+                [batch.column("doc_id").slice(texts.first, len(texts)), pa.array(count.astype(np.int64)), pa.array(np.diff(texts.bounds)),
                  pa.array(sums[0].view(np.int64)), pa.array(sums[1].view(np.int64)), pa.array(low[:, 0]), pa.array(low[:, 1]), pa.array(packed, pa.binary())],
-                names=["doc_id", "n_shingles", "sum1", "sum2", "bits1", "bits2", "registers"])
+                names=["doc_id", "n_shingles", "n_bytes", "sum1", "sum2", "bits1", "bits2", "registers"])
 
 
 def _log_likelihood(j: np.ndarray, more: np.ndarray, less: np.ndarray, u: np.ndarray) -> np.ndarray:
@@ -163,41 +166,136 @@ def _labelled(table: DataFrame, labels: DataFrame | None, *columns: str) -> Data
     return table
 
 
+def _common(keys: tuple[np.ndarray, np.ndarray], rows: int, split: int) -> np.ndarray:
+    """How many hashes each of the first ``split`` rows shares with each of the others; ``keys`` are rows and their hashes."""
+    owner, (_, code, seen) = keys[0], np.unique(keys[1], return_inverse=True, return_counts=True)
+    shared = seen[code] > 1
+    owner, (_, code) = owner[shared], np.unique(code[shared], return_inverse=True)
+    order = np.argsort(code, kind="stable")
+    owner, code = owner[order], code[order]
+    common = np.zeros((split, rows - split))
+    for low in range(0, int(code[-1]) + 1 if len(code) else 0, 4096):
+        part = slice(*np.searchsorted(code, [low, low + 4096]))
+        has = np.zeros((rows, 4096), np.float32)
+        has[owner[part], code[part] - low] = 1
+        common += has[:split] @ has[split:].T
+    return common
+
+
+def _joined(a: np.ndarray, b: np.ndarray, rows: int) -> np.ndarray:
+    """For each row the smallest row it is connected with by the links ``a``-``b``."""
+    root = np.arange(rows)
+    while True:
+        low, new = np.minimum(root[a], root[b]), root.copy()
+        np.minimum.at(new, a, low)
+        np.minimum.at(new, b, low)
+        new = new[new]
+        if (new == root).all():
+            return root
+        root = new
+
+
+def links_between(left: pa.Table, right: pa.Table, band: int, similar_pct: int) -> tuple[np.ndarray, np.ndarray]:
+    """Connections between two slices of a band's bucket: each connected set once, with the smallest row of its group.
+
+    Sets already known to be connected aren't compared, nor are those that share
+    an earlier band, because they meet in that band's bucket.
+    """
+    both, split = pa.concat_tables([left, right]), len(left)
+    ids, label, size = (both.column(c).to_numpy() for c in ("id", "label", "n_shingles"))
+    registers = np.frombuffer(b"".join(both.column("registers").to_pylist()), "<u2").reshape(-1, REGISTERS)
+    bands = stretch_hashes(registers.ravel().astype(np.uint64), *(np.arange(len(ids) * BANDS) * ROWS + end for end in (0, ROWS)))
+    bands = bands.reshape(-1, BANDS)
+    open_ = label[:split, None] != label[split:]
+    if right is left:
+        open_ &= ids[:split, None] < ids[split:]
+    for earlier in range(band):
+        open_ &= bands[:split, None, earlier] != bands[split:, earlier]
+    a, b = np.nonzero(open_)
+    b += split
+    possible = [estimated_similarity(registers[a[at:at + 16384]], registers[b[at:at + 16384]], size[a[at:at + 16384]].astype(float),
+                                     size[b[at:at + 16384]].astype(float), similar_pct / 100)[1] for at in range(0, len(a), 16384)]
+    if not possible or not np.concatenate(possible).any():
+        return ids[:0], ids[:0]
+    a, b = (rows[np.concatenate(possible)] for rows in (a, b))
+    used, place = np.unique(np.concatenate([a, b]), return_inverse=True)
+    a, b = place[:len(a)], place[len(a):]
+    texts = text_chunks(both.column("text").take(pa.array(used)).combine_chunks())
+    found = [(owner + part.first, hashes) for part in texts for owner, hashes in [shingles(part)]]
+    first = int(np.searchsorted(used, split))
+    common = _common(tuple(np.concatenate(column) for column in zip(*found)), len(used), first)[a, b - first]
+    same = 100 * common >= similar_pct * (size[used[a]] + size[used[b]] - common)
+    root = _joined(a[same], b[same], len(used))
+    linked = np.flatnonzero(root != np.arange(len(used)))
+    return ids[used[root[linked]]], ids[used[linked]]
+
+
+def _links_in_large_buckets(members: DataFrame, sets: DataFrame, docs: DataFrame, similar_pct: int) -> DataFrame:
+    """Links between the components (``label``) of each bucket, found slice against slice.
+
+    The members outside a bucket's largest component meet each other and that
+    component; the largest component isn't compared with itself. Only
+    connections leave a task, at most one for each member of its two slices.
+    """
+    main = (members.groupBy("bucket", "label").count().groupBy("bucket")
+            .agg(F.max_by("label", F.struct("count", "label")).alias("main")))
+    members = (members.join(sets.select("id", "n_bytes"), "id").join(main, "bucket")
+               .withColumn("other", F.col("label") != F.col("main")).drop("main"))
+
+    def slices(which):
+        return F.greatest(F.ceil(F.count_if(which) / SLICE_SETS), F.ceil(F.sum(F.when(which, F.col("n_bytes"))) / SLICE_BYTES)).cast("int")
+
+    counts = members.groupBy("bucket").agg(slices(F.col("other")).alias("others"), slices(~F.col("other")).alias("mains"))
+    spot = F.xxhash64("id", F.lit("slice"))
+    dealt = (members.join(counts, "bucket")
+             .withColumn("slice", F.when(F.col("other"), F.pmod(spot, "others")).otherwise(F.col("others") + F.pmod(spot, "mains")).cast("int"))
+             .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("others") + F.when(F.col("other"), F.col("mains")).otherwise(0) - 1)))
+             .select("id", "label", "bucket", "band", "slice", F.least("slice", "partner").alias("low"), F.greatest("slice", "partner").alias("high")))
+    content = sets.select("id", "n_shingles", "registers").join(docs.select(F.col("doc_id").alias("id"), "text"), "id")
+
+    def compare(table: pa.Table) -> pa.Table:
+        low, high, band = (table.column(c)[0].as_py() for c in ("low", "high", "band"))
+        at = table.column("slice").to_numpy()
+        left = table.filter(pa.array(at == low))
+        right = left if low == high else table.filter(pa.array(at == high))
+        a, b = links_between(left, right, band, similar_pct)
+        return pa.table({"a": a, "b": b})
+
+    return dealt.join(content, "id").groupBy("bucket", "low", "high").applyInArrow(compare, "a long, b long")
+
+
 def _linked_sets(sets: DataFrame, docs: DataFrame, similar_pct: int) -> DataFrame | None:
     """Components of distinct shingle sets; ``None`` if no two are linked.
 
-    Within a band bucket everything is first compared with one member, the hub.
-    Where that leaves a bucket in several components, twice as many hubs follow,
-    until every two members of a bucket are connected or have been compared.
+    Within a band bucket everything is first compared with one member, which
+    connects most groups. In buckets that still hold several components, all
+    members of small ones are paired, and those of large ones meet one more
+    member. What is left in large buckets is compared slice against slice, so
+    every two members of a bucket end up connected or compared.
     """
-    bands = F.explode(F.array(*[F.xxhash64(F.substring("registers", 2 * ROWS * i + 1, 2 * ROWS), F.lit(i)) for i in range(BANDS)]))
-    open_buckets = stored(sets.select("id", bands.alias("bucket")))
-    links, labels, seen, hubs = None, None, None, 0
-    while True:
-        # A member's place in its bucket, from 0 to the bucket's size, in an order that needs no sorting.
-        counts = open_buckets.groupBy("bucket").agg(F.count("*").alias("members"), F.min("id").alias("first"))
-        placed = open_buckets.join(counts.where("members > 1"), "bucket")
-        if hubs == 0:
-            pairs = placed.where("id <> first").select(F.col("first").alias("a"), F.col("id").alias("b"))
+    bands = F.posexplode(F.array(*[F.xxhash64(F.substring("registers", 2 * ROWS * i + 1, 2 * ROWS), F.lit(i)) for i in range(BANDS)]))
+    open_buckets = stored(sets.select("id", bands.alias("band", "bucket")))
+    counts = open_buckets.groupBy("bucket").agg(F.count("*").alias("members"), F.min("id").alias("first")).where("members > 1")
+    open_buckets = stored(open_buckets.join(counts, "bucket"))
+    links, labels, compared = None, None, None
+    for paired in (False, True):
+        if not paired:
+            pairs = open_buckets.where("id <> first").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct()
         else:
-            spot = F.when(F.col("id") == F.col("first"), -1.0).otherwise(
-                F.pmod(F.xxhash64("id", F.lit("place")), F.lit(1 << 30)) / (1 << 30) * F.col("members"))
-            placed = placed.withColumn("spot", spot)
-            chosen = placed.where((F.col("spot") >= hubs - 1) & (F.col("spot") < 2 * hubs - 1))
-            chosen = chosen.select("bucket", F.col("id").alias("a"), F.col("label").alias("label_a"), F.col("spot").alias("spot_a"),
-                                   F.col("bits1").alias("bits1_a"), F.col("bits2").alias("bits2_a"))
+            # A member's place in its bucket, in an order that needs no sorting; the first was compared before.
+            spot = F.pmod(F.xxhash64("id", F.lit("place")), F.lit(1 << 30)) / (1 << 30) * F.col("members")
+            placed = (open_buckets.where("id <> first").join(sets.select("id", "bits1", "bits2"), "id").withColumn("spot", spot))
+            chosen = placed.where((F.col("members") <= SMALL_BUCKET) | (F.col("spot") < 1)).select(
+                "bucket", *[F.col(c).alias(f"{c}_a") for c in ("id", "label", "spot", "bits1", "bits2")])
             different = sum(F.bit_count(F.col(c).bitwiseXOR(F.col(f"{c}_a"))) for c in ("bits1", "bits2"))
-            pairs = placed.join(chosen, "bucket").where("label <> label_a and (spot > spot_a or (spot = spot_a and id > a))")
-            pairs = pairs.where(different <= MOST_DIFFERENT)
-            pairs = pairs.select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b"))
-        # Two sets can share several buckets, whose hubs take turns at different times.
-        pairs = stored(pairs.distinct() if seen is None else pairs.distinct().join(seen, ["a", "b"], "left_anti"))
-        seen = pairs if seen is None else seen.unionByName(pairs)
-        pairs = stored(_likely(pairs, sets, similar_pct))
+            pairs = placed.join(chosen, "bucket").where("label <> label_a and (spot > spot_a or (spot = spot_a and id > id_a))")
+            pairs = pairs.where(different <= MOST_DIFFERENT).select(F.least("id_a", "id").alias("a"), F.greatest("id_a", "id").alias("b"))
+            pairs = pairs.distinct().join(compared, ["a", "b"], "left_anti")
+        compared = stored(pairs)
+        pairs = stored(_likely(compared, sets, similar_pct))
         # The likeliest partner of each set usually connects it; only pairs still apart then need their texts compared.
         for attempt in range(BEST_FIRST + 1):
-            apart = _labelled(pairs, labels, "a", "b").where("label_a <> label_b").select("a", "b", "similarity")
-            pairs = stored(apart)
+            pairs = stored(_labelled(pairs, labels, "a", "b").where("label_a <> label_b").select("a", "b", "similarity"))
             if pairs.isEmpty():
                 break
             if attempt < BEST_FIRST:
@@ -209,17 +307,17 @@ def _linked_sets(sets: DataFrame, docs: DataFrame, similar_pct: int) -> DataFram
             if not found.isEmpty():
                 links = found if links is None else links.unionByName(found)
                 labels = connected_components(links)
-        largest = counts.agg(F.max("members")).first()[0] or 0
-        hubs = max(1, 2 * hubs)
-        if hubs - 1 >= largest:
-            return labels
-        # Only buckets that still span several components need more hubs.
-        labelled = _labelled(open_buckets.select("id", "bucket"), labels, "id").withColumnRenamed("label_id", "label")
+        # Only buckets that still span several components need more.
+        labelled = _labelled(open_buckets.drop("label"), labels, "id").withColumnRenamed("label_id", "label")
         spread = labelled.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high")
-        open_buckets = stored(labelled.join(spread.select("bucket"), "bucket", "left_semi")
-                              .join(sets.select("id", "bits1", "bits2"), "id"))
-        if open_buckets.isEmpty():
-            return labels
+        open_buckets = stored(labelled.join(spread.select("bucket"), "bucket", "left_semi"))
+    large = open_buckets.where(F.col("members") > SMALL_BUCKET)
+    if large.isEmpty():
+        return labels
+    found = stored(_links_in_large_buckets(large.select("id", "label", "band", "bucket"), sets, docs, similar_pct))
+    if found.isEmpty():
+        return labels
+    return connected_components(found if links is None else links.unionByName(found))
 
 
 def near_duplicates(docs: DataFrame, similar_pct: int = SIMILAR_PCT) -> DataFrame:
@@ -231,10 +329,10 @@ def near_duplicates(docs: DataFrame, similar_pct: int = SIMILAR_PCT) -> DataFram
     has no shingles and is linked with nothing.
     """
     sketches = stored(docs.select("doc_id", "text").mapInArrow(
-        _sketch, "doc_id long, n_shingles long, sum1 long, sum2 long, bits1 long, bits2 long, registers binary"))
+        _sketch, "doc_id long, n_shingles long, n_bytes long, sum1 long, sum2 long, bits1 long, bits2 long, registers binary"))
     same = ["n_shingles", "sum1", "sum2"]
     sets = stored(sketches.where("n_shingles > 0").groupBy(*same).agg(
-        F.min("doc_id").alias("id"), *[F.max(c).alias(c) for c in ("bits1", "bits2", "registers")]))
+        F.min("doc_id").alias("id"), *[F.max(c).alias(c) for c in ("n_bytes", "bits1", "bits2", "registers")]))
     labels = _linked_sets(sets, docs, similar_pct)
     groups = _labelled(sets.select(*same, "id"), labels, "id").select(*same, "label_id")
     found = sketches.select("doc_id", *same).join(groups, same, "left")
