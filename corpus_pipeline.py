@@ -26,7 +26,8 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without later copies of repeated runs of lines; those that were nothing else go."""
-    cleaned = remove_repeated_lines(docs)
+    # Written first: each use of the new text below would otherwise compute it again.
+    cleaned = stored(remove_repeated_lines(docs))
     left = cleaned.where((F.col("n_removed_lines") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
     columns = {"n_chars": F.length("text").cast("long").alias("n_chars")}
     return left.select(*[columns.get(c, F.col(c)) for c in docs.columns])
