@@ -75,11 +75,14 @@ def payload_value(payload, key: str, parts: Column | None = None) -> Column:
 
 
 def extract_fields(df: DataFrame, payload: str = "payload",
-                   fields: Sequence[tuple[str, tuple[str, ...], str]] = PAYLOAD_FIELDS) -> DataFrame:
+                   fields: Sequence[tuple[str, tuple[str, ...], str]] = PAYLOAD_FIELDS,
+                   to_filter: bool = False) -> DataFrame:
     """Add one typed column per field; non-numeric text in a numeric field is NULL.
 
     The payload is split once (a helper column dropped at the end), and each
-    field looks its keys up in the parts.
+    field looks its keys up in the parts. With ``to_filter``, later filters test
+    the finished columns; otherwise Spark moves such filters before the parsing
+    and repeats it there for every mention of a column.
     """
     split = df.withColumn("__kv", kv_parts(payload))
     cols = {}
@@ -90,4 +93,8 @@ def extract_fields(df: DataFrame, payload: str = "payload",
         elif dtype == "long":
             raw = as_long(raw)
         cols[name] = raw
+    if to_filter:
+        # Filters on generated columns stay behind the generator.
+        parsed = F.inline(F.array(F.struct(*[c.alias(name) for name, c in cols.items()])))
+        return split.select(*df.columns, parsed)
     return split.withColumns(cols).drop("__kv")

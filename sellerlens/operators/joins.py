@@ -101,37 +101,35 @@ def last_before(outcomes: DataFrame, clicks: DataFrame, by: str, ts: str, click_
     Minute buckets keep step 1's sorts small even for such a seller, while
     step 2 holds at most one row per minute of the covered time span.
 
-    Both steps read the output of the step-1 window, which is already
-    partitioned by (key, bucket), so the clicks are computed and shuffled once.
-    The answer is the later of the two. NULL keys never match; one click may
-    serve many outcomes. Returns ``outcomes`` with ``out`` added.
+    Outcomes travel through step 1 with all their columns, and both steps need
+    every column of its window. Spark therefore shuffles outcomes and clicks once
+    and reads that shuffle for both. The answer is the later of the two. NULL
+    keys never match; one click may serve many outcomes. Returns ``outcomes``
+    with ``out`` added.
     """
     unit = {"minute": "minute", "hour": "hour", "day": "day"}[bucket]
-    o = outcomes.withColumn("__b", F.date_trunc(unit, F.col(ts)))
-    c = (clicks.where(F.col(by).isNotNull() & F.col(click_ts).isNotNull())
-         .select(F.col(by).alias(by), F.col(click_ts).alias("__cts"))
-         .withColumn("__b", F.date_trunc(unit, F.col("__cts"))))
-    cts_type = c.schema["__cts"].dataType
+    # Keys are never NULL here: Spark would otherwise filter NULLs for one of the two steps only and shuffle twice.
+    key = ["__k", "__none"]
+    zero = F.lit(0).cast(outcomes.schema[by].dataType)
+    o = outcomes.select(F.coalesce(by, zero).alias("__k"), F.isnull(by).alias("__none"), F.col(ts).alias("__t"),
+                        F.struct(*outcomes.columns).alias("__o"))
+    c = clicks.where(F.col(by).isNotNull() & F.col(click_ts).isNotNull()).select(
+        F.coalesce(by, zero).alias("__k"), F.lit(False).alias("__none"), F.col(click_ts).alias("__t"),
+        F.col(click_ts).alias("__cts"))
+    stacked = o.unionByName(c, allowMissingColumns=True).withColumn("__b", F.date_trunc(unit, "__t"))
     # Step 1: same bucket.
-    o_keys = o.where(F.col(by).isNotNull()).select(by, "__b", F.col(ts).alias("__t")).distinct()
-    stacked = (o_keys.select(by, "__b", "__t", F.lit(0).alias("__side"), F.lit(None).cast(cts_type).alias("__cts"))
-               .unionByName(c.select(by, "__b", F.col("__cts").alias("__t"), F.lit(1).alias("__side"), "__cts")))
-    w = (Window.partitionBy(by, "__b").orderBy("__t", "__side")
+    is_outcome = F.col("__o").isNotNull()
+    w = (Window.partitionBy(*key, "__b").orderBy("__t", F.col("__cts").asc_nulls_first())
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     marked = stacked.withColumn("__same", F.max("__cts").over(w))
-    same = marked.where(F.col("__side") == 0).select(by, "__b", "__t", "__same")
     # Step 2: earlier buckets, one row per (key, bucket); a bucket's own clicks
     # are excluded by the frame ending at the previous bucket.
-    buckets = marked.groupBy(by, "__b").agg(F.max("__cts").alias("__bmax"),
-                                            F.max(F.col("__side") == 0).alias("__has_outcome"))
-    wb = Window.partitionBy(by).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
+    buckets = marked.groupBy(*key, "__b").agg(F.max("__same").alias("__bmax"), F.max(is_outcome).alias("__has_outcome"))
+    wb = Window.partitionBy(*key).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
     prior = (buckets.withColumn("__prior", F.max("__bmax").over(wb))
-             .where(F.col("__has_outcome")).select(by, "__b", "__prior"))
-    matched = (same.join(prior, [by, "__b"], "left")
-               .select(F.col(by).alias("__k"), F.col("__b").alias("__mb"), F.col("__t").alias("__mt"),
-                       F.greatest("__same", "__prior").alias(out)))
-    cond = (F.col(by) == F.col("__k")) & (F.col("__b") == F.col("__mb")) & (F.col(ts) == F.col("__mt"))
-    return o.join(matched, cond, "left").select(*outcomes.columns, out)
+             .where(F.col("__has_outcome")).select(*key, "__b", "__prior"))
+    return (marked.where(is_outcome).join(prior, [*key, "__b"], "left")
+            .select("__o.*", F.greatest("__same", "__prior").alias(out)))
 
 
 def align(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "full",

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sellerlens import config as C
-from sellerlens.functions.payload import extract_fields
+from sellerlens.functions.payload import PAYLOAD_FIELDS, extract_fields
 from sellerlens.functions.ratios import distinct_actions
 from sellerlens.operators.joins import resolve_user
 from sellerlens.plans.common import context
@@ -37,6 +37,8 @@ NAV_COLUMNS = RAW_COLUMNS + ("calling_page_id", "user_id", "sid", "module_id", "
 TABLE_COLUMNS = {"event": EVENT_COLUMNS, "listing": LISTING_COLUMNS, "nav": NAV_COLUMNS}
 # Columns a table carries as NULL on every row.
 NULL_COLUMNS = {"listing": ("onboarding_flow", "tags", "error_code", "show_id")}
+# The payload fields that decide whether a click is tracked.
+LABEL_FIELDS = ("event_action", "sid")
 UNION_COLUMNS = ("source",) + LISTING_COLUMNS
 
 
@@ -100,11 +102,11 @@ def label_clicks(clickstream: DataFrame, sessions: DataFrame, kind: str | None,
     """Parsed, labelled clicks with the acting user recovered.
 
     ``kind`` is ``event``, ``listing`` or ``nav``; ``None`` gives all three in
-    one pass, tagged by ``source``. Rows are filtered to the rule set before
-    the session join, so the join only sees kept clicks.
+    one pass, tagged by ``source``. Only the fields that the rules test are parsed
+    on every row; the others, and the session join, only see kept clicks.
     """
     raw = scope(clickstream, site_id, day, days)
-    parsed = extract_fields(raw)
+    parsed = extract_fields(raw, fields=[f for f in PAYLOAD_FIELDS if f[0] in LABEL_FIELDS], to_filter=True)
     if kind is None:
         labelled = parsed.withColumn("source", _source())
         labelled = labelled.where(F.col("source").isNotNull()).withColumn(
@@ -114,8 +116,8 @@ def label_clicks(clickstream: DataFrame, sessions: DataFrame, kind: str | None,
             .otherwise(_label("nav")))
     else:
         labelled = parsed.withColumn("event_type", _label(kind)).where(F.col("event_type").isNotNull())
-    s = scope(sessions, site_id, day, days)
-    return _finish(labelled, s, kind)
+    labelled = extract_fields(labelled, fields=[f for f in PAYLOAD_FIELDS if f[0] not in LABEL_FIELDS])
+    return _finish(labelled, scope(sessions, site_id, day, days), kind)
 
 
 def payload_fields(clickstream: DataFrame) -> DataFrame:

@@ -216,3 +216,27 @@ def test_reports_from_stored_tables_equal_those_from_raw_clicks(spark, tables_di
     narrow = rollups.event_metrics_rollup_job(spark, tables_dir, as_of, target=str(tmp_path / "narrow"))
     total = [t.where("timeframe = 'Overall'").agg(F.sum("published_events")).first()[0] for t in (wide, narrow)]
     assert total[0] > total[1]
+
+
+def test_last_before_reads_each_input_once(spark, tmp_path):
+    base = datetime(2026, 3, 1, 12, 0, 0)
+    # Key 0 has clicks; an outcome without a key must not meet them.
+    spark.createDataFrame([(1, 0, base), (2, None, base), (3, 5, None)], "id int, k long, ts timestamp").write.parquet(f"{tmp_path}/outcomes")
+    spark.createDataFrame([(0, base - timedelta(seconds=5)), (0, base - timedelta(days=2)), (5, base)], "k long, cts timestamp").write.parquet(f"{tmp_path}/clicks")
+    found = last_before(spark.read.parquet(f"{tmp_path}/outcomes"), spark.read.parquet(f"{tmp_path}/clicks"), "k", "ts", "cts")
+    assert {r.id: r.last_click_ts for r in found.collect()} == {1: base - timedelta(seconds=5), 2: None, 3: None}
+    plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("FileScan") == 2
+
+
+def test_payload_filters_test_parsed_columns(spark):
+    # Made-up payloads: keys that end alike, an empty value, a value with "=", and a repeated key.
+    rows = [("fact=1&act=CLICK&sid=a=b",), ("act=&sid=x&sid=y",), ("sid",), ("",), (None,), ('{"act": "VIEW", "sid": "z"}',)]
+    payloads = spark.createDataFrame(rows, "payload string")
+    fields = [("act", ("act",), "string"), ("sid", ("sid",), "string")]
+    parsed = extract_fields(payloads, fields=fields, to_filter=True)
+    expected = [("CLICK", "a=b"), ("", "x"), (None, None), (None, None), (None, None), ("VIEW", "z")]
+    assert [(r.act, r.sid) for r in parsed.collect()] == expected
+    assert [(r.act, r.sid) for r in extract_fields(payloads, fields=fields).collect()] == expected
+    plan = parsed.where("act = 'CLICK' and sid like 'a%'")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Filter") < plan.index("Generate")
