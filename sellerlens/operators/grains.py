@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from sellerlens.config import DAILY, MONTHLY, OVERALL, WEEKLY
 from sellerlens.functions.dates import day_label, week_label
+from sellerlens.functions.ratios import quantile
 from sellerlens.operators.joins import with_calendar
 
 GRAINS = (DAILY, WEEKLY, MONTHLY, OVERALL)
@@ -61,12 +62,12 @@ def grains_for(timeframe: str) -> tuple[str, ...]:
     return (timeframe,) if timeframe in GRAINS else tuple(GRAINS)
 
 
-def overall_only(agg: Column) -> Column:
-    """An aggregate that is emitted at the Overall grain only (NULL elsewhere).
+def overall_quantile(x: str | Column, q: float) -> Column:
+    """A quantile at the Overall grain only (NULL elsewhere), because quantiles can't be merged across periods.
 
-    For statistics that cannot be merged across periods, such as percentiles.
+    Rows of other grains never enter a sketch.
     """
-    return F.when(F.col("timeframe") == OVERALL, agg)
+    return quantile(x, q, F.col("timeframe") == OVERALL)
 
 
 def distinct_flag_counts(df: DataFrame, keys: Sequence[str], entity: str, total: str | None,

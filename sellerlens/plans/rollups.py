@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sellerlens.config import DIMS
-from sellerlens.functions.ratios import count_where, quantile, ratio, round_half_up
+from sellerlens.functions.ratios import count_where, ratio, round_half_up
 from sellerlens.operators.filters import fill_dims, slice_by
-from sellerlens.operators.grains import GRAINS, label_grains, overall_only
+from sellerlens.operators.grains import GRAINS, label_grains, overall_quantile
 from sellerlens.operators.joins import align, seller_lookup, with_dims
 from sellerlens.plans.store import Store
 from sellerlens.session import storage_root
@@ -37,7 +37,7 @@ def _prepare(df: DataFrame, date_col: str, cal: DataFrame, since: date | None, d
 def _gap_stats(df: DataFrame, prefix: str, cond=None) -> list:
     g = F.col("gap_minutes") if cond is None else F.when(cond, F.col("gap_minutes"))
     return [round_half_up(F.avg(g), 2).alias(f"{prefix}_avg"),
-            *[overall_only(quantile(g, q)).alias(f"{prefix}_p{int(q * 100)}") for q in (0.5, 0.75, 0.9)]]
+            *[overall_quantile(g, q).alias(f"{prefix}_p{int(q * 100)}") for q in (0.5, 0.75, 0.9)]]
 
 
 def event_counts_rollup(rate_facts: DataFrame, cal: DataFrame, since: date | None = None,

@@ -66,14 +66,13 @@ def setup_success(event_clicks: DataFrame, published: DataFrame, lookup: DataFra
                                      F.sum("p").cast("long").alias("publishers")])
 
 
-def setup_funnel(latest: DataFrame, rate_facts: DataFrame, adoption: DataFrame, first_show: DataFrame,
+def setup_funnel(latest: DataFrame, publishing_days: DataFrame, adoption: DataFrame, first_show: DataFrame,
                  lookup: DataFrame, cal: DataFrame, dims: Sequence[str] = DIMS) -> DataFrame:
     """By activation day and seller dimensions: activated, published, with a listing,
     both (show-ready) and streamed within 14 days. Steps are not ordered in time."""
     base = (latest.where(F.col("studio_activated_ts").isNotNull())
             .select("seller_id", F.to_date("studio_activated_ts").alias("dt")).dropDuplicates(["seller_id"]))
-    published = rate_facts.where((F.col("metric_name") == "event_completion") & (F.col("numerator") > 0)) \
-        .select("seller_id").distinct().withColumn("pub", F.lit(1))
+    published = publishing_days.select("seller_id").distinct().withColumn("pub", F.lit(1))
     listed = adoption.select("seller_id").distinct().withColumn("lst", F.lit(1))
     streamed = first_show.where(F.col("streamed_14d") == 1).select("seller_id").distinct().withColumn("s14", F.lit(1))
     flagged = (base.join(published, "seller_id", "left").join(listed, "seller_id", "left")
@@ -165,12 +164,11 @@ def error_codes(event_clicks: DataFrame) -> DataFrame:
     return c.groupBy("dt", "error_code").agg(_actions().alias("actions"), _sellers().alias("sellers"))
 
 
-def draft_to_publish(event_clicks: DataFrame, event_counts: DataFrame, cal: DataFrame) -> DataFrame:
+def draft_to_publish(event_clicks: DataFrame, publishing_days: DataFrame, cal: DataFrame) -> DataFrame:
     """By day: distinct form saves, sellers who saved, and those of them who published
     that day (before or after the save)."""
     saves = K.select_labels(event_clicks, [C.FORM_SAVE])
-    pubs = (event_counts.where(F.col("events_published") > 0)
-            .select("dt", F.col("seller_id").alias("user_id")).distinct().withColumn("pub", F.lit(True)))
+    pubs = publishing_days.select("dt", F.col("seller_id").alias("user_id")).withColumn("pub", F.lit(True))
     marked = saves.join(pubs, ["dt", "user_id"], "left")
     return _by_period(marked, cal, [], [
         _actions().alias("saves"), _sellers().alias("savers"),
@@ -277,7 +275,7 @@ def setup_success_job(spark: SparkSession, tables_dir: str, as_of: date | None =
 
 def setup_funnel_job(spark, tables_dir, as_of=None):
     s = _store(spark, tables_dir, as_of)
-    return setup_funnel(snapshot_latest(s.t.seller_snapshot), s.rate_facts(), s.adoption(), s.first_show(),
+    return setup_funnel(snapshot_latest(s.t.seller_snapshot), s.publishing_days(), s.adoption(), s.first_show(),
                         seller_lookup(s.t.seller_dim, DIMS), s.t.calendar_day)
 
 
@@ -334,7 +332,7 @@ def error_codes_job(spark, tables_dir, as_of=None):
 
 def draft_to_publish_job(spark, tables_dir, as_of=None):
     s = _store(spark, tables_dir, as_of)
-    return draft_to_publish(s.clicks("event"), s.event_counts(), s.t.calendar_day)
+    return draft_to_publish(s.clicks("event"), s.publishing_days(), s.t.calendar_day)
 
 
 def edits_before_publish_job(spark, tables_dir, as_of=None):

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from sellerlens.config import DIMS
 from sellerlens.functions.ratios import count_where, distinct_where, pct, quantile, round_half_up
 from sellerlens.operators.filters import on_day, slice_by, trailing
-from sellerlens.operators.grains import GRAINS, distinct_flag_counts, grains_for, label_grains, overall_only
+from sellerlens.operators.grains import GRAINS, distinct_flag_counts, grains_for, label_grains, overall_quantile
 from sellerlens.operators.joins import seller_lookup, with_dims
 from sellerlens.plans.common import context
 
@@ -376,7 +376,7 @@ def show_rollup(shows: DataFrame, lookup: DataFrame, cal: DataFrame, since: date
     main = labelled.groupBy(*keys).agg(
         *[F.sum(c).alias(n) for n, c in SHOW_SUMS.items()],
         *[round_half_up(F.avg(c), 2).alias(n) for n, c in SHOW_MEANS.items()],
-        *[overall_only(quantile(c, q)).alias(n) for n, (c, q) in SHOW_PERCENTILES.items()])
+        *[overall_quantile(c, q).alias(n) for n, (c, q) in SHOW_PERCENTILES.items()])
     by_show = distinct_flag_counts(labelled, keys, SHOW, "n_streams", show_flags())
     by_seller = distinct_flag_counts(labelled, keys, SELLER, "n_streaming_sellers", seller_flags())
     out = main.join(by_show, keys, "left").join(by_seller, keys, "left")

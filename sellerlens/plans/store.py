@@ -42,6 +42,13 @@ def published_events(live_events: DataFrame) -> DataFrame:
                     F.to_date("creation_time").alias("creation_dt"))
 
 
+def publishing_days(published: DataFrame, cfg: MetricConfig) -> DataFrame:
+    """Each day of the recent weeks (``dt``) with each seller who published a show on it."""
+    recent = in_week_ages(published, "creation_dt", cfg.as_of, cfg.week_ages)
+    return (recent.where(F.col("event_id").isNotNull() & F.col("seller_id").isNotNull())
+            .select(F.col("creation_dt").alias("dt"), "seller_id").distinct())
+
+
 def event_completion_counts(published: DataFrame, event_clicks: DataFrame, cfg: MetricConfig) -> DataFrame:
     """Per day and seller: distinct shows published and distinct create clicks.
 
@@ -217,6 +224,9 @@ class Store:
             return self._read(f"ingest_{kind}_clicks").withColumn("session_dt", F.col("dt"))
         return K.label_clicks(self.t.clickstream, self.t.sessions, kind, self.cfg.site_id)
 
+    def publishing_days(self) -> DataFrame:
+        return publishing_days(self.published, self.cfg)
+
     def event_counts(self) -> DataFrame:
         return event_completion_counts(self.published, self.clicks("event"), self.cfg)
 
