@@ -5,6 +5,9 @@ largest inner product then belongs to the nearest vector. Centroids from a
 bounded sample define the posting lists. A vector near a boundary goes to every
 list that is almost as near as its own. A query walks a neighbour graph of the
 centroids and reads the lists whose distance is within a ratio of the nearest.
+The more lists there are, the wider that ratio has to be, so it is chosen for each
+index: some queries are compared with all vectors, and the ratio grows until their
+lists hold enough of the true neighbours.
 Long lists are cut into slices, so no task meets a whole crowded region.
 """
 
@@ -27,9 +30,13 @@ LIST_SIZE = 4096
 # At most 1,024 centroids, which every task holds with their graph.
 MOST_LISTS = 1024
 GRAPH_DEGREE = 12
-# Squared distances, relative to the nearest centroid's.
+# Least squared distance, for vectors of length 1, that a search ratio multiplies.
+CLOSEST = 0.01
+# Squared distances, relative to the nearest centroid's; searches start at theirs and widen.
 REPLICATE_WITHIN, SEARCH_WITHIN = 1.02, 1.25
 MOST_REPLICAS = 4
+# Share of the true neighbours that the lists read must hold, measured on this many queries.
+LEAST_RECALL, TRIAL_QUERIES = 0.95, 256
 # Vectors and queries that one task compares at once.
 SLICE, QUERY_SLICE = 8192, 4096
 
@@ -78,24 +85,37 @@ def centroid_graph(centroids: np.ndarray) -> np.ndarray:
     return np.hstack([near, (np.arange(len(centroids))[:, None] + 1) % len(centroids)])
 
 
+def lists_holding(points: np.ndarray, centroids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each vector its nearest lists, and which of them hold it."""
+    distance = _distances(points, centroids)
+    replicas = min(MOST_REPLICAS, distance.shape[1])
+    near = np.argpartition(distance, replicas - 1, 1)[:, :replicas]
+    return near, np.take_along_axis(distance, near, 1) <= REPLICATE_WITHIN * distance.min(1, keepdims=True)
+
+
 def lists_within(queries: np.ndarray, centroids: np.ndarray, graph: np.ndarray, ratio: float) -> tuple[np.ndarray, np.ndarray]:
     """Query and list numbers of the lists whose squared distance is at most ``ratio`` times the nearest's.
 
-    The walk starts at one centroid, moves to nearer neighbours, and goes on from
-    every centroid that is within the ratio of the nearest one seen so far.
+    A query that all but coincides with a centroid counts as ``CLOSEST`` from it,
+    because no multiple of nothing would reach another list. The walk starts at one
+    centroid, moves to nearer neighbours, and goes on from every centroid that is
+    within the ratio of the nearest one seen so far.
     """
+    def limit(distance):
+        return ratio * np.maximum(distance.min(1, keepdims=True), CLOSEST)
+
     distance = np.full((len(queries), len(centroids)), np.inf)
     walked = np.zeros(distance.shape, bool)
     query, at = np.arange(len(queries)), np.zeros(len(queries), np.int64)
     while len(query):
         distance[query, at] = ((queries[query] - centroids[at]) ** 2).sum(1)
-        open_ = (distance <= ratio * distance.min(1, keepdims=True)) & ~walked
+        open_ = (distance <= limit(distance)) & ~walked
         walked |= open_
         query, at = np.nonzero(open_)
         query, at = np.repeat(query, graph.shape[1]), graph[at].ravel()
         new = np.isinf(distance[query, at])
         query, at = np.divmod(np.unique(query[new] * len(centroids) + at[new]), len(centroids))
-    return np.nonzero(distance <= ratio * distance.min(1, keepdims=True))
+    return np.nonzero(distance <= limit(distance))
 
 
 def _matrix(column: pa.Array | pd.Series, size: int) -> np.ndarray:
@@ -130,13 +150,64 @@ def _best_in_slice(key: tuple, vectors: pd.DataFrame, queries: pd.DataFrame, siz
     return pd.concat(out) if out else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
 
 
+def _search_queries(q: np.ndarray) -> np.ndarray:
+    return np.hstack([q / np.linalg.norm(q, axis=1, keepdims=True), np.zeros((len(q), 1))])
+
+
+def _true_neighbour_lists(good: DataFrame, own: np.ndarray, q: np.ndarray, sample: np.ndarray, norm: float,
+                          centroids: np.ndarray, count: int) -> pd.DataFrame:
+    """``query`` (row of ``q``) and ``lists`` of the ``count`` best of all vectors for each query.
+
+    The vectors in ``sample`` give a score that each query's neighbours reach at
+    least, so a task returns few others, and never more than ``count`` a query.
+    """
+    score = q @ sample.T
+    # A query may itself be in the sample, so one more has to reach the score; rounding must not lose equals.
+    reached = np.partition(score, -count - 1, 1)[:, -count - 1] if score.shape[1] > count else np.full(len(q), -np.inf)
+    reached = reached - 1e-9 * norm * np.linalg.norm(q, axis=1)
+
+    def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scores, held = np.full((len(q), count), -np.inf), np.zeros((len(q), count, q.shape[1]))
+        for batch in batches:
+            for at in range(0, len(batch), 2048):
+                part = batch.slice(at, 2048)
+                v = _matrix(part.column("v"), q.shape[1])
+                new = q @ v.T
+                new[(own[:, None] == part.column("vec_id").to_numpy()) | (new < reached[:, None])] = -np.inf
+                top = np.argpartition(-new, min(count, len(v)) - 1, 1)[:, :count]
+                scores, held = np.hstack([scores, np.take_along_axis(new, top, 1)]), np.concatenate([held, v[top]], 1)
+                top = np.argpartition(-scores, count - 1, 1)[:, :count]
+                scores, held = np.take_along_axis(scores, top, 1), np.take_along_axis(held, top[:, :, None], 1)
+        row, k = np.nonzero(scores > -np.inf)
+        near, holds = lists_holding(_lengthened(held[row, k], norm), centroids)
+        yield pa.RecordBatch.from_arrays([pa.array(row), pa.array(scores[row, k]), pa.array([n[h].tolist() for n, h in zip(near, holds)], pa.list_(pa.int32()))],
+                                         names=["query", "score", "lists"])
+
+    order = Window.partitionBy("query").orderBy(F.desc("score"))
+    return (good.mapInArrow(best, "query long, score double, lists array<int>").withColumn("rank", F.row_number().over(order))
+            .where(F.col("rank") <= count).select("query", "lists").toPandas())
+
+
+def wide_enough(queries: np.ndarray, neighbours: pd.DataFrame, centroids: np.ndarray, graph: np.ndarray, ratio: float) -> float:
+    """The search ratio, from ``ratio`` up, whose lists hold ``LEAST_RECALL`` of the neighbours (``query``, ``lists``)."""
+    while len(neighbours):
+        reads = np.zeros((len(queries), len(centroids)), bool)
+        reads[lists_within(queries, centroids, graph, ratio)] = True
+        found = [reads[query, lists].any() for query, lists in zip(neighbours["query"], neighbours["lists"])]
+        if np.mean(found) >= LEAST_RECALL:
+            break
+        ratio *= 1.04
+    return ratio
+
+
 def nearest_vectors(vectors: DataFrame, is_query, count: int = NEIGHBOURS, search_within: float = SEARCH_WITHIN) -> DataFrame:
     """``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``: the nearest vectors found for each query.
 
     ``vectors`` has ``vec_id`` and ``embedding``; ``is_query`` is a condition on its
     rows. The score is the inner product in double precision; ties go to the
     smaller ``vec_id``, and a query is never its own neighbour. Unusable vectors
-    (see ``usable_vectors``) are neither queries nor candidates.
+    (see ``usable_vectors``) are neither queries nor candidates. Searches read lists
+    within ``search_within``, or further where that would miss too many neighbours.
     """
     good, size, norm = usable_vectors(vectors)
     good = stored(good.withColumn("query", F.coalesce(is_query, F.lit(False))))
@@ -145,17 +216,20 @@ def nearest_vectors(vectors: DataFrame, is_query, count: int = NEIGHBOURS, searc
     if not total:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     sample = good.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).select("v").toPandas()
-    centroids = fit_centroids(_lengthened(_matrix(sample["v"], size), norm), min(MOST_LISTS, -(-total // LIST_SIZE)))
+    sample = _matrix(sample["v"], size)
+    centroids = fit_centroids(_lengthened(sample, norm), min(MOST_LISTS, -(-total // LIST_SIZE)))
     graph = centroid_graph(centroids)
+    if len(centroids) > 1:
+        trial = good.where("query").orderBy(F.xxhash64("vec_id", F.lit("trial")), "vec_id").limit(TRIAL_QUERIES).select("vec_id", "v").toPandas()
+        q = _matrix(trial["v"], size)
+        neighbours = _true_neighbour_lists(good, trial["vec_id"].to_numpy(), q, sample, norm, centroids, count) if len(q) else trial
+        search_within = wide_enough(_search_queries(q), neighbours, centroids, graph, search_within)
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, len(batch), 2048):
                 part = batch.slice(at, 2048)
-                distance = _distances(_lengthened(_matrix(part.column("v"), size), norm), centroids)
-                replicas = min(MOST_REPLICAS, distance.shape[1])
-                near = np.argpartition(distance, replicas - 1, 1)[:, :replicas]
-                held = np.take_along_axis(distance, near, 1) <= REPLICATE_WITHIN * distance.min(1, keepdims=True)
+                near, held = lists_holding(_lengthened(_matrix(part.column("v"), size), norm), centroids)
                 row, k = np.nonzero(held)
                 yield pa.RecordBatch.from_arrays([*part.take(pa.array(row)).select(["vec_id", "v"]).columns,
                                                   pa.array(near[row, k].astype(np.int32))], names=["vec_id", "v", "list"])
@@ -164,9 +238,7 @@ def nearest_vectors(vectors: DataFrame, is_query, count: int = NEIGHBOURS, searc
         for batch in batches:
             for at in range(0, len(batch), 1024):
                 part = batch.slice(at, 1024)
-                q = _matrix(part.column("v"), size)
-                q = np.hstack([q / np.linalg.norm(q, axis=1, keepdims=True), np.zeros((len(q), 1))])
-                row, lists = lists_within(q, centroids, graph, search_within)
+                row, lists = lists_within(_search_queries(_matrix(part.column("v"), size)), centroids, graph, search_within)
                 yield pa.RecordBatch.from_arrays([*part.take(pa.array(row)).select(["vec_id", "v"]).columns,
                                                   pa.array(lists.astype(np.int32))], names=["query_id", "v", "list"])
 

@@ -30,6 +30,19 @@ def test_nearest_vectors_recall_scores_and_odd_rows(spark):
     assert nearest_vectors.nearest_vectors(table.where("vec_id >= 10000"), F.lit(True)).collect() == []
 
 
+def test_nearest_vectors_recall_with_hundreds_of_lists(spark, monkeypatch):
+    monkeypatch.setattr(nearest_vectors, "LIST_SIZE", 48)
+    vectors = np.random.default_rng(8).normal(size=(12_000, 32))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>").repartition(8)
+    got = nearest_vectors.nearest_vectors(table, F.col("vec_id") % 40 == 0).toPandas()
+    hits = 0
+    for q, found in got.groupby("query_id"):
+        score = vectors @ vectors[q]
+        score[q] = -np.inf
+        hits += len(set(found.vec_id) & set(np.argsort(-score)[:20]))
+    assert len(got) == 6000 and hits / 6000 >= 0.9
+
+
 def test_url_rules_and_reputation(spark):
     urls = ["http://WWW.Example.com/en/a?b#c", "https://shop.example.com/en/", "ftp://x.com/", "http://com", "http://a.net/es/1",
             "http://bad.org/x", "nothing", None, "http://h.org?x://y/z", "http://xexample.com/en/"]
