@@ -7,6 +7,10 @@ with the same lines, so suffixes of one rank form an interval with a common
 prefix of at least that length, and every member but the first is a later copy.
 Overlapping copies join to the maximal repeated run. Suffixes whose prefix occurs
 once drop out before the next doubling.
+
+By default a single line is a run. The ranks of lines are enough then, because
+every line in a later copy of a longer run is a later copy itself. Doubling goes
+as far as a larger minimum asks.
 """
 
 from __future__ import annotations
@@ -16,8 +20,8 @@ from pyspark.sql import functions as F
 
 from sellerlens.llm.storage import stored
 
-# Shorter runs are headings and other short lines that texts share by chance.
-MIN_LINES = 2
+# A shared passage is often one line. A larger minimum spares lines that texts share by chance, whatever their length.
+MIN_LINES = 1
 
 
 def _ranked(suffixes: DataFrame, *parts: str) -> DataFrame:
