@@ -39,11 +39,13 @@ ALLOWED = (
     r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}",
     r"(sha\d+|md5)[-=_].*",
     r".*(0123456789|abcdefghij|ABCDEFGHIJ).*",
-    r"[A-Za-z]*([-_/=+]+[A-Za-z]*)*",
+    # Letters and separators, unless a part is too long for a word or changes its letter case as no word or joined name does.
+    r"(?!.*(?:[a-z]{20}|[A-Z]{20}|[A-Z]{2}[a-z]|[a-z][A-Z](?![a-z]{2})))[A-Za-z/_=+-]+",
     r"[0-9/_=+-]+",
 )
 
-_SURPRISE = [0.0] + [n * math.log2(n) for n in range(1, WINDOW + 1)]
+# One more than a window holds, because a character enters before the oldest leaves.
+_SURPRISE = [0.0] + [n * math.log2(n) for n in range(1, WINDOW + 2)]
 
 
 def highest_entropy(run: bytes, window: int = WINDOW) -> float:
