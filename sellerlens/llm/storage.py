@@ -11,6 +11,13 @@ from sellerlens.session import storage_root
 _written: list[str] = []
 
 
+def new_folder(spark: SparkSession) -> str:
+    """Name a folder of its own under the shared folder; ``drop_stored`` deletes it."""
+    path = f"{storage_root(spark)}/steps/{uuid.uuid4().hex}"
+    _written.append(path)
+    return path
+
+
 def stored(df: DataFrame) -> DataFrame:
     """Write ``df`` as Parquet under the shared folder and read it back.
 
@@ -19,9 +26,8 @@ def stored(df: DataFrame) -> DataFrame:
     until ``drop_stored``, because results that read them are lazy.
     """
     spark = df.sparkSession
-    path = f"{storage_root(spark)}/steps/{uuid.uuid4().hex}"
+    path = new_folder(spark)
     df.write.parquet(path)
-    _written.append(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
