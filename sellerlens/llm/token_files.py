@@ -3,9 +3,9 @@
 The documents' ids follow one another in order of ``doc_id``, each document closed
 by an end token, and are cut into sequences of one length. A file holds part of
 that stream in Arrow's file format: record batches with a fixed-size list of ids
-and one of mask bytes per sequence (1 for a token, 0 for the filling at the end of
-the file). Sequence i of a mapped file is a view of its bytes, nothing is copied or
-parsed. Beside each file lies a list of its documents in the same format.
+and one of mask bits per sequence (unset for the filling at the end of the file).
+Sequence i of a mapped file is a view of its bytes, nothing is copied or parsed.
+Ids take two bytes each where the vocabulary allows it. Beside each file lies a list of its documents in the same format.
 
 Words are encoded once per distinct word and remembered. That gives the ids of
 the whole text for tokenizers that never join characters across white space.
@@ -37,41 +37,53 @@ SEQUENCE = 2048
 # Sequences per record batch, and text per file.
 BATCH_SEQUENCES, FILE_BYTES = 512, 64 << 20
 # Distinct words remembered by one Python worker.
-REMEMBERED = 400_000
+REMEMBERED = 2_000_000
 
 _DOCUMENTS = pa.schema([("doc_id", pa.int64()), ("first", pa.int64()), ("n_tokens", pa.int64())])
 
 
 class WordEncoder:
-    """Encodes texts word by word with a tokenizer that keeps words apart."""
+    """Encodes texts word by word with a tokenizer that keeps words apart.
+
+    Ids are found by a word's hash: ``keys`` are in order, and ``places`` says where
+    in ``flat`` the word's ids begin and end.
+    """
 
     def __init__(self, tokenizer: Tokenizer) -> None:
         self.tokenizer = tokenizer
-        self.known: dict[bytes, list[int]] = {}
-
-    def _ids(self, words: list[bytes]) -> list[list[int]]:
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        ids = list(map(self.known.get, words))
-        missing = [i for i, x in enumerate(ids) if x is None]
-        found = self.tokenizer.encode_batch([words[i].decode("utf-8", "replace") for i in missing], add_special_tokens=False)
-        for i, encoding in zip(missing, found):
-            ids[i] = self.known[words[i]] = encoding.ids
-        return ids
+        self.type = np.uint16 if tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
+        self._forget()
+
+    def _forget(self) -> None:
+        self.keys, self.places, self.flat = np.zeros(0, np.uint64), np.zeros((0, 2), np.int64), np.zeros(0, self.type)
+
+    def _learn(self, keys: np.ndarray, words: list[str]) -> None:
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        ends = len(self.flat) + np.cumsum(np.fromiter(map(len, found), np.int64, len(found)))
+        places = np.column_stack([np.concatenate([[len(self.flat)], ends[:-1]]), ends])
+        self.flat = np.concatenate([self.flat, np.fromiter(chain.from_iterable(found), self.type, int(ends[-1]) - len(self.flat))])
+        order = np.argsort(keys)
+        at = np.searchsorted(self.keys, keys[order])
+        self.keys, self.places = np.insert(self.keys, at, keys[order]), np.insert(self.places, at, places[order], 0)
 
     def encode(self, texts: Texts, end: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, each closed by ``end``, and how many each text has."""
         words, data = words_of(texts), texts.data.tobytes()
-        which, _ = pd.factorize(words.hash)
-        first = np.flatnonzero(np.diff(np.maximum.accumulate(which), prepend=-1)) if len(which) else which
-        distinct = self._ids([data[a:b] for a, b in zip(words.start[first].tolist(), words.end[first].tolist())])
-        # The end token is one more distinct word, which follows each text's own.
-        distinct.append([end])
-        which = np.insert(which, words.bounds[1:], len(distinct) - 1)
-        sizes = np.fromiter(map(len, distinct), np.int64, len(distinct))
-        flat = np.fromiter(chain.from_iterable(distinct), np.uint32, int(sizes.sum()))
-        begin = np.concatenate([[0], np.cumsum(sizes[which])])
-        ids = flat[np.repeat((np.cumsum(sizes) - sizes)[which] - begin[:-1], sizes[which]) + np.arange(begin[-1])]
+        which, distinct = pd.factorize(words.hash)
+        if len(self.keys) > REMEMBERED:
+            self._forget()
+        at = np.searchsorted(self.keys, distinct)
+        new = np.flatnonzero(np.append(self.keys, np.uint64(0))[at] != distinct)
+        if len(new):
+            first = np.flatnonzero(np.diff(np.maximum.accumulate(which), prepend=-1))[new]
+            self._learn(distinct[new], [data[a:b].decode("utf-8", "replace") for a, b in zip(words.start[first].tolist(), words.end[first].tolist())])
+        # The end token follows each text's words as one more of them.
+        flat = np.append(self.flat, self.type(end))
+        places = np.vstack([self.places[np.searchsorted(self.keys, distinct)], [[len(flat) - 1, len(flat)]]])
+        places = places[np.insert(which, words.bounds[1:], len(distinct))]
+        sizes = places[:, 1] - places[:, 0]
+        begin = np.concatenate([[0], np.cumsum(sizes)])
+        ids = flat[np.repeat(places[:, 0] - begin[:-1], sizes) + np.arange(begin[-1])]
         return ids, np.diff(begin[words.bounds + np.arange(len(words.bounds))])
 
 
@@ -86,11 +98,11 @@ def _opened(path: str) -> tuple[fs.FileSystem, str]:
 class TokenWriter:
     """Cuts a stream of ids into sequences and writes them batch by batch."""
 
-    def __init__(self, folder: str, name: str, sequence: int) -> None:
+    def __init__(self, folder: str, name: str, sequence: int, kind: type) -> None:
         system, root = _opened(folder)
         system.create_dir(root, recursive=True)
         self.sequence, self.held, self.waiting = sequence, [], 0
-        self.schema = pa.schema([("ids", pa.list_(pa.uint32(), sequence)), ("mask", pa.list_(pa.uint8(), sequence))])
+        self.schema = pa.schema([("ids", pa.list_(pa.from_numpy_dtype(kind), sequence)), ("mask", pa.list_(pa.bool_(), sequence))])
         self.files = [system.open_output_stream(f"{root}/{name}.{kind}") for kind in ("tokens", "documents")]
         self.tokens, self.documents = (pa.ipc.new_file(f, s) for f, s in zip(self.files, (self.schema, _DOCUMENTS)))
         self.n_tokens = self.n_documents = 0
@@ -109,7 +121,7 @@ class TokenWriter:
         """Write all whole pieces of ``size`` ids that wait."""
         ids = np.concatenate(self.held)
         for at in range(0, len(ids) - size + 1, size):
-            self._batch(ids[at:at + size], np.ones(size, np.uint8))
+            self._batch(ids[at:at + size], np.ones(size, bool))
         self.held = [ids[len(ids) - len(ids) % size:]]
         self.waiting = len(self.held[0])
 
@@ -120,7 +132,7 @@ class TokenWriter:
     def close(self) -> None:
         if self.waiting:
             filling = -self.waiting % self.sequence
-            self._batch(np.pad(np.concatenate(self.held), (0, filling)), np.pad(np.ones(self.waiting, np.uint8), (0, filling)))
+            self._batch(np.pad(np.concatenate(self.held), (0, filling)), np.pad(np.ones(self.waiting, bool), (0, filling)))
         for part in (self.tokens, self.documents, *self.files):
             part.close()
 
@@ -136,23 +148,22 @@ class TokenFile:
         self.sequence = self.readers[0].schema.field("ids").type.list_size
         self.batch_number, self.batch = -1, None
 
-    def _column(self, number: int, name: str) -> np.ndarray:
+    def _column(self, number: int, name: str) -> pa.Array:
         if number != self.batch_number:
             self.batch_number, self.batch = number, self.readers[0].get_batch(number)
-        return self.batch.column(name).flatten().to_numpy()
+        return self.batch.column(name).flatten()
 
-    def at(self, i: int) -> tuple[np.ndarray, np.ndarray]:
+    def at(self, i: int) -> tuple[pa.Array, pa.Array]:
         """Ids and mask of sequence ``i``."""
         number, row = divmod(i, BATCH_SEQUENCES)
-        part = slice(row * self.sequence, (row + 1) * self.sequence)
-        return self._column(number, "ids")[part], self._column(number, "mask")[part]
+        return tuple(self._column(number, name).slice(row * self.sequence, self.sequence) for name in ("ids", "mask"))
 
     def ids(self, start: int, end: int) -> Iterator[np.ndarray]:
         """Views of the ids from ``start`` to ``end`` of the file's stream, one per record batch."""
         size = BATCH_SEQUENCES * self.sequence
         while start < end:
             number, at = divmod(start, size)
-            part = self._column(number, "ids")[at:at + end - start]
+            part = self._column(number, "ids").slice(at, end - start).to_numpy()
             yield part
             start += len(part)
 
@@ -182,7 +193,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, sequenc
         path = uuid.uuid4().hex
         for batch in batches:
             for texts in text_chunks(batch.column("text")):
-                writer = writer or TokenWriter(folder, path, sequence)
+                writer = writer or TokenWriter(folder, path, sequence, encoder.type)
                 writer.add(batch.column("doc_id").slice(texts.first, len(texts)), *encoder.encode(texts, end))
         if writer:
             writer.close()
@@ -210,7 +221,7 @@ def documents_in_files(files: DataFrame) -> DataFrame:
                 sums = np.zeros(len(found), np.int64)
                 for row, (a, n) in enumerate(zip(first.tolist(), count.tolist())):
                     for part in file.ids(a, a + n):
-                        sums[row] = zlib.crc32(part.astype("<u4", copy=False), int(sums[row]))
+                        sums[row] = zlib.crc32(part.astype("<u4"), int(sums[row]))
                 yield pa.RecordBatch.from_arrays([found.column("doc_id"), pa.array(first + start), found.column("n_tokens"), pa.array(sums)],
                                                  names=["doc_id", "start", "n_tokens", "ids_crc32"])
 

@@ -45,8 +45,8 @@ def test_token_files_hold_what_the_tokenizer_gives(spark):
     for row in files.collect():
         file = TokenFile(row["path"])
         masks = [file.at(i)[1] for i in range(-(-row["n_tokens"] // 16))]
-        assert sum(int(m.sum()) for m in masks) == row["n_tokens"] and {len(m) for m in masks} == {16}
-        assert not file.at(0)[0].flags.owndata
+        assert sum(m.true_count for m in masks) == row["n_tokens"] and {len(m) for m in masks} == {16}
+        assert not file.at(0)[0].to_numpy().flags.owndata
 
 
 def test_token_files_of_an_empty_table(spark):
