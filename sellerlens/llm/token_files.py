@@ -8,7 +8,8 @@ Sequence i of a mapped file is a view of its bytes, nothing is copied or parsed.
 Ids take two bytes each where the vocabulary allows it. Beside each file lies a list of its documents in the same format.
 
 Words are encoded once per distinct word and remembered. That gives the ids of
-the whole text for tokenizers that never join characters across white space.
+the whole text for tokenizers that ignore letter case and never join characters
+across white space, or a letter and the comma or full stop after it.
 """
 
 from __future__ import annotations
@@ -43,7 +44,7 @@ _DOCUMENTS = pa.schema([("doc_id", pa.int64()), ("first", pa.int64()), ("n_token
 
 
 class WordEncoder:
-    """Encodes texts word by word with a tokenizer that keeps words apart.
+    """Encodes texts word by word with a tokenizer that ignores case and keeps words apart.
 
     Ids are found by a word's hash: ``keys`` are in order, and ``places`` says where
     in ``flat`` the word's ids begin and end.
@@ -68,7 +69,9 @@ class WordEncoder:
 
     def encode(self, texts: Texts, end: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, each closed by ``end``, and how many each text has."""
-        words, data = words_of(texts), texts.data.tobytes()
+        data = texts.data.tobytes()
+        # Capitals and a comma or full stop after a letter change no other ids, but special tokens are told by their case.
+        words = words_of(texts, lower=b"<|" not in data, marks=b".,")
         which, distinct = pd.factorize(words.hash)
         if len(self.keys) > REMEMBERED:
             self._forget()

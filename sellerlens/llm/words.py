@@ -90,8 +90,8 @@ def stretch_hashes(codes: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.
     return mixed((sums[end] - sums[start]) * back[start] + (end - start).astype(np.uint64))
 
 
-def words_of(texts: Texts, lower: bool = False) -> Words:
-    """Find and hash the words; ``lower`` maps A-Z to a-z first."""
+def words_of(texts: Texts, lower: bool = False, marks: bytes = b"") -> Words:
+    """Find and hash the words; ``lower`` maps A-Z to a-z first. One of ``marks`` after a letter a-z begins another word."""
     data, bounds = texts.data, texts.bounds
     inside = np.zeros(len(data) + 1, bool)
     inside[:-1] = ~_SPACE[data]
@@ -101,6 +101,10 @@ def words_of(texts: Texts, lower: bool = False) -> Words:
     cuts = bounds[(bounds > 0) & (bounds < len(data))]
     first[cuts] = inside[cuts]
     last[cuts - 1] = inside[cuts - 1]
+    if marks:
+        letter = (_LOWER[data] >= 97) & (_LOWER[data] <= 122)
+        cuts = np.flatnonzero(letter[:-1] & np.isin(np.arange(256), list(marks))[data[1:]]) + 1
+        first[cuts] = last[cuts - 1] = True
     start, end = np.flatnonzero(first), np.flatnonzero(last) + 1
     codes = _BYTE_CODE[_LOWER[data] if lower else data]
     return Words(start, end, stretch_hashes(codes, start, end), np.searchsorted(start, bounds))

@@ -18,7 +18,7 @@ from sellerlens.llm.whitening import whitened_vectors
 DOC = "doc_id long, text string, lang string, source string, n_chars long"
 # Made-up texts: special tokens spelled out, unusual white space, combining marks, very long and empty texts.
 TEXTS = ["Two words, don't split İstanbul", None, "", " \t\n", "a<|endoftext|>b ## #", "no break　here ́x é  ",
-         "42 1999 \U0001f600 naïve \x00", "lorem ipsum " * 40_000, "x" * 70_000, "same", "same"]
+         "<|ENDOFTEXT|> E.g. A.B,c. ab.\u0301 .,x 42 1999 \U0001f600 naïve \x00", "lorem ipsum " * 40_000, "x" * 70_000, "same", "same"]
 
 
 def _docs(spark):
