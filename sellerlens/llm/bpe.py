@@ -296,7 +296,9 @@ def _encoder(name: str) -> Encoder:
 
 def _token_lists(encoder: Encoder, texts: list[str]) -> dict[str, pa.Array]:
     ids, bounds = encoder.encode(texts)
-    return {"token_ids": pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(ids.astype(np.int32)))}
+    decoded = [encoder.decode(ids[a:b].tolist()) for a, b in zip(bounds.tolist(), bounds[1:].tolist())]
+    return {"token_ids": pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(ids.astype(np.int32))),
+            "decoded_sha256": pa.array([hashlib.sha256(d).hexdigest() for d in decoded], pa.string())}
 
 
 def _digests(encoder: Encoder, texts: list[str]) -> dict[str, pa.Array]:
@@ -313,10 +315,10 @@ def _digests(encoder: Encoder, texts: list[str]) -> dict[str, pa.Array]:
 def encode_texts(docs: DataFrame, rank_file: str, digests: bool = False) -> DataFrame:
     """Token ids of every whole text; NULL counts as empty, and empty text has no tokens.
 
-    ``rank_file`` is sent to every executor. By default the result has ``doc_id``
-    and ``token_ids``. With ``digests`` it has ``n_tokens``, the SHA-256 of the ids
-    (decimal, joined by spaces) and that of the bytes decoded from the ids, which
-    proves the round trip without storing the ids.
+    ``rank_file`` is sent to every executor. The result has ``doc_id``, ``token_ids``
+    and ``decoded_sha256``, the SHA-256 of the bytes decoded from the ids, which
+    proves the round trip. With ``digests`` it has ``n_tokens`` and the SHA-256 of
+    the ids (decimal, joined by spaces) in place of the ids.
     """
     name = os.path.basename(rank_file)
     docs.sparkSession.sparkContext.addFile(rank_file)
@@ -334,7 +336,7 @@ def encode_texts(docs: DataFrame, rank_file: str, digests: bool = False) -> Data
                     yield pa.RecordBatch.from_arrays([ids_of.slice(at, len(texts)), *made.values()], names=["doc_id", *made])
                     texts, waiting, at = [], 0, row
 
-    schema = "n_tokens long, ids_sha256 string, decoded_sha256 string" if digests else "token_ids array<int>"
+    schema = "n_tokens long, ids_sha256 string, decoded_sha256 string" if digests else "token_ids array<int>, decoded_sha256 string"
     return docs.select("doc_id", "text").mapInArrow(encode, f"doc_id long, {schema}")
 
 

@@ -112,12 +112,12 @@ def alternating_weights(keys: DataFrame, weights: tuple[float, ...] = (5.0, 2.0,
 
 
 def document_shares(docs: DataFrame) -> DataFrame:
-    """Per document: its words, its source's words and target, and how many words the mix takes of it."""
+    """Per document: its words, its source's words and target, how many words the mix takes of it, and from which slots."""
     sizes = stored(docs.select("doc_id", source_key(F.col("source")).alias("key"), word_count(F.col("text")).alias("size")))
     mixed, targets = mix_documents(sizes, alternating_weights(stored(sizes.select("key").distinct())))
-    taken = mixed.groupBy("doc_id").agg(F.sum("n_words").alias("taken"), F.min("slot").alias("first_slot"))
+    taken = mixed.groupBy("doc_id").agg(F.sum("n_words").alias("taken"), F.min("slot").alias("first_slot"), F.max("slot").alias("last_slot"))
     return (sizes.join(targets.select("key", "source_size", "target"), "key").join(taken, "doc_id", "left")
-            .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"), "first_slot"))
+            .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"), "first_slot", "last_slot"))
 
 
 def mixing_job(spark: SparkSession, root: str) -> DataFrame:
