@@ -20,8 +20,9 @@ from sellerlens.llm.storage import stored
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that pass the quality rules."""
-    return docs.join(quality_verdicts(docs).where("kept").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    """Documents that pass the quality rules; of rows that share an id, or have none, all stay if one passes."""
+    passed = quality_verdicts(docs).where("kept").select(F.col("doc_id").alias("passed_id")).distinct()
+    return docs.join(passed, docs["doc_id"].eqNullSafe(F.col("passed_id")), "left_semi")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,19 +35,25 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates, which share at least 80 % of their shingles."""
-    return docs.join(near_duplicates(docs, similar_pct=80).where("kept").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    """One document of each group of near-duplicates, which share at least 80 % of their shingles; documents without an id stay."""
+    return docs.join(near_duplicates(docs, similar_pct=80).where("not kept").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document as often as the mix takes it, to the nearest whole number: not at all, once or twice."""
-    shares = document_shares(docs).where("size > 0").select("doc_id", F.round(F.col("taken") / F.col("size")).cast("int").alias("_times"))
-    repeated = docs.join(shares.where("_times > 0"), "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times"))))
-    return repeated.select(*docs.columns)
+    """Each document as often as the mix takes it, to the nearest whole number, at its places in the mix.
+
+    A document is left out, taken once or taken twice; the second copy stands where
+    the mix last uses it. So every stretch of the result is close to the weights.
+    """
+    times = F.round(F.col("taken") / F.col("size")).cast("int")
+    places = document_shares(docs).where("size > 0").select(
+        "doc_id", F.explode(F.slice(F.array("first_slot", "last_slot"), 1, times)).alias("slot"))
+    rows = docs.select("doc_id", F.struct("*").alias("row"))
+    return rows.join(places, "doc_id").orderBy("slot", "doc_id").select("row.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document, with the vocabulary in ``$TOKENIZER_DIR``."""
+    """Token ids of every document and a digest of what they decode to, with the vocabulary in ``$TOKENIZER_DIR``."""
     return encode_texts(docs, os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE))
 
 
