@@ -37,8 +37,8 @@ END_TOKEN = 2
 SEQUENCE = 2048
 # Sequences per record batch, and text per file.
 BATCH_SEQUENCES, FILE_BYTES = 512, 64 << 20
-# Distinct words remembered by one Python worker.
-REMEMBERED = 2_000_000
+# Distinct words remembered by one Python worker, and text encoded at once: what is remembered is copied each time.
+REMEMBERED, CHUNK_BYTES = 2_000_000, 2 << 20
 
 _DOCUMENTS = pa.schema([("doc_id", pa.int64()), ("first", pa.int64()), ("n_tokens", pa.int64())])
 
@@ -90,6 +90,17 @@ class WordEncoder:
         return ids, np.diff(begin[words.bounds + np.arange(len(words.bounds))])
 
 
+_encoders: dict[str, WordEncoder] = {}
+
+
+def _encoder(name: str) -> WordEncoder:
+    """The worker's own encoder, which keeps its words from task to task."""
+    if name not in _encoders:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        _encoders[name] = WordEncoder(Tokenizer.from_file(SparkFiles.get(name)))
+    return _encoders[name]
+
+
 def _opened(path: str) -> tuple[fs.FileSystem, str]:
     """The file system of a path or URI as Spark writes it, and the path there."""
     scheme, colon, rest = path.partition(":")
@@ -191,11 +202,10 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, sequenc
     ordered = docs.select("doc_id", "text").repartitionByRange(files, "doc_id").sortWithinPartitions("doc_id", "text")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder, writer = WordEncoder(Tokenizer.from_file(SparkFiles.get(name))), None
+        encoder, writer = _encoder(name), None
         path = uuid.uuid4().hex
         for batch in batches:
-            for texts in text_chunks(batch.column("text")):
+            for texts in text_chunks(batch.column("text"), CHUNK_BYTES):
                 writer = writer or TokenWriter(folder, path, sequence, encoder.type)
                 writer.add(batch.column("doc_id").slice(texts.first, len(texts)), *encoder.encode(texts, end))
         if writer:
