@@ -26,12 +26,13 @@ def pct(num, den, digits: int | None = 1, scale: int = 100) -> Column:
     """``scale * num / den`` rounded half-up, NULL when ``den`` is 0 or NULL.
 
     A decimal quotient is itself rounded, and rounding it again can end a step
-    too high. So both sides become whole millionths, and half-up rounding is one
-    whole-number division: (2 * num * steps + den) div (2 * den).
+    too high. So both sides become whole numbers of 10^-12, as fine as doubles of
+    everyday size are exact, and half-up rounding is one whole-number division:
+    (2 * num * steps + den) div (2 * den).
     """
     if digits is None:
         return F.try_divide(_c(num).cast("decimal(38,6)") * F.lit(scale), _c(den).cast("decimal(38,6)")).cast("double")
-    n, d = ((_c(x).cast("decimal(30,6)") * F.lit(10**6)).cast("decimal(38,0)") for x in (num, den))
+    n, d = ((_c(x).cast("decimal(30,12)") * F.lit(10**12).cast("decimal(13,0)")).cast("decimal(38,0)") for x in (num, den))
     steps = F.lit(2 * scale * 10**digits).cast("decimal(10,0)")
     top, bottom = (F.abs(n) * steps + F.abs(d)).cast("decimal(38,0)"), F.nullif(F.abs(d) * 2, F.lit(0))
     sign = F.when((n < 0) == (d < 0), 1).otherwise(-1)

@@ -41,8 +41,10 @@ def seller_lookup(seller_dim: DataFrame, attrs: Sequence[str] = ATTRS,
                else F.col(a)).alias(a) for a in attrs]
     keyed = seller_dim.select(as_long("seller_id").alias("seller_id"), priority.alias("__p"),
                               F.struct(*values).alias("__v")).where(F.col("seller_id").isNotNull())
-    best = keyed.groupBy("seller_id").agg(F.min_by("__v", "__p").alias("__v"))
-    return best.select("seller_id", *[F.col("__v")[a].alias(a) for a in attrs])
+    # Grouped by the key's text: a join then shuffles the finished lookup by its long key, on its own, and only such
+    # a join lets Spark split the rows of a seller who has very many.
+    best = keyed.groupBy(F.col("seller_id").cast("string").alias("__text")).agg(F.min_by("__v", "__p").alias("__v"))
+    return best.select(F.col("__text").cast("long").alias("seller_id"), *[F.col("__v")[a].alias(a) for a in attrs])
 
 
 def with_dims(df: DataFrame, lookup: DataFrame, key: str = "seller_id",

@@ -13,12 +13,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sellerlens import config as C
 from sellerlens.functions.payload import PAYLOAD_FIELDS, extract_fields
-from sellerlens.functions.ratios import distinct_actions
+from sellerlens.functions.ratios import distinct_actions, pct
 from sellerlens.operators.joins import resolve_user
 from sellerlens.plans.common import context
 from sellerlens.session import storage_root
@@ -120,6 +120,31 @@ def label_clicks(clickstream: DataFrame, sessions: DataFrame, kind: str | None,
     return _finish(labelled, scope(sessions, site_id, day, days), kind)
 
 
+def tracked_actions(clickstream: DataFrame, site_id: int = 0) -> DataFrame:
+    """The key, time and ``event_type`` of every action that one of the three rule sets keeps, repeated rows once."""
+    parsed = extract_fields(scope(clickstream, site_id), fields=[f for f in PAYLOAD_FIELDS if f[0] in LABEL_FIELDS], to_filter=True)
+    kept = parsed.withColumn("event_type", F.coalesce(*map(_label, TABLE_COLUMNS))).where(F.col("event_type").isNotNull())
+    return kept.select(*ACTION_KEY, "event_ts", "event_type").dropDuplicates(list(ACTION_KEY))
+
+
+def click_paths(actions: DataFrame) -> DataFrame:
+    """How often each action is followed by each other one within a session.
+
+    ``(start)`` leads to a session's first action and its last leads to ``(exit)``.
+    Moves are counted per session first, so distinct sessions are a plain count.
+    """
+    session = list(ACTION_KEY[:3])
+    order = Window.partitionBy(*session).orderBy("event_ts", "seq")
+    stepped = actions.select(*session, "event_type", F.coalesce(F.lag("event_type").over(order), F.lit("(start)")).alias("before"),
+                             F.lead("event_type").over(order).isNull().alias("last"))
+    moves = F.array(F.struct(F.col("before").alias("from_action"), F.col("event_type").alias("to_action")),
+                    F.when(F.col("last"), F.struct(F.col("event_type").alias("from_action"), F.lit("(exit)").alias("to_action"))))
+    taken = stepped.select(*session, F.explode(F.array_compact(moves)).alias("move")).select(*session, "move.*")
+    per_session = taken.groupBy(*session, "from_action", "to_action").count()
+    found = per_session.groupBy("from_action", "to_action").agg(F.sum("count").alias("moves"), F.count("*").alias("sessions"))
+    return found.withColumn("share_pct", pct("moves", F.sum("moves").over(Window.partitionBy("from_action"))))
+
+
 def payload_fields(clickstream: DataFrame) -> DataFrame:
     """Every click payload parsed into typed columns (repeated rows stay)."""
     return extract_fields(clickstream).select(
@@ -195,6 +220,12 @@ def payload_extract_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return payload_fields(TableSet(spark, tables_dir).clickstream)
 
 
+def click_paths_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where sellers go next, over all tracked actions."""
+    from sellerlens.sources.tables import TableSet
+    return click_paths(tracked_actions(TableSet(spark, tables_dir).clickstream))
+
+
 def daily_action_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per day and label, distinct actions and devices over all three click tables."""
     return daily_action_counts(all_days(spark, tables_dir, None))

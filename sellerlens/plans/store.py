@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sellerlens import config as C
@@ -31,15 +31,15 @@ from sellerlens.sources.snapshot import snapshot_newest
 from sellerlens.sources.tables import TableSet
 
 
-def published_events(live_events: DataFrame) -> DataFrame:
-    """Published, production, non-deleted shows with creation time, date and seller.
+def is_published() -> Column:
+    """Whether a scheduled show is published, in production and not deleted; a NULL deletion flag is not false."""
+    return (F.col("visibility") == "PUBLISHED") & (F.col("environment") == "PROD") & (F.col("is_deleted") == F.lit(False))
 
-    A NULL deletion flag is not false, so such shows are dropped.
-    """
-    e = live_events.where((F.col("visibility") == "PUBLISHED") & (F.col("environment") == "PROD")
-                          & (F.col("is_deleted") == F.lit(False)))
-    return e.select("event_id", primary_host("host_ids").alias("seller_id"), "creation_time",
-                    F.to_date("creation_time").alias("creation_dt"))
+
+def published_events(live_events: DataFrame) -> DataFrame:
+    """Published, production, non-deleted shows with creation time, date and seller."""
+    return live_events.where(is_published()).select("event_id", primary_host("host_ids").alias("seller_id"), "creation_time",
+                                                    F.to_date("creation_time").alias("creation_dt"))
 
 
 def publishing_days(published: DataFrame, cfg: MetricConfig) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from sellerlens.functions.payload import extract_fields
 from sellerlens.operators.filters import period_bounds
 from sellerlens.operators.grains import distinct_flag_counts, label_grains
-from sellerlens.operators.joins import align, last_before, seller_lookup
+from sellerlens.operators.joins import align, last_before, seller_lookup, with_dims
 from sellerlens.plans.serving import regrain, regrain_periods
 from sellerlens.sources.calendar import retail_calendar
 
@@ -240,3 +240,22 @@ def test_payload_filters_test_parsed_columns(spark):
     assert [(r.act, r.sid) for r in extract_fields(payloads, fields=fields).collect()] == expected
     plan = parsed.where("act = 'CLICK' and sid like 'a%'")._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("Filter") < plan.index("Generate")
+
+
+def test_a_hot_seller_is_split_over_tasks(spark, tmp_path):
+    dims = spark.range(400).select(F.concat(F.lit("00"), "id").alias("seller_id"), F.lit("north").alias("geography"))
+    facts = spark.range(400_000).select(F.when(F.col("id") % 2 == 0, 7).otherwise(F.col("id") % 400).alias("seller_id"), F.rand(1).alias("x"))
+    facts.write.parquet(f"{tmp_path}/facts")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        joined = with_dims(spark.read.parquet(f"{tmp_path}/facts"), seller_lookup(dims, ["geography"]), attrs=["geography"])
+        assert len(joined.collect()) == 400_000
+        assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)

@@ -18,6 +18,10 @@ from sellerlens.plans import (
     demand_sql,
     executive,
     executive_sql,
+    lifecycle,
+    lifecycle_sql,
+    peers,
+    reconciliation,
     registration,
     registration_sql,
     rollups,
@@ -124,6 +128,12 @@ CASES = {
     "event_metrics_rollup": (rollups.event_metrics_rollup_job, rollups_sql.EVENT_METRICS_ROLLUP),
     "listing_metrics_rollup": (rollups.listing_metrics_rollup_job, rollups_sql.LISTING_METRICS_ROLLUP),
     "setup_rollup_rates": (rollups.setup_rollup_rates_job, rollups_sql.SETUP_ROLLUP_RATES),
+    "seller_lifecycle": (lifecycle.seller_lifecycle_job, lifecycle_sql.SELLER_LIFECYCLE),
+    "streaming_retention": (lifecycle.streaming_retention_job, lifecycle_sql.STREAMING_RETENTION),
+    "setup_click_paths": (clicks.click_paths_job, lifecycle_sql.SETUP_CLICK_PATHS),
+    "seller_peer_report": (peers.peer_report_job, lifecycle_sql.SELLER_PEER_REPORT),
+    "gmv_per_hour_drivers": (peers.gmv_per_hour_drivers_job, lifecycle_sql.GMV_PER_HOUR_DRIVERS),
+    "show_reconciliation": (reconciliation.show_reconciliation_job, lifecycle_sql.SHOW_RECONCILIATION),
     "activation_funnel_rollup": (rollups.activation_funnel_rollup_job, rollups_sql.ACTIVATION_FUNNEL_ROLLUP),
 }
 
