@@ -26,7 +26,8 @@ from sellerlens.llm.storage import stored
 from sellerlens.llm.words import Texts, keys_in_row, mixed, stretch_hashes, text_chunks, word_windows, words_of
 
 SHINGLE = 5
-SIMILAR_PCT = 85
+# The bands and bit checks below find pairs from LEAST_PCT on; lower similarities are refused.
+SIMILAR_PCT, LEAST_PCT = 85, 80
 BANDS, ROWS = 32, 5
 REGISTERS = BANDS * ROWS
 # Base and rate of the registers' logarithmic scale: values spread over some 25,000 steps of 0.1 %.
@@ -326,8 +327,11 @@ def near_duplicates(docs: DataFrame, similar_pct: int = SIMILAR_PCT) -> DataFram
     Documents are linked when 100 * common shingles >= ``similar_pct`` * all
     shingles of both; a component's id is its smallest ``doc_id``, and only that
     document is kept. Letters A-Z are lower-cased. Text without words, or NULL,
-    has no shingles and is linked with nothing.
+    has no shingles and is linked with nothing. Below 80 % links would be missed,
+    so such a ``similar_pct`` raises an error.
     """
+    if similar_pct < LEAST_PCT:
+        raise ValueError(f"similar_pct must be at least {LEAST_PCT}, not {similar_pct}")
     sketches = stored(docs.select("doc_id", "text").mapInArrow(
         _sketch, "doc_id long, n_shingles long, n_bytes long, sum1 long, sum2 long, bits1 long, bits2 long, registers binary"))
     same = ["n_shingles", "sum1", "sum2"]

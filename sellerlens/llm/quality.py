@@ -2,8 +2,9 @@
 
 Fixed cut-offs reject clean text of a source that simply writes differently.
 Here every (language, source) pair is summarised by one quantile sketch per
-measure; the sketches merge, so a language's own limits come from its sources'
-sketches without a second pass. A document is rejected when a measure lies far
+measure: counts of values in steps of 1 %. Such sketches merge by adding up, in any
+order to the same result, so a language's own limits come from its sources'
+sketches without a second pass, and a rerun gives the same limits. A document is rejected when a measure lies far
 outside the middle half of both its source and its language.
 """
 
@@ -13,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sellerlens.llm.storage import stored
@@ -26,6 +27,8 @@ REPEAT_WINDOW = 3
 # width that counts: without it, a source of near-identical texts would reject
 # any text that differs at all.
 FENCE_WIDTHS = 4.0
+# Ratio between neighbouring steps of a sketch, and the step that stands for zero.
+STEP, ZERO_STEP = 1.01, -10_000
 LEAST_WIDTH = {"word_length": 0.25, "symbols_per_word": 0.05, "repeated_share": 0.1, "duplicate_lines_per_word": 0.02}
 
 _SYMBOLS = np.isin(np.arange(256), [ord(c) for c in "#*$%&|<>"])
@@ -90,13 +93,25 @@ def _ratios() -> dict[str, Column]:
     }
 
 
+def value_sketch(judged: DataFrame, keys: list[str]) -> DataFrame:
+    """Quantile sketches of every measure: ``n`` values per group, ``measure`` and ``step``."""
+    long = judged.unpivot(keys, list(LEAST_WIDTH), "measure", "value")
+    step = F.when(F.col("value") > 0, F.round(F.log("value") / F.log(F.lit(STEP)))).otherwise(ZERO_STEP).cast("int")
+    return long.where("value is not null").groupBy(*keys, "measure", step.alias("step")).agg(F.count("*").alias("n"))
+
+
 def _fences(sketches: DataFrame, keys: list[str], prefix: str) -> DataFrame:
-    out = [F.col(k) for k in keys]
+    """Lowest and highest value of each measure that counts as ordinary in a group."""
+    group = Window.partitionBy(*keys, "measure")
+    reached = F.sum("n").over(group.orderBy("step")) / F.sum("n").over(group)
+    value = F.when(F.col("step") == ZERO_STEP, 0.0).otherwise(F.pow(F.lit(STEP), F.col("step")))
+    ranked = sketches.select(*keys, "measure", value.alias("value"), reached.alias("reached"))
+    out = []
     for name, least in LEAST_WIDTH.items():
-        low, high = (F.expr(f"kll_sketch_get_quantile_double({name}, {q}D)") for q in (0.25, 0.75))
+        low, high = (F.min(F.when((F.col("measure") == name) & (F.col("reached") >= q), F.col("value"))) for q in (0.25, 0.75))
         width = F.greatest(high - low, F.lit(least)) * FENCE_WIDTHS
         out += [(low - width).alias(f"{prefix}_{name}_low"), (high + width).alias(f"{prefix}_{name}_high")]
-    return sketches.select(*out)
+    return ranked.groupBy(*keys).agg(*out)
 
 
 def quality_verdicts(docs: DataFrame) -> DataFrame:
@@ -112,10 +127,8 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
     # A leading mark keeps NULL apart from an empty name.
     judged = measured.withColumns(_ratios()).withColumns(
         {f"{k}_key": F.coalesce(F.concat(F.lit("="), F.col(k)), F.lit("")) for k in ("lang", "source")})
-    by_source = stored(judged.where(~F.col("base_failed")).groupBy(*keys).agg(
-        *[F.expr(f"kll_sketch_agg_double({m})").alias(m) for m in LEAST_WIDTH]))
-    by_lang = by_source.groupBy("lang_key").agg(
-        *[F.expr(f"kll_merge_agg_double({m})").alias(m) for m in LEAST_WIDTH])
+    by_source = stored(value_sketch(judged.where(~F.col("base_failed")), keys))
+    by_lang = by_source.groupBy("lang_key", "measure", "step").agg(F.sum("n").alias("n"))
     judged = (judged.join(_fences(by_source, keys, "source"), keys, "left")
               .join(_fences(by_lang, ["lang_key"], "lang"), "lang_key", "left"))
     outlier = F.lit(False)

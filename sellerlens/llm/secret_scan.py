@@ -12,7 +12,9 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections.abc import Iterator, Sequence
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -84,9 +86,11 @@ def _spans(text: bytes, allowed: re.Pattern[bytes]) -> list[tuple[int, int, int]
     found += [(m.start(), 1, m.end()) for m in _ACCESS.finditer(text)]
     found += [(m.start(), 2, m.end()) for m in _HEX.finditer(text)]
     base = sorted(found)
+    starts, reach = [s for s, _, _ in base], list(accumulate((e for _, _, e in base), max))
     for m in _CANDIDATE.finditer(text):
-        # A run that a known shape already covers is not reported twice.
-        if not any(s < m.end() and e > m.start() for s, _, e in base) and _random_looking(m[0], allowed):
+        # A run that a known shape already covers is not reported twice: of the shapes that begin before its end, one ends after its start.
+        before = bisect_left(starts, m.end())
+        if not (before and reach[before - 1] > m.start()) and _random_looking(m[0], allowed):
             found.append((m.start(), 3, m.end()))
     return sorted(found)
 

@@ -1,7 +1,8 @@
 """Judge URLs by rules and, where no rule fits, by the reputation of their host.
 
-Pages that a rule has judged are the outcomes a host is known by. The share of
-blocked pages of a host is shrunk towards that of its registered domain, which is
+The pages of every host that a rule names are the outcomes. A rule for one path
+blocks its pages only; the host's other pages count as not blocked, so a rule for
+part of a site doesn't condemn all of it. The share of blocked pages of a host is shrunk towards that of its registered domain, which is
 shrunk towards that of its suffix, each as a beta-binomial with a strength fitted
 to how much the shares differ at that level. A page is blocked only when the
 lower bound of its host's share lies above one half.
@@ -9,6 +10,8 @@ lower bound of its host's share lies above one half.
 
 from __future__ import annotations
 
+import functools
+import operator
 import string
 from collections.abc import Sequence
 
@@ -46,6 +49,11 @@ def fitting_rule(host: Column, path: Column, rules: Sequence[tuple[str, str, str
     return F.coalesce(*found)
 
 
+def under_rules(host: Column, rules: Sequence[tuple[str, str, str]]) -> Column:
+    """Whether any rule names ``host`` or a parent of it, for whatever path."""
+    return functools.reduce(operator.or_, [(host == name) | host.endswith(f".{name}") for name in sorted({r[1] for r in rules})], F.lit(False))
+
+
 def host_reputation(outcomes: DataFrame) -> DataFrame:
     """``host`` and ``lower_bound`` of its share of blocked pages.
 
@@ -76,7 +84,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES)
     host, path = url_parts(F.col("url"))
     parts = stored(pages.select("page_id", host.alias("host"), path.alias("path")).withColumn(
         "found", fitting_rule(F.col("host"), F.col("path"), rules)))
-    outcomes = parts.groupBy("host").agg(F.count("found.verdict").alias("judged"), F.count_if(F.col("found.verdict") == "block").alias("blocked"))
+    outcomes = parts.groupBy("host").agg(F.count_if(under_rules(F.col("host"), rules)).alias("judged"), F.count_if(F.col("found.verdict") == "block").alias("blocked"))
     judged = parts.join(host_reputation(stored(outcomes)), "host", "left")
     own = F.when(F.col("lower_bound") > BLOCK_ABOVE, "block").otherwise("allow")
     return judged.select("page_id", "host", "path", "found.rule", F.coalesce("found.verdict", own).alias("verdict"))

@@ -76,3 +76,13 @@ def test_components_of_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(10, 40)] + [(100, i) for i in range(101, 130)] + [(200, 200), (7, 300), (300, 5)]
     got = dict(map(tuple, connected_components(spark.createDataFrame(edges, "a long, b long")).collect()))
     assert got == {i: 10 for i in range(10, 41)} | {i: 100 for i in range(100, 130)} | {5: 5, 7: 5, 300: 5}
+
+
+def test_a_path_rule_does_not_condemn_a_whole_host_or_suffix(spark):
+    rules = [("block", "net", "/es/"), ("allow", "com", "/")]
+    urls = [f"http://mixed.net/{'es' if i % 4 == 0 else 'en'}/{i}" for i in range(80)] + [f"http://bad.net/{'es' if i % 20 else 'en'}/{i}" for i in range(80)]
+    urls += ["http://new.net/x", "http://a.org/", "http://b.com/es/"]
+    got = url_filter.judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), rules).collect()
+    verdict = {(r.host, r.path.split("/")[1]): r.verdict for r in got}
+    assert verdict == {("mixed.net", "es"): "block", ("mixed.net", "en"): "allow", ("bad.net", "es"): "block", ("bad.net", "en"): "block",
+                       ("new.net", "x"): "allow", ("a.org", ""): "allow", ("b.com", "es"): "allow"}
