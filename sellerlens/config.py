@@ -92,7 +92,7 @@ class MetricConfig:
     site_id: int = 0
     lag_days: int = 2
     recent_days: int = 365
-    week_ages: tuple[int, ...] = (0, -1)
+    week_ages: tuple[int, ...] | None = (0, -1)
     streamed_within_days: int = 14
     express_app_ids: tuple[int, ...] = EXPRESS_APP_IDS
     case_break_category: str = CASE_BREAK_CATEGORY

@@ -48,8 +48,10 @@ def on_day(df: DataFrame, date_col: str, day: date) -> DataFrame:
     return df.where(F.col(date_col) == F.lit(day))
 
 
-def in_week_ages(df: DataFrame, date_col: str, as_of: date, ages=(0, -1)) -> DataFrame:
-    """Rows dated in the retail weeks with the given ages relative to ``as_of``."""
+def in_week_ages(df: DataFrame, date_col: str, as_of: date, ages: Sequence[int] | None = (0, -1)) -> DataFrame:
+    """Rows dated in the retail weeks with the given ages relative to ``as_of``; ``None`` stands for all weeks up to this one."""
+    if ages is None:
+        return df.where(F.col(date_col) <= F.lit(week_ages_bounds(as_of, (0,))[1]))
     ages = sorted(set(ages))
     if ages != list(range(ages[0], ages[-1] + 1)):
         raise ValueError("week ages must be contiguous")

@@ -98,13 +98,13 @@ def rate_by_week_job(spark, tables_dir, as_of=None, stored=None):
     return rate_by_week(Store(spark, tables_dir, as_of, stored=stored).rate_facts())
 
 
-def rate_by_segment_job(spark, tables_dir, as_of=None):
-    s = Store(spark, tables_dir, as_of)
+def rate_by_segment_job(spark, tables_dir, as_of=None, stored=None):
+    s = Store(spark, tables_dir, as_of, stored=stored)
     return rate_by_segment(s.rate_facts(), s.cfg.as_of)
 
 
-def rates_side_by_side_job(spark, tables_dir, as_of=None):
-    s = Store(spark, tables_dir, as_of)
+def rates_side_by_side_job(spark, tables_dir, as_of=None, stored=None):
+    s = Store(spark, tables_dir, as_of, stored=stored)
     return rates_side_by_side(s.rate_facts(), s.cfg.as_of)
 
 
@@ -117,15 +117,15 @@ def time_by_express_job(spark, tables_dir, as_of=None, stored=None):
                    metric="listing_completion_time", counts=("n",), mean=False)
 
 
-def time_by_segment_job(spark, tables_dir, as_of=None):
-    s = Store(spark, tables_dir, as_of)
+def time_by_segment_job(spark, tables_dir, as_of=None, stored=None):
+    s = Store(spark, tables_dir, as_of, stored=stored)
     return time_by(s.time_facts(), ["metric_name", "seller_tenure", "geography"], qs=(0.5, 0.9),
                    as_of=s.cfg.as_of, back=30, counts=("n",), mean=False)
 
 
-def adoption_by_event_job(spark, tables_dir, as_of=None):
-    return adoption_by_event(Store(spark, tables_dir, as_of).adoption())
+def adoption_by_event_job(spark, tables_dir, as_of=None, stored=None):
+    return adoption_by_event(Store(spark, tables_dir, as_of, stored=stored).adoption())
 
 
-def adoption_by_day_job(spark, tables_dir, as_of=None):
-    return adoption_by_day(Store(spark, tables_dir, as_of).adoption())
+def adoption_by_day_job(spark, tables_dir, as_of=None, stored=None):
+    return adoption_by_day(Store(spark, tables_dir, as_of, stored=stored).adoption())

@@ -264,112 +264,112 @@ def scorecard(latest: DataFrame, first_show: DataFrame, rate_facts: DataFrame, a
 
 # Job forms --------------------------------------------------------------------
 
-def _store(spark, tables_dir, as_of):
-    return Store(spark, tables_dir, as_of)
+def _store(spark, tables_dir, as_of, stored):
+    return Store(spark, tables_dir, as_of, stored=stored)
 
 
-def setup_success_job(spark: SparkSession, tables_dir: str, as_of: date | None = None) -> DataFrame:
-    s = _store(spark, tables_dir, as_of)
+def setup_success_job(spark: SparkSession, tables_dir: str, as_of: date | None = None, stored: str | None = None) -> DataFrame:
+    s = _store(spark, tables_dir, as_of, stored)
     return setup_success(s.clicks("event"), s.published, seller_lookup(s.t.seller_dim, DIMS), s.t.calendar_day)
 
 
-def setup_funnel_job(spark, tables_dir, as_of=None):
-    s = _store(spark, tables_dir, as_of)
+def setup_funnel_job(spark, tables_dir, as_of=None, stored=None):
+    s = _store(spark, tables_dir, as_of, stored)
     return setup_funnel(snapshot_latest(s.t.seller_snapshot), s.publishing_days(), s.adoption(), s.first_show(),
                         seller_lookup(s.t.seller_dim, DIMS), s.t.calendar_day)
 
 
-def event_completion_daily_job(spark, tables_dir, as_of=None):
-    s = _store(spark, tables_dir, as_of)
+def event_completion_daily_job(spark, tables_dir, as_of=None, stored=None):
+    s = _store(spark, tables_dir, as_of, stored)
     return rate_components(s.rate_facts(), s.t.calendar_day, "event_completion", "events_published", "create_clicks")
 
 
-def listing_completion_daily_job(spark, tables_dir, as_of=None):
-    s = _store(spark, tables_dir, as_of)
+def listing_completion_daily_job(spark, tables_dir, as_of=None, stored=None):
+    s = _store(spark, tables_dir, as_of, stored)
     return rate_components(s.rate_facts(), s.t.calendar_day, "listing_completion", "listings_completed",
                            "listings_started")
 
 
-def cta_entry_points_job(spark, tables_dir, as_of=None):
-    s = _store(spark, tables_dir, as_of)
+def cta_entry_points_job(spark, tables_dir, as_of=None, stored=None):
+    s = _store(spark, tables_dir, as_of, stored)
     return cta_entry_points(s.clicks("event"), s.t.calendar_day)
 
 
-def express_adoption_daily_job(spark, tables_dir, as_of=None):
-    s = _store(spark, tables_dir, as_of)
+def express_adoption_daily_job(spark, tables_dir, as_of=None, stored=None):
+    s = _store(spark, tables_dir, as_of, stored)
     return express_adoption(s.adoption(), s.t.calendar_day)
 
 
-def listings_per_event_job(spark, tables_dir, as_of=None):
-    s = _store(spark, tables_dir, as_of)
+def listings_per_event_job(spark, tables_dir, as_of=None, stored=None):
+    s = _store(spark, tables_dir, as_of, stored)
     return listings_per_event(s.adoption(), s.t.calendar_day)
 
 
-def import_paths_job(spark, tables_dir, as_of=None):
-    s = _store(spark, tables_dir, as_of)
+def import_paths_job(spark, tables_dir, as_of=None, stored=None):
+    s = _store(spark, tables_dir, as_of, stored)
     return import_paths(s.clicks("listing"), s.t.calendar_day)
 
 
-def recommendation_quality_job(spark, tables_dir, as_of=None):
-    s = _store(spark, tables_dir, as_of)
+def recommendation_quality_job(spark, tables_dir, as_of=None, stored=None):
+    s = _store(spark, tables_dir, as_of, stored)
     return action_counts(s.clicks("listing"), s.t.calendar_day, RECOMMENDATION_ACTIONS)
 
 
-def listing_row_edits_job(spark, tables_dir, as_of=None):
-    s = _store(spark, tables_dir, as_of)
+def listing_row_edits_job(spark, tables_dir, as_of=None, stored=None):
+    s = _store(spark, tables_dir, as_of, stored)
     return action_counts(s.clicks("listing"), s.t.calendar_day, ROW_EDIT_ACTIONS)
 
 
-def event_error_rate_job(spark, tables_dir, as_of=None):
-    s = _store(spark, tables_dir, as_of)
+def event_error_rate_job(spark, tables_dir, as_of=None, stored=None):
+    s = _store(spark, tables_dir, as_of, stored)
     return event_error_rate(s.clicks("event"), seller_lookup(s.t.seller_dim, DIMS4), s.t.calendar_day)
 
 
-def error_codes_job(spark, tables_dir, as_of=None):
-    s = _store(spark, tables_dir, as_of)
+def error_codes_job(spark, tables_dir, as_of=None, stored=None):
+    s = _store(spark, tables_dir, as_of, stored)
     return error_codes(s.clicks("event"))
 
 
-def draft_to_publish_job(spark, tables_dir, as_of=None):
-    s = _store(spark, tables_dir, as_of)
+def draft_to_publish_job(spark, tables_dir, as_of=None, stored=None):
+    s = _store(spark, tables_dir, as_of, stored)
     return draft_to_publish(s.clicks("event"), s.publishing_days(), s.t.calendar_day)
 
 
-def edits_before_publish_job(spark, tables_dir, as_of=None):
-    s = _store(spark, tables_dir, as_of)
+def edits_before_publish_job(spark, tables_dir, as_of=None, stored=None):
+    s = _store(spark, tables_dir, as_of, stored)
     return edits_before_publish(s.clicks("event"), s.t.calendar_day)
 
 
-def event_time_daily_job(spark, tables_dir, as_of=None):
-    s = _store(spark, tables_dir, as_of)
+def event_time_daily_job(spark, tables_dir, as_of=None, stored=None):
+    s = _store(spark, tables_dir, as_of, stored)
     return timing(s.time_facts(), s.t.calendar_day, "event_completion_time", ["metric_name"])
 
 
-def listing_time_daily_job(spark, tables_dir, as_of=None):
-    s = _store(spark, tables_dir, as_of)
+def listing_time_daily_job(spark, tables_dir, as_of=None, stored=None):
+    s = _store(spark, tables_dir, as_of, stored)
     return timing(s.time_facts(), s.t.calendar_day, "listing_completion_time", ["is_express"])
 
 
-def attribution_match_rate_job(spark, tables_dir, as_of=None):
-    s = _store(spark, tables_dir, as_of)
+def attribution_match_rate_job(spark, tables_dir, as_of=None, stored=None):
+    s = _store(spark, tables_dir, as_of, stored)
     return attribution_match_rate(s.time_facts(), s.cfg.as_of)
 
 
-def entry_to_cta_job(spark, tables_dir, as_of=None):
-    s = _store(spark, tables_dir, as_of)
+def entry_to_cta_job(spark, tables_dir, as_of=None, stored=None):
+    s = _store(spark, tables_dir, as_of, stored)
     return same_day_conversion(s.clicks("nav"), s.clicks("event"), seller_lookup(s.t.seller_dim, DIMS4),
                                s.t.calendar_day, C.STUDIO_ENTRY, "entrants")
 
 
-def impression_to_cta_job(spark, tables_dir, as_of=None):
-    s = _store(spark, tables_dir, as_of)
+def impression_to_cta_job(spark, tables_dir, as_of=None, stored=None):
+    s = _store(spark, tables_dir, as_of, stored)
     return same_day_conversion(s.clicks("nav"), s.clicks("event"), seller_lookup(s.t.seller_dim, DIMS4),
                                s.t.calendar_day, C.SHOWS_PAGE_IMPRESSION, "viewers")
 
 
-def setup_scorecard_job(spark, tables_dir, as_of=None, start: date | None = None, end: date | None = None):
+def setup_scorecard_job(spark, tables_dir, as_of=None, start: date | None = None, end: date | None = None, stored=None):
     """The scorecard for a date range; by default the last complete retail week."""
-    s = _store(spark, tables_dir, as_of)
+    s = _store(spark, tables_dir, as_of, stored)
     if start is None or end is None:
         ws = retail_period(s.cfg.as_of)["week_start"] - timedelta(days=7)
         start, end = ws, ws + timedelta(days=6)

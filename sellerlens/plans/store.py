@@ -192,25 +192,37 @@ def first_show_funnel(published: DataFrame, event_listings: DataFrame, items: Da
 
 # Job forms --------------------------------------------------------------------
 
+# Tables that the store keeps, and the folders they lie in.
+CLICK_TABLES = {kind: f"{kind}_clicks" for kind in ("event", "listing", "nav")}
+FACT_TABLES = ("published_events", "completion_rate_facts", "listing_adoption", "completion_time_facts")
+
+
 class Store:
     """The metric store's inputs and intermediate tables for one run, built lazily."""
 
     def __init__(self, spark: SparkSession, tables_dir: str, as_of: date | None = None,
-                 week_ages: Sequence[int] | None = None, stored: str | None = None):
-        """``week_ages`` widens the window of retail weeks (default: this week and the last).
+                 week_ages: Sequence[int] | None = None, stored: str | None = None, all_weeks: bool = False,
+                 loaded_by: date | None = None):
+        """``week_ages`` widens the window of retail weeks (default: this week and the last); ``all_weeks`` opens it.
 
-        With ``stored``, the folder that the daily loads and refreshes write to,
+        With ``stored``, the folder that the backfill or the daily update writes to,
         click and fact tables are read from there instead of built from raw clicks.
+        With ``loaded_by``, raw clicks that arrived later are left out.
         """
         self.t, self.cfg = context(spark, tables_dir, as_of)
-        if week_ages is not None:
-            self.cfg = replace(self.cfg, week_ages=tuple(week_ages))
+        if all_weeks or week_ages is not None:
+            self.cfg = replace(self.cfg, week_ages=None if all_weeks else tuple(week_ages))
         self.spark = spark
         self.stored = stored
+        self.loaded_by = loaded_by
 
     def _read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.stored}/{name}")
 
+    def _stored_facts(self, name: str) -> DataFrame:
+        """A stored fact table, limited to the weeks that the same facts built from raw clicks would cover."""
+        return in_week_ages(self._read(name), "dt", self.cfg.as_of, self.cfg.week_ages)
+
     @property
     def published(self) -> DataFrame:
         return published_events(self.t.live_events)
@@ -219,10 +231,16 @@ class Store:
     def lookup(self) -> DataFrame:
         return seller_lookup(self.t.seller_dim, ATTRS)
 
+    @property
+    def raw_clicks(self) -> DataFrame:
+        clicks = self.t.clickstream
+        return clicks if self.loaded_by is None else clicks.where(F.col("load_dt") <= F.lit(self.loaded_by))
+
     def clicks(self, kind: str) -> DataFrame:
         if self.stored:
-            return self._read(f"ingest_{kind}_clicks").withColumn("session_dt", F.col("dt"))
-        return K.label_clicks(self.t.clickstream, self.t.sessions, kind, self.cfg.site_id)
+            # The same date under both names, so that a filter on either one skips other days' files.
+            return self._read(CLICK_TABLES[kind]).withColumn("session_dt", F.col("dt"))
+        return K.label_clicks(self.raw_clicks, self.t.sessions, kind, self.cfg.site_id)
 
     def publishing_days(self) -> DataFrame:
         return publishing_days(self.published, self.cfg)
@@ -237,6 +255,8 @@ class Store:
         return listing_completion_counts(self.clicks("listing"), self.cfg)
 
     def adoption(self) -> DataFrame:
+        if self.stored:
+            return self._stored_facts("listing_adoption")
         return listing_adoption(self.published, self.t.event_listings, self.t.listing_items, self.lookup, self.cfg)
 
     def listing_time(self) -> DataFrame:
@@ -245,12 +265,12 @@ class Store:
 
     def rate_facts(self) -> DataFrame:
         if self.stored:
-            return self._read("completion_rate_facts")
+            return self._stored_facts("completion_rate_facts")
         return completion_rate_facts(self.event_counts(), self.listing_counts(), self.lookup)
 
     def time_facts(self) -> DataFrame:
         if self.stored:
-            return self._read("completion_time_facts")
+            return self._stored_facts("completion_time_facts")
         return completion_time_facts(self.event_time(), self.listing_time(), self.lookup)
 
     def first_show(self) -> DataFrame:
@@ -261,37 +281,47 @@ class Store:
         return f"{storage_root(self.spark)}/{name}"
 
 
-# Wide enough for any click history: twenty years of retail weeks.
-ALL_WEEKS = tuple(range(-1040, 1))
+def published_by_day(published: DataFrame) -> DataFrame:
+    return published.withColumn("dt", F.col("creation_dt"))
+
+
+def build_store(store: Store, target: str) -> dict[str, DataFrame]:
+    """Write the store's seven tables by day, the facts from the stored clicks; returns them read back by name.
+
+    ``store`` reads raw clicks when called and the tables under ``target`` afterwards.
+    """
+    written = {}
+    for kind, name in CLICK_TABLES.items():
+        clicks = store.clicks(kind).where(F.col("dt") <= F.lit(store.cfg.load_day)).select(*K.TABLE_COLUMNS[kind])
+        written[name] = full_refresh(clicks, f"{target}/{name}", partition_by="dt")
+    event, listing = written["event_clicks"], written["listing_clicks"]
+    counts = event_completion_counts(store.published, event, store.cfg), listing_completion_counts(listing, store.cfg)
+    times = (event_completion_time(store.published, event, store.cfg),
+             listing_completion_time(store.published, store.t.event_listings, store.t.listing_items, listing, store.cfg))
+    facts = {
+        "published_events": published_by_day(store.published),
+        "completion_rate_facts": completion_rate_facts(*counts, store.lookup),
+        "listing_adoption": store.adoption(),
+        "completion_time_facts": completion_time_facts(*times, store.lookup),
+    }
+    written |= {name: full_refresh(rows, f"{target}/{name}", partition_by="dt") for name, rows in facts.items()}
+    store.stored = target
+    return written
 
 
 def backfill_store_job(spark: SparkSession, tables_dir: str, as_of: date | None = None,
                        target: str | None = None) -> DataFrame:
     """Load all click history into the stored tables and build the setup facts from them.
 
-    Writes the three click tables (by day, up to ``as_of - 2``), the published
+    Writes the three click tables (up to ``as_of - 2``), the published
     shows and the three fact tables over all weeks into the folder ``target``,
     which ``Store`` and the reports take as ``stored``. Each table is replaced, so
     a second run leaves the same tables. Returns rows and distinct sellers per
     table and day.
     """
-    store = Store(spark, tables_dir, as_of, ALL_WEEKS)
-    target = target or f"{storage_root(spark)}/setup_store"
-    written = {}
-    for kind in ("event", "listing", "nav"):
-        clicks = store.clicks(kind).where(F.col("dt") <= F.lit(store.cfg.load_day)).select(*K.TABLE_COLUMNS[kind])
-        table = full_refresh(clicks, f"{target}/ingest_{kind}_clicks", partition_by="dt")
-        written[f"{kind}_clicks"] = table.select("dt", F.col("user_id").alias("seller"))
-    store.stored = target
-    facts = {
-        "published_events": store.published.withColumn("dt", F.col("creation_dt")),
-        "completion_rate_facts": completion_rate_facts(store.event_counts(), store.listing_counts(), store.lookup),
-        "listing_adoption": listing_adoption(store.published, store.t.event_listings, store.t.listing_items, store.lookup, store.cfg),
-        "completion_time_facts": completion_time_facts(store.event_time(), store.listing_time(), store.lookup),
-    }
-    for name, rows in facts.items():
-        written[name] = full_refresh(rows, f"{target}/{name}").select("dt", F.col("seller_id").alias("seller"))
-    return stack_tagged("table_name", written).groupBy("table_name", "dt").agg(
+    tables = build_store(Store(spark, tables_dir, as_of, all_weeks=True), target or f"{storage_root(spark)}/setup_store")
+    rows = {name: t.select("dt", F.col("user_id" if name.endswith("_clicks") else "seller_id").alias("seller")) for name, t in tables.items()}
+    return stack_tagged("table_name", rows).groupBy("table_name", "dt").agg(
         F.count("*").alias("row_count"), F.count_distinct("seller").alias("sellers"))
 
 

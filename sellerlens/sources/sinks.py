@@ -8,6 +8,7 @@ lost executor gives the same table.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -15,8 +16,12 @@ from pyspark.sql import functions as F
 
 
 def full_refresh(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
-    """Replace the table at ``path`` with ``df`` and return it read back."""
-    writer = df.write.mode("overwrite")
+    """Replace the table at ``path`` with ``df`` and return it read back.
+
+    Rows of a partition are gathered before the write, so it gets one file, or
+    several where it is large, whatever the number of tasks.
+    """
+    writer = (df.hint("rebalance", partition_by) if partition_by else df).write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(path)
@@ -37,6 +42,17 @@ def reload_day(df: DataFrame, path: str, day: date, column: str = "dt") -> DataF
     return read_partitioned(spark, path, df.schema).where(F.col(column) == F.lit(day))
 
 
+def replace_days(df: DataFrame, path: str, days: Sequence[date], column: str = "dt") -> None:
+    """Replace partitions ``column`` = each of ``days`` of the table at ``path``; a day without rows in ``df`` is cleared."""
+    kept = df.where(F.col(column).isin(list(days)))
+    filled = {r[0] for r in kept.select(column).distinct().collect()}
+    if filled:
+        (kept.hint("rebalance", column).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(column).parquet(path))
+    for day in set(days) - filled:
+        df.where(F.lit(False)).drop(column).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{column}={day.isoformat()}")
+
+
 def read_partitioned(spark, path: str, schema=None) -> DataFrame:
     """Read a day-partitioned table; ``schema`` must list the partition column too."""
     reader = spark.read.option("basePath", path)

@@ -200,22 +200,23 @@ def test_a_reload_keeps_other_days_and_can_be_repeated(spark, tables_dir, tmp_pa
 
 
 def test_reports_from_stored_tables_equal_those_from_raw_clicks(spark, tables_dir, tmp_path):
-    from sellerlens.plans import analyses, rollups, store
+    from sellerlens.plans import analyses, setup, store
     stored, as_of = str(tmp_path / "store"), date(2026, 2, 2)
     counts = sorted(map(tuple, store.backfill_store_job(spark, tables_dir, as_of, stored).collect()), key=str)
     again = sorted(map(tuple, store.backfill_store_job(spark, tables_dir, as_of, stored).collect()), key=str)
     assert counts == again and len({r[0] for r in counts}) == 7
-    # Late clicks are in the raw log before they are loaded, so compare days that both know.
-    old = F.col("dt") < F.lit(date(2026, 1, 31))
-    ages = store.ALL_WEEKS
-    raw = analyses.rate_by_day(store.Store(spark, tables_dir, as_of, ages).rate_facts()).where(old)
-    from_store = analyses.rate_by_day_job(spark, tables_dir, as_of, stored=stored)
-    assert "clickstream" not in from_store._jdf.queryExecution().toString()
-    assert sorted(map(tuple, raw.collect()), key=str) == sorted(map(tuple, from_store.where(old).collect()), key=str)
-    wide = rollups.event_metrics_rollup_job(spark, tables_dir, as_of, target=str(tmp_path / "wide"), stored=stored)
-    narrow = rollups.event_metrics_rollup_job(spark, tables_dir, as_of, target=str(tmp_path / "narrow"))
-    total = [t.where("timeframe = 'Overall'").agg(F.sum("published_events")).first()[0] for t in (wide, narrow)]
-    assert total[0] > total[1]
+    days = F.col("dt").between(date(2026, 1, 25), date(2026, 1, 31))
+    jobs = (analyses.rate_by_day_job, analyses.time_by_express_job, analyses.adoption_by_event_job, setup.setup_success_job,
+            setup.event_error_rate_job, setup.draft_to_publish_job, setup.listing_time_daily_job, setup.entry_to_cta_job, setup.import_paths_job)
+    for job in jobs:
+        # Raw clicks also know days that the store hasn't loaded yet.
+        raw, kept = (job(spark, tables_dir, as_of, stored=s).where(days) for s in (None, stored))
+        assert "clickstream" not in kept._jdf.queryExecution().toString()
+        assert sorted(map(tuple, raw.collect()), key=str) == sorted(map(tuple, kept.collect()), key=str), job.__name__
+    all_weeks = store.Store(spark, tables_dir, as_of, all_weeks=True, stored=stored).rate_facts()
+    assert all_weeks.count() > store.Store(spark, tables_dir, as_of, stored=stored).rate_facts().count()
+    files = [f for f in (tmp_path / "store" / "event_clicks").rglob("part-*") if f.suffix == ".parquet"]
+    assert len(files) == len({f.parent for f in files})
 
 
 def test_last_before_reads_each_input_once(spark, tmp_path):
