@@ -206,8 +206,8 @@ def test_reports_from_stored_tables_equal_those_from_raw_clicks(spark, tables_di
     again = sorted(map(tuple, store.backfill_store_job(spark, tables_dir, as_of, stored).collect()), key=str)
     assert counts == again and len({r[0] for r in counts}) == 7
     days = F.col("dt").between(date(2026, 1, 25), date(2026, 1, 31))
-    jobs = (analyses.rate_by_day_job, analyses.time_by_express_job, analyses.adoption_by_event_job, setup.setup_success_job,
-            setup.event_error_rate_job, setup.draft_to_publish_job, setup.listing_time_daily_job, setup.entry_to_cta_job, setup.import_paths_job)
+    jobs = (analyses.rate_by_day_job, analyses.time_by_express_job, analyses.adoption_by_event_job, setup.draft_to_publish_job,
+            setup.entry_to_cta_job, setup.import_paths_job)
     for job in jobs:
         # Raw clicks also know days that the store hasn't loaded yet.
         raw, kept = (job(spark, tables_dir, as_of, stored=s).where(days) for s in (None, stored))

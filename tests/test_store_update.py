@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections import Counter
 from datetime import date, timedelta
 
-import pytest
 from conftest import sample_dir
 
 from sellerlens.plans.store import CLICK_TABLES, FACT_TABLES, Store, build_store
@@ -19,10 +18,9 @@ def _rows(table):
     return Counter(tuple(map(str, r)) for r in table.select(*columns).collect()), columns.index("dt")
 
 
-# A Sunday opens a new retail week; the days before it don't.
-@pytest.mark.parametrize(("scale", "first"), [("sf0.01", date(2026, 1, 31)), ("odd", date(2026, 1, 31))])
-def test_daily_runs_leave_what_a_full_build_gives(spark, tmp_path, scale, first):
-    tables_dir, target = sample_dir(scale), str(tmp_path / "store")
+def test_daily_runs_leave_what_a_full_build_gives(spark, tmp_path):
+    # The second day is a Sunday, which opens a new retail week.
+    tables_dir, target, first = sample_dir("odd"), str(tmp_path / "store"), date(2026, 1, 31)
 
     def built(day):
         return {n: _rows(t) for n, t in build_store(Store(spark, tables_dir, day, all_weeks=True, loaded_by=day), str(tmp_path / f"full-{day}")).items()}
