@@ -31,14 +31,21 @@ def stored(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def drop_stored(spark: SparkSession) -> int:
-    """Delete the intermediate tables that this process wrote; returns how many.
+def stored_tables() -> int:
+    """How many intermediate tables this process has written and not deleted."""
+    return len(_written)
 
-    Call it once the results built on them have been written.
+
+def drop_stored(spark: SparkSession, first: int = 0, keep_last: bool = False) -> int:
+    """Delete the intermediate tables that this process wrote, from number ``first`` on; returns how many.
+
+    Call it once the results built on them have been written. With ``keep_last``
+    the newest table stays, which may hold those results.
     """
     hadoop = spark.sparkContext._jsc.hadoopConfiguration()
-    count = len(_written)
-    while _written:
-        path = spark._jvm.org.apache.hadoop.fs.Path(_written.pop())
+    end = len(_written) - keep_last
+    gone, _written[first:end] = _written[first:end], []
+    for name in gone:
+        path = spark._jvm.org.apache.hadoop.fs.Path(name)
         path.getFileSystem(hadoop).delete(path, True)
-    return count
+    return len(gone)

@@ -8,6 +8,7 @@ import random
 import pytest
 
 import corpus_pipeline
+from sellerlens.llm.storage import stored_tables
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, slot int, row string"
 
@@ -64,7 +65,9 @@ def test_the_mix_repeats_documents_in_its_own_order(spark):
 
 def test_all_stages_together(spark, docs, tmp_path):
     docs.write.parquet(f"{tmp_path}/documents.parquet")
+    tables = stored_tables()
     got = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert stored_tables() == tables + 1
     texts = {hashlib.sha256((r.text or "").encode()).hexdigest() for r in docs.collect()}
     assert {r.doc_id for r in got} <= {*range(40), 51, 52, None} and len(got) > 40
     # What the ids decode to is a text of the corpus, but for the document that lost its notice.
