@@ -16,7 +16,7 @@ from sellerlens.llm.mixing import document_shares
 from sellerlens.llm.near_duplicates import near_duplicates
 from sellerlens.llm.quality import quality_verdicts
 from sellerlens.llm.repeated_lines import remove_repeated_lines
-from sellerlens.llm.storage import stored
+from sellerlens.llm.storage import drop_stored, stored, stored_tables
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,8 +67,9 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents under ``sf_dir``."""
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    """Apply all stages to the documents under ``sf_dir``; of the tables they write, only the result stays."""
+    docs, first = spark.read.parquet(f"{sf_dir}/documents.parquet"), stored_tables()
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
+        drop_stored(spark, first, keep_last=True)
     return docs

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,30 +24,11 @@ def as_int(x) -> Column:
     return F.trim(_c(x).cast("string")).try_cast("int")
 
 
-def first_valid(cols: Sequence, dtype: str | None = None) -> Column:
-    """First non-null of several candidates, optionally cast safely."""
-    parts = [_c(c) if dtype is None else _c(c).try_cast(dtype) for c in cols]
-    return F.coalesce(*parts)
-
-
 def primary_host(hosts) -> Column:
     """The seller of a show: the first host id as a long, NULL if absent or not numeric."""
     return as_long(F.get(_c(hosts), 0))
 
 
-def classify(rules: Sequence[tuple[Column, object]], default=None) -> Column:
-    """Label of the first rule whose condition holds; else ``default``.
-
-    ``default`` may be a constant or a Column.
-    """
-    expr = None
-    for cond, label in rules:
-        value = label if isinstance(label, Column) else F.lit(label)
-        expr = F.when(cond, value) if expr is None else expr.when(cond, value)
-    fallback = default if isinstance(default, Column) else F.lit(default)
-    return fallback if expr is None else expr.otherwise(fallback)
-
-
 def within_days(start, end, hi: int, lo: int | None = None) -> Column:
     """1 when the day gap ``end - start`` is within ``[lo, hi]``, else 0 (also for NULLs)."""
     gap = days_between(F.to_date(_c(start)), F.to_date(_c(end)))

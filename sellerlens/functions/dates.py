@@ -17,11 +17,6 @@ def day_label(d) -> Column:
     return F.date_format(_c(d), "yyyy-MM-dd")
 
 
-def month_label(d) -> Column:
-    """``YYYYMM`` (the month id of a calendar month)."""
-    return F.date_format(_c(d), "yyyyMM")
-
-
 def month_dash(d) -> Column:
     """``yyyy-MM``."""
     return F.date_format(_c(d), "yyyy-MM")
@@ -43,10 +38,6 @@ def monday_week(d) -> Column:
     return F.date_trunc("week", _c(d)).cast("date")
 
 
-def date_of(ts) -> Column:
-    return F.to_date(_c(ts))
-
-
 def days_between(a, b) -> Column:
     """Calendar days from ``a`` to ``b`` (``b - a``); NULL if either is NULL."""
     return F.datediff(_c(b), _c(a))
@@ -72,10 +63,6 @@ def elapsed(start, end, unit: str = "seconds", digits: int | None = 2) -> Column
     return value.cast("double")
 
 
-def lit_date(d: date) -> Column:
-    return F.lit(d).cast("date")
-
-
 def period_start(ts, grain: str) -> Column:
     """First day of the ``day``, retail ``week`` (from Sunday) or ``month`` that holds a timestamp."""
     day = F.to_date(ts)

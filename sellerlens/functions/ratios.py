@@ -49,25 +49,11 @@ def ratio(num, den, digits: int | None = None) -> Column:
     return pct(num, den, digits, scale=1)
 
 
-def weighted_mean(x, w) -> Column:
-    """Sum of ``x * w`` over sum of ``w`` (a NULL ``x`` still adds its weight)."""
-    return F.try_divide(F.sum(_c(x) * _c(w)), F.sum(_c(w)))
-
-
-def mean_where(x, cond: Column | None = None) -> Column:
-    """Mean of non-null values of ``x``, optionally only where ``cond`` holds."""
-    return F.avg(_c(x) if cond is None else F.when(cond, _c(x)))
-
-
 def count_where(cond: Column) -> Column:
     """Rows where ``cond`` is true (NULL counts as false)."""
     return F.count_if(F.coalesce(cond, F.lit(False)))
 
 
-def sum_where(x, cond: Column) -> Column:
-    return F.sum(F.when(cond, _c(x)))
-
-
 def distinct_where(entity, cond: Column | None = None) -> Column:
     """Exact number of distinct non-null ``entity`` values, optionally filtered."""
     e = _c(entity)

@@ -59,13 +59,6 @@ def in_week_ages(df: DataFrame, date_col: str, as_of: date, ages: Sequence[int]
     return df.where(F.col(date_col).between(F.lit(lo), F.lit(hi)))
 
 
-def in_ages(df: DataFrame, date_col: str, cal: DataFrame, unit: str, lo: int, hi: int) -> DataFrame:
-    """Rows whose day, week, quarter or year age lies in ``[lo, hi]`` (broadcast semi-join)."""
-    age = {"day": "day_age", "week": "week_age", "quarter": "quarter_age", "year": "year_age"}[unit]
-    days = cal.where(F.col(age).between(lo, hi)).select(F.col("cal_dt").alias("__d"))
-    return df.join(F.broadcast(days), F.col(date_col) == F.col("__d"), "left_semi")
-
-
 def period_bounds(grain: str, as_of: date, start: date | None = None, end: date | None = None,
                   lag: int = 0) -> tuple[date | None, date]:
     """First day (None when open) and last day of a period choice: ``all``, ``day``

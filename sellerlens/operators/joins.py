@@ -155,19 +155,3 @@ def align(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "fu
                         *[c for c in joined.columns if not c.startswith("__l_") and not c.startswith("__r_")])
     zero = list(zero)
     return out.fillna(0, subset=zero) if zero else out
-
-
-def flag_members(base: DataFrame, keys: Sequence[str], **sets: DataFrame) -> DataFrame:
-    """Add a 0/1 column per named key set: 1 when the base row's keys are in it.
-
-    Each set is de-duplicated on ``keys`` before the left join, so base rows
-    are never multiplied.
-    """
-    out = base
-    for name, s in sets.items():
-        not_null = None
-        for k in keys:
-            not_null = F.col(k).isNotNull() if not_null is None else not_null & F.col(k).isNotNull()
-        marks = s.select(*keys).where(not_null).distinct().withColumn(name, F.lit(1))
-        out = out.join(marks, list(keys), "left").fillna(0, subset=[name])
-    return out

@@ -48,11 +48,6 @@ def stack_tagged(tag: str, frames: Mapping[str, DataFrame]) -> DataFrame:
     return out
 
 
-def per_period(x: str, period: str) -> Column:
-    """Sum of ``x`` divided by the number of distinct periods present in the group."""
-    return F.try_divide(F.sum(x).cast("double"), F.count_distinct(period))
-
-
 def count_distribution(df: DataFrame, entity: Sequence[str], by: Sequence[str], count: Column,
                        stats: Mapping[str, Column]) -> DataFrame:
     """Count per entity within ``by``, then statistics of those counts per ``by``.

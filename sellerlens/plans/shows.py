@@ -460,7 +460,3 @@ def rollup_rates_job(spark: SparkSession, tables_dir: str, as_of: date | None =
                      timeframe: str = "Overall", **dims) -> DataFrame:
     """Ten show rates of one timeframe; only that grain of the rollup is built."""
     return rollup_rates(show_rollup_plan(spark, tables_dir, as_of, grains=grains_for(timeframe)), timeframe, **dims)
-
-
-def trend_window(as_of: date, lag: int = 2, back: int = 32) -> tuple[date, date]:
-    return as_of - timedelta(days=back), as_of - timedelta(days=lag)
