@@ -5,10 +5,13 @@ from __future__ import annotations
 from collections import Counter
 from datetime import date, timedelta
 
+import pytest
 from conftest import sample_dir
+from pyspark.sql import functions as F
 
 from sellerlens.plans.store import CLICK_TABLES, FACT_TABLES, Store, build_store
 from sellerlens.plans.store_update import update_store_job
+from sellerlens.sources.tables import TableSet
 
 TABLES = (*CLICK_TABLES.values(), *FACT_TABLES)
 
@@ -18,9 +21,25 @@ def _rows(table):
     return Counter(tuple(map(str, r)) for r in table.select(*columns).collect()), columns.index("dt")
 
 
-def test_daily_runs_leave_what_a_full_build_gives(spark, tmp_path):
+@pytest.fixture(scope="module")
+def last_weeks(spark, tmp_path_factory):
+    """The odd sample tables with only the newest clicks, shows and items, so that the store has few days."""
+    root, tables = str(tmp_path_factory.mktemp("tables")), TableSet(spark, sample_dir("odd"))
+    newest = {"clickstream": "session_dt", "live_events": "creation_time", "listing_items": "created_ts"}
+    for name in ("clickstream", "sessions", "live_events", "event_listings", "listing_items", "seller_dim", "calendar_day"):
+        table = tables[name]
+        if name in newest:
+            table = table.where(F.col(newest[name]) >= "2026-01-17")
+        if name == "listing_items":
+            # Some items stop being recent on the second day of the test.
+            table = table.withColumn("end_dt", F.when(F.col("item_id") % 5 == 0, F.lit(date(2025, 1, 31))).otherwise(F.col("end_dt")))
+        table.coalesce(1).write.parquet(f"{root}/{name}.parquet")
+    return root
+
+
+def test_daily_runs_leave_what_a_full_build_gives(spark, tmp_path, last_weeks):
     # The second day is a Sunday, which opens a new retail week.
-    tables_dir, target, first = sample_dir("odd"), str(tmp_path / "store"), date(2026, 1, 31)
+    tables_dir, target, first = last_weeks, str(tmp_path / "store"), date(2026, 1, 31)
 
     def built(day):
         return {n: _rows(t) for n, t in build_store(Store(spark, tables_dir, day, all_weeks=True, loaded_by=day), str(tmp_path / f"full-{day}")).items()}
