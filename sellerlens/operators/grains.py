@@ -3,16 +3,17 @@
 Each fact row is repeated once per grain it belongs to, with a ``timeframe``
 and a ``label`` (``yyyy-MM-dd``, ``YYYYRWnn``, ``YYYYMM``, ``Overall``), and
 then one aggregation groups by (timeframe, label, dimensions). That is a single
-scan and a single shuffle for all four grains; distinct counts are recomputed
-per grain, never added across periods. Weekly rows cover complete retail weeks
-only (week age below 0); the other grains include the current week.
+scan and a single shuffle for all four grains. Distinct counts are never added
+across periods: they are made again for each, or an entity counts on its first
+day in each. Weekly rows cover complete retail weeks only (week age below 0);
+the other grains include the current week.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sellerlens.config import DAILY, MONTHLY, OVERALL, WEEKLY
@@ -25,28 +26,28 @@ GRAINS = (DAILY, WEEKLY, MONTHLY, OVERALL)
 
 def label_grains(df: DataFrame, date_col: str, cal: DataFrame,
                  grains: Sequence[str] = GRAINS, complete_weeks_only: bool = True) -> DataFrame:
-    """Repeat each row once per grain with its ``timeframe`` and ``label``, without aggregating.
+    """Repeat each row once per grain with its ``timeframe``, ``label`` and ``period_start``, without aggregating.
 
+    ``period_start`` is the first day of the period, NULL for Overall.
     Only the Weekly label needs the calendar, so a date outside it still has its
     day, month and overall copies. No Weekly copy is made for a row of an
     incomplete (current or future) week when ``complete_weeks_only``. Rows
     without a date drop out.
     """
     tagged = with_calendar(df.where(F.col(date_col).isNotNull()), cal, date_col,
-                           ["retail_year", "retail_week", "week_age"], how="left")
+                           ["retail_year", "retail_week", "week_age", "week_start"], how="left")
     weekly_ok = F.col("week_age") < 0 if complete_weeks_only else F.col("week_age").isNotNull()
     options = {
-        DAILY: (F.lit(True), day_label(date_col)),
-        WEEKLY: (weekly_ok, week_label("retail_year", "retail_week")),
-        MONTHLY: (F.lit(True), F.date_format(date_col, "yyyyMM")),
-        OVERALL: (F.lit(True), F.lit(OVERALL)),
+        DAILY: (F.lit(True), day_label(date_col), F.col(date_col)),
+        WEEKLY: (weekly_ok, week_label("retail_year", "retail_week"), F.col("week_start")),
+        MONTHLY: (F.lit(True), F.date_format(date_col, "yyyyMM"), F.trunc(date_col, "month")),
+        OVERALL: (F.lit(True), F.lit(OVERALL), F.lit(None)),
     }
-    entries = [F.when(options[g][0], F.struct(F.lit(g).alias("timeframe"), options[g][1].alias("label")))
+    entries = [F.when(options[g][0], F.struct(F.lit(g).alias("timeframe"), options[g][1].alias("label"),
+                                              options[g][2].cast("date").alias("period_start")))
                for g in grains]
     out = tagged.withColumn("__grain", F.explode(F.filter(F.array(*entries), lambda x: x.isNotNull())))
-    return (out.withColumn("timeframe", F.col("__grain.timeframe"))
-            .withColumn("label", F.col("__grain.label"))
-            .drop("__grain", "retail_year", "retail_week", "week_age"))
+    return out.select("*", "__grain.*").drop("__grain", "retail_year", "retail_week", "week_age", "week_start")
 
 
 def rollup_grains(df: DataFrame, date_col: str, cal: DataFrame, dims: Sequence[str],
@@ -70,6 +71,28 @@ def overall_quantile(x: str | Column, q: float) -> Column:
     return quantile(x, q, F.col("timeframe") == OVERALL)
 
 
+def days_with_history(df: DataFrame, date_col: str, entity: str, flags: dict[str, Column],
+                      measures: Sequence[Column] = ()) -> DataFrame:
+    """One row per day and entity: each flag, the last earlier day on which the entity met it, and ``measures``.
+
+    With that day at hand, ``count_new`` counts distinct entities of any period by adding up
+    rows: an entity counts on its first day in the period. So the rows of an entity
+    meet once, for all periods, and a window never holds more than one row per day.
+    Rows without an entity are measured but meet no flag. In groups smaller than a period,
+    an entity must always be in the same group.
+    """
+    days = df.groupBy(date_col, entity).agg(
+        *measures, *[(F.max(F.coalesce(c, F.lit(False))) & F.col(entity).isNotNull()).alias(n) for n, c in flags.items()])
+    before = Window.partitionBy(entity).orderBy(date_col).rowsBetween(Window.unboundedPreceding, -1)
+    return days.select("*", *[F.max(F.when(F.col(n), F.col(date_col))).over(before).alias(f"{n}_before") for n in flags])
+
+
+def count_new(flag: str) -> Column:
+    """Distinct entities that meet ``flag`` in a period, from rows of ``days_with_history`` repeated per period."""
+    last = F.col(f"{flag}_before")
+    return F.count_if(F.col(flag) & F.coalesce(last < F.col("period_start"), last.isNull()))
+
+
 def distinct_flag_counts(df: DataFrame, keys: Sequence[str], entity: str, total: str | None,
                          flags: dict[str, Column]) -> DataFrame:
     """Per group: distinct ``entity`` values, and how many of them meet each flag.

@@ -16,10 +16,10 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sellerlens.config import DIMS
-from sellerlens.functions.ratios import count_where, distinct_where, pct, quantile, round_half_up
+from sellerlens.config import DIMS, OVERALL
+from sellerlens.functions.ratios import count_where, distinct_where, pct, quantile, ratio, round_half_up
 from sellerlens.operators.filters import on_day, slice_by, trailing
-from sellerlens.operators.grains import GRAINS, distinct_flag_counts, grains_for, label_grains, overall_quantile
+from sellerlens.operators.grains import GRAINS, count_new, days_with_history, distinct_flag_counts, grains_for, label_grains
 from sellerlens.operators.joins import seller_lookup, with_dims
 from sellerlens.plans.common import context
 
@@ -364,23 +364,26 @@ def show_rollup(shows: DataFrame, lookup: DataFrame, cal: DataFrame, since: date
                 dims: Sequence[str] = DIMS, grains: Sequence[str] = GRAINS) -> DataFrame:
     """Fifty-four show measures by (timeframe, label, seller dimensions) at all four grains.
 
-    Sums and means come from one aggregation of the grain-labelled rows; the
-    fourteen distinct counts come from two entity-flag reductions (per show and
-    per seller), so no distinct-aggregate expansion multiplies the rows. The
-    three results share the group key and are lined up by two small joins.
+    Show facts are first reduced to seller days, with all sums. Only these are
+    repeated per grain, and one aggregation adds them up, distinct sellers
+    included. Distinct shows and the percentiles need passes of their own, over few columns.
     """
-    s = shows if since is None else shows.where(F.col("event_dt") >= F.lit(since))
-    base = with_dims(s, lookup, attrs=dims, unknown="Unknown")
-    labelled = label_grains(base, "event_dt", cal, grains)
+    s = shows.where(F.col("event_dt").isNotNull() if since is None else F.col("event_dt") >= F.lit(since))
+    per_seller = days_with_history(
+        s, "event_dt", SELLER, {"n_streaming_sellers": F.lit(True), **seller_flags()},
+        [*[F.sum(c).alias(n) for n, c in SHOW_SUMS.items()],
+         *[f(c).alias(f"{n}_{part}") for n, c in SHOW_MEANS.items() for part, f in (("sum", F.sum), ("count", F.count))]])
     keys = ["timeframe", "label", *dims]
-    main = labelled.groupBy(*keys).agg(
-        *[F.sum(c).alias(n) for n, c in SHOW_SUMS.items()],
-        *[round_half_up(F.avg(c), 2).alias(n) for n, c in SHOW_MEANS.items()],
-        *[overall_quantile(c, q).alias(n) for n, (c, q) in SHOW_PERCENTILES.items()])
-    by_show = distinct_flag_counts(labelled, keys, SHOW, "n_streams", show_flags())
-    by_seller = distinct_flag_counts(labelled, keys, SELLER, "n_streaming_sellers", seller_flags())
-    out = main.join(by_show, keys, "left").join(by_seller, keys, "left")
-    return out.select(*keys, *rollup_order())
+    totals = label_grains(with_dims(per_seller, lookup, attrs=dims, unknown="Unknown"), "event_dt", cal, grains).groupBy(*keys).agg(
+        *[F.sum(n).alias(n) for n in SHOW_SUMS],
+        *[ratio(F.sum(f"{n}_sum"), F.sum(f"{n}_count"), 2).alias(n) for n in SHOW_MEANS],
+        *[count_new(n).alias(n) for n in ("n_streaming_sellers", *seller_flags())])
+    rows = with_dims(s, lookup, attrs=dims, unknown="Unknown")
+    by_show = distinct_flag_counts(label_grains(rows, "event_dt", cal, grains), keys, SHOW, "n_streams", show_flags())
+    overall = rows.where(F.lit(OVERALL in grains)).groupBy(*dims).agg(
+        *[quantile(c, q).alias(n) for n, (c, q) in SHOW_PERCENTILES.items()])
+    out = totals.join(by_show, keys, "left").join(overall.withColumn("timeframe", F.lit(OVERALL)), ["timeframe", *dims], "left")
+    return out.withColumn("total_gmv_during", F.col("total_gmv_during").cast("decimal(28,2)")).select(*keys, *rollup_order())
 
 
 def rollup_rates(rollup: DataFrame, timeframe: str = "Overall", by: Sequence[str] = ("label",),

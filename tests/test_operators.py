@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from sellerlens.functions.payload import extract_fields
 from sellerlens.operators.filters import period_bounds
-from sellerlens.operators.grains import distinct_flag_counts, label_grains
+from sellerlens.operators.grains import count_new, days_with_history, distinct_flag_counts, label_grains
 from sellerlens.operators.joins import align, last_before, seller_lookup, with_dims
 from sellerlens.plans.serving import regrain, regrain_periods
 from sellerlens.sources.calendar import retail_calendar
@@ -85,6 +85,21 @@ def test_distinct_flag_counts_equals_conditional_distinct(spark):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.select("g", "n", "pos").collect()))
 
 
+def test_entities_counted_on_their_first_day_equal_distinct_counts(spark):
+    cal = retail_calendar(spark, date(2026, 1, 1), date(2026, 4, 30), date(2026, 3, 18))
+    rng = random.Random(5)
+    rows = [(date(2026, 1, 20) + timedelta(days=rng.randrange(60)), rng.choice([None, *range(12)]), rng.choice([None, -1, 1]))
+            for _ in range(400)]
+    df = spark.createDataFrame(rows + rows[:50], "dt date, e long, x long").withColumn("g", F.coalesce(F.col("e") % 2, F.lit(0)))
+    days = days_with_history(df, "dt", "e", {"n": F.lit(True), "pos": F.col("x") > 0}, [F.count("*").alias("n_rows")])
+    days = days.withColumn("g", F.coalesce(F.col("e") % 2, F.lit(0)))
+    keys = ["timeframe", "label", "g"]
+    got = label_grains(days, "dt", cal).groupBy(*keys).agg(count_new("n"), count_new("pos"), F.sum("n_rows"))
+    want = label_grains(df, "dt", cal).groupBy(*keys).agg(
+        F.count_distinct("e"), F.count_distinct(F.when(F.col("x") > 0, F.col("e"))), F.count("*"))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
 def test_seller_lookup_normalizes_keys_without_multiplying(spark):
     schema = T.StructType([T.StructField("seller_id", T.StringType()), T.StructField("geography", T.StringType())])
     rows = [("0042", "padded"), ("42", "plain"), (" 7 ", "blank-padded"), ("x9", "not a number"), (None, "none")]
