@@ -24,11 +24,15 @@ from pyspark.sql import functions as F
 from sellerlens.llm.storage import stored
 
 NEIGHBOURS = 20
-# Centroids are fitted on at most this many vectors; every vector is indexed.
-SAMPLE = 16_384
+# Centroids are fitted on this many vectors, or on SAMPLE_PER_LIST for each list where that is more; every vector is indexed.
+SAMPLE, SAMPLE_PER_LIST = 16_384, 16
 LIST_SIZE = 4096
-# At most 1,024 centroids, which every task holds with their graph.
-MOST_LISTS = 1024
+# Lists grow with the table until their centroids, which every task holds, have this many components (16 MB).
+CENTROID_NUMBERS = 2**21
+# More centroids than this are fitted in two levels.
+FIT_AT_ONCE = 1024
+# Distances between vectors and centroids that are held at once (32 MB).
+BLOCK = 2**22
 GRAPH_DEGREE = 12
 # Least squared distance, for vectors of length 1, that a search ratio multiplies.
 CLOSEST = 0.01
@@ -66,12 +70,30 @@ def _distances(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
     return np.maximum((points * points).sum(1)[:, None] - 2 * points @ centroids.T + (centroids * centroids).sum(1), 0)
 
 
+def _blocks(points: np.ndarray, centroids: np.ndarray) -> Iterator[np.ndarray]:
+    """``points`` in blocks, at least one, whose distances to all centroids fit ``BLOCK``."""
+    step = max(1, BLOCK // len(centroids))
+    return (points[at:at + step] for at in range(0, max(1, len(points)), step))
+
+
+def _nearest(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
+    return np.concatenate([_distances(block, centroids).argmin(1) for block in _blocks(points, centroids)])
+
+
 def fit_centroids(sample: np.ndarray, lists: int, rounds: int = 10) -> np.ndarray:
-    """k-means on the distinct rows of a sample, started from rows picked at random."""
+    """k-means on the distinct rows of a sample, started from rows picked at random.
+
+    Many centroids are fitted in two levels: few coarse ones first, then those of
+    each coarse cell by its share of the sample.
+    """
     sample = np.unique(sample, axis=0)
+    if lists > FIT_AT_ONCE:
+        cell = _nearest(sample, fit_centroids(sample, int(lists**0.5), rounds))
+        share = lists / len(sample)
+        return np.vstack([fit_centroids(sample[cell == c], max(1, int(share * n)), rounds) for c, n in zip(*np.unique(cell, return_counts=True))])
     centroids = sample[np.random.default_rng(1).permutation(len(sample))[:lists]]
     for _ in range(rounds):
-        nearest = _distances(sample, centroids).argmin(1)
+        nearest = _nearest(sample, centroids)
         count = np.bincount(nearest, minlength=len(centroids))
         sums = np.zeros_like(centroids)
         np.add.at(sums, nearest, sample)
@@ -81,16 +103,26 @@ def fit_centroids(sample: np.ndarray, lists: int, rounds: int = 10) -> np.ndarra
 
 def centroid_graph(centroids: np.ndarray) -> np.ndarray:
     """Each centroid's nearest others, and the next one by number, so that every centroid can be reached."""
-    near = np.argsort(_distances(centroids, centroids), 1)[:, 1:GRAPH_DEGREE + 1]
+    near = []
+    for block in _blocks(centroids, centroids):
+        distance = _distances(block, centroids)
+        closest = np.argpartition(distance, min(GRAPH_DEGREE, len(centroids) - 1), 1)[:, :GRAPH_DEGREE + 1]
+        order = np.argsort(np.take_along_axis(distance, closest, 1), 1)
+        near.append(np.take_along_axis(closest, order, 1)[:, 1:])
+    near = np.vstack(near)
     return np.hstack([near, (np.arange(len(centroids))[:, None] + 1) % len(centroids)])
 
 
 def lists_holding(points: np.ndarray, centroids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each vector its nearest lists, and which of them hold it."""
-    distance = _distances(points, centroids)
-    replicas = min(MOST_REPLICAS, distance.shape[1])
-    near = np.argpartition(distance, replicas - 1, 1)[:, :replicas]
-    return near, np.take_along_axis(distance, near, 1) <= REPLICATE_WITHIN * distance.min(1, keepdims=True)
+    """For each vector its nearest lists, nearest first, and which of them hold it."""
+    replicas, found = min(MOST_REPLICAS, len(centroids)), []
+    for block in _blocks(points, centroids):
+        distance = _distances(block, centroids)
+        near = np.argpartition(distance, replicas - 1, 1)[:, :replicas]
+        near = np.take_along_axis(near, np.take_along_axis(distance, near, 1).argsort(1), 1)
+        found.append((near, np.take_along_axis(distance, near, 1) <= REPLICATE_WITHIN * distance.min(1, keepdims=True)))
+    near, held = zip(*found)
+    return np.vstack(near), np.vstack(held)
 
 
 def lists_within(queries: np.ndarray, centroids: np.ndarray, graph: np.ndarray, ratio: float) -> tuple[np.ndarray, np.ndarray]:
@@ -101,6 +133,17 @@ def lists_within(queries: np.ndarray, centroids: np.ndarray, graph: np.ndarray,
     centroid, moves to nearer neighbours, and goes on from every centroid that is
     within the ratio of the nearest one seen so far.
     """
+    rows, lists, done = [], [], 0
+    for block in _blocks(queries, centroids):
+        row, near = _walk(block, centroids, graph, ratio)
+        rows.append(row + done)
+        lists.append(near)
+        done += len(block)
+    return np.concatenate(rows), np.concatenate(lists)
+
+
+def _walk(queries: np.ndarray, centroids: np.ndarray, graph: np.ndarray, ratio: float) -> tuple[np.ndarray, np.ndarray]:
+    """``lists_within`` for one block of queries."""
     def limit(distance):
         return ratio * np.maximum(distance.min(1, keepdims=True), CLOSEST)
 
@@ -118,6 +161,18 @@ def lists_within(queries: np.ndarray, centroids: np.ndarray, graph: np.ndarray,
     return np.nonzero(distance <= limit(distance))
 
 
+def lists_with_enough(queries: np.ndarray, centroids: np.ndarray, graph: np.ndarray, ratio: float, sizes: np.ndarray,
+                      least: int) -> tuple[np.ndarray, np.ndarray]:
+    """``lists_within``, with a wider ratio for queries whose lists hold fewer than ``least`` vectors by ``sizes``."""
+    row, lists = lists_within(queries, centroids, graph, ratio)
+    few = np.flatnonzero(np.bincount(row, sizes[lists], len(queries)) < min(least, sizes.sum()))
+    if len(few):
+        more, further = lists_with_enough(queries[few], centroids, graph, 2 * ratio, sizes, least)
+        kept = ~np.isin(row, few)
+        row, lists = np.concatenate([row[kept], few[more]]), np.concatenate([lists[kept], further])
+    return row, lists
+
+
 def _matrix(column: pa.Array | pd.Series, size: int) -> np.ndarray:
     if isinstance(column, pa.Array):
         return column.flatten().to_numpy(zero_copy_only=False).reshape(-1, size)
@@ -207,7 +262,8 @@ def nearest_vectors(vectors: DataFrame, is_query, count: int = NEIGHBOURS, searc
     rows. The score is the inner product in double precision; ties go to the
     smaller ``vec_id``, and a query is never its own neighbour. Unusable vectors
     (see ``usable_vectors``) are neither queries nor candidates. Searches read lists
-    within ``search_within``, or further where that would miss too many neighbours.
+    within ``search_within``, or further where that would miss too many neighbours
+    or find fewer than ``count``.
     """
     good, size, norm = usable_vectors(vectors)
     good = stored(good.withColumn("query", F.coalesce(is_query, F.lit(False))))
@@ -215,14 +271,15 @@ def nearest_vectors(vectors: DataFrame, is_query, count: int = NEIGHBOURS, searc
     result = "query_id long, vec_id long, score double"
     if not total:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    sample = good.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).select("v").toPandas()
-    sample = _matrix(sample["v"], size)
-    centroids = fit_centroids(_lengthened(sample, norm), min(MOST_LISTS, -(-total // LIST_SIZE)))
+    lists = max(1, min(CENTROID_NUMBERS // (size + 1), -(-total // LIST_SIZE)))
+    sample = good.orderBy(F.xxhash64("vec_id"), "vec_id").limit(max(SAMPLE, SAMPLE_PER_LIST * lists)).select("v").toArrow()
+    sample = _matrix(sample.column("v").combine_chunks(), size)
+    centroids = fit_centroids(_lengthened(sample, norm), lists)
     graph = centroid_graph(centroids)
     if len(centroids) > 1:
         trial = good.where("query").orderBy(F.xxhash64("vec_id", F.lit("trial")), "vec_id").limit(TRIAL_QUERIES).select("vec_id", "v").toPandas()
         q = _matrix(trial["v"], size)
-        neighbours = _true_neighbour_lists(good, trial["vec_id"].to_numpy(), q, sample, norm, centroids, count) if len(q) else trial
+        neighbours = _true_neighbour_lists(good, trial["vec_id"].to_numpy(), q, sample[:SAMPLE], norm, centroids, count) if len(q) else trial
         search_within = wide_enough(_search_queries(q), neighbours, centroids, graph, search_within)
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -232,17 +289,21 @@ def nearest_vectors(vectors: DataFrame, is_query, count: int = NEIGHBOURS, searc
                 near, held = lists_holding(_lengthened(_matrix(part.column("v"), size), norm), centroids)
                 row, k = np.nonzero(held)
                 yield pa.RecordBatch.from_arrays([*part.take(pa.array(row)).select(["vec_id", "v"]).columns,
-                                                  pa.array(near[row, k].astype(np.int32))], names=["vec_id", "v", "list"])
+                                                  pa.array(near[row, k].astype(np.int32)), pa.array(k == 0)], names=["vec_id", "v", "list", "nearest"])
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, len(batch), 1024):
                 part = batch.slice(at, 1024)
-                row, lists = lists_within(_search_queries(_matrix(part.column("v"), size)), centroids, graph, search_within)
+                row, lists = lists_with_enough(_search_queries(_matrix(part.column("v"), size)), centroids, graph, search_within, sizes, count + 1)
                 yield pa.RecordBatch.from_arrays([*part.take(pa.array(row)).select(["vec_id", "v"]).columns,
                                                   pa.array(lists.astype(np.int32))], names=["query_id", "v", "list"])
 
-    posted = stored(good.mapInArrow(post, "vec_id long, v array<double>, list int"))
+    posted = stored(good.mapInArrow(post, "vec_id long, v array<double>, list int, nearest boolean"))
+    # Vectors by their nearest list, so that none counts twice.
+    filled = posted.where("nearest").groupBy("list").count().toPandas()
+    sizes = np.zeros(len(centroids), np.int64)
+    sizes[filled["list"]] = filled["count"]
     probes = stored(good.where("query").mapInArrow(probe, "query_id long, v array<double>, list int"))
     # Every slice of a list meets every slice of the queries that read it.
     slices = posted.groupBy("list").agg(F.ceil(F.count("*") / SLICE).cast("int").alias("slices")).join(

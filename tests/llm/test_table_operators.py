@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from sellerlens.llm import chat_format, nearest_vectors, url_filter
@@ -30,8 +31,10 @@ def test_nearest_vectors_recall_scores_and_odd_rows(spark):
     assert nearest_vectors.nearest_vectors(table.where("vec_id >= 10000"), F.lit(True)).collect() == []
 
 
-def test_nearest_vectors_recall_with_hundreds_of_lists(spark, monkeypatch):
-    monkeypatch.setattr(nearest_vectors, "LIST_SIZE", 48)
+@pytest.mark.parametrize("limits", [{}, {"FIT_AT_ONCE": 20, "BLOCK": 10_000}], ids=["one level", "two levels"])
+def test_nearest_vectors_recall_with_hundreds_of_lists(spark, monkeypatch, limits):
+    for name, value in {"LIST_SIZE": 48, **limits}.items():
+        monkeypatch.setattr(nearest_vectors, name, value)
     vectors = np.random.default_rng(8).normal(size=(12_000, 32))
     table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>").repartition(8)
     got = nearest_vectors.nearest_vectors(table, F.col("vec_id") % 40 == 0).toPandas()
