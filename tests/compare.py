@@ -1,10 +1,15 @@
-"""Order-insensitive comparison of a Spark result with a DuckDB result."""
+"""Where the sample tables lie, and order-insensitive comparison of a Spark result with a DuckDB result."""
 
 from __future__ import annotations
 
 import datetime as dt
 import decimal
 import math
+import os
+
+
+def sample_dir(scale: str = "sf0.01") -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
 def _norm(v):

@@ -7,6 +7,7 @@ import tempfile
 
 import duckdb
 import pytest
+from compare import sample_dir
 from pyspark.sql import SparkSession
 
 TABLES = ("seller_snapshot", "seller_dim", "calendar_day", "clickstream", "sessions", "live_events",
@@ -14,14 +15,6 @@ TABLES = ("seller_snapshot", "seller_dim", "calendar_day", "clickstream", "sessi
           "seller_applications")
 
 
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
-def sample_dir(scale: str = "sf0.01") -> str:
-    return os.path.join(data_root(), scale)
-
-
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="sellerlens-test-")

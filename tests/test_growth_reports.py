@@ -8,7 +8,7 @@ import random
 from collections import Counter
 
 import pytest
-from conftest import sample_dir
+from compare import sample_dir
 from pyspark.sql import functions as F
 
 from sellerlens.functions.ratios import pct
